@@ -49,10 +49,6 @@ def recode(c: str | Column, mapping: Sequence[tuple[str, str]]) -> Column:
 # keep the JVM regex linear and non-recursive on long junk fields.
 CSV_FIELD_PATTERN = r',([^,"]*+(?:"[^"]*+"?[^,"]*+)*+)'
 
-# An integer field: optionally signed ASCII digits, nothing else.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
-
-
 def csv_fields(line: str | Column) -> Column:
     """Split a CSV line into its raw fields at commas outside double quotes."""
     return F.regexp_extract_all(
@@ -61,15 +57,21 @@ def csv_fields(line: str | Column) -> Column:
 
 
 def unquote_field(raw: Column) -> Column:
-    """Drop enclosing double quotes; an empty field becomes NULL."""
-    enclosed = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    text = F.when(enclosed, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
-    return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
+    """Drop enclosing double quotes; an empty field becomes NULL.
+
+    Written so that ``raw`` occurs once, which keeps generated code small
+    when twenty fields are bound in one stage.
+    """
+    return F.nullif(F.regexp_replace(raw, r'^"(.*)"$', "$1"), F.lit(""))
 
 
 def strict_int(text: Column) -> Column:
-    """An optionally signed digit string within int range, else NULL."""
-    return F.when(text.rlike(INT_TEXT_PATTERN), text.try_cast("int"))
+    """An optionally signed digit string within int range, else NULL.
+
+    Spaces, signs without digits, decimals and exponents all fail; an
+    out-of-range number fails through ``try_cast``.
+    """
+    return F.regexp_extract(text, r"^[+-]?[0-9]+$", 0).try_cast("int")
 
 
 def is_bad_int(text: Column) -> Column:

@@ -27,7 +27,7 @@ from stratum.operators.quality import domain_ok, required_ok
 from stratum.plans.layers import bronze_from_lines
 from stratum.presets.students import DOMAINS, MEASURE, REQUIRED, SOURCE_SCHEMA, STUDENTS
 from stratum.sources.landed import (
-    bind_fields,
+    bind,
     bind_lines,
     district,
     extract_date,
@@ -37,7 +37,6 @@ from stratum.sources.landed import (
     late_files,
     parse_errors,
 )
-from stratum.functions.columns import csv_fields
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +66,8 @@ def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     The Silver rules are evaluated on every line and masked by the data-line
     test, so all five counts come from a single global aggregation.
     """
-    src = lines(spark, data_dir)
-    fields = csv_fields("line")
-    bound = src.select(is_data_line().alias("_data"), *bind_fields(fields, SOURCE_SCHEMA))
+    src = lines(spark, data_dir).select(is_data_line().alias("_data"), "line")
+    bound = bind(src, SOURCE_SCHEMA, keep=("_data",))
     bound = recode_columns(normalize_columns(bound, STUDENTS.string_columns), STUDENTS.recodes)
     data = F.col("_data")
     req = data & required_ok(REQUIRED)

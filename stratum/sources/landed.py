@@ -59,17 +59,24 @@ def _int_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.IntegerType)]
 
 
-def bind_fields(fields: Column, schema: T.StructType) -> list[Column]:
-    """Bind raw fields by position to ``schema``.
+def field_texts(fields: Column, width: int) -> list[Column]:
+    """The first ``width`` fields, unquoted, as ``_t0 .. _t{width-1}``.
 
     Missing trailing fields are NULL, extra fields are ignored, enclosing
-    quotes are dropped and empty fields are NULL.  An integer field that is
-    not an optionally signed digit string within int range becomes NULL;
-    the row stays.  Strings keep their exact text.
+    quotes are dropped and empty fields are NULL.
+    """
+    return [unquote_field(F.get(fields, i)).alias(f"_t{i}") for i in range(width)]
+
+
+def typed_fields(schema: T.StructType) -> list[Column]:
+    """Bind the ``_t{i}`` texts by position to ``schema``.
+
+    An integer field that is not an optionally signed digit string within
+    int range becomes NULL; the row stays.  Strings keep their exact text.
     """
     out = []
     for i, f in enumerate(schema.fields):
-        text = unquote_field(F.get(fields, i))
+        text = F.col(f"_t{i}")
         if isinstance(f.dataType, T.IntegerType):
             out.append(strict_int(text).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
@@ -79,6 +86,19 @@ def bind_fields(fields: Column, schema: T.StructType) -> list[Column]:
     return out
 
 
+def bind(df: DataFrame, schema: T.StructType, keep: Sequence[str], line: str = "line") -> DataFrame:
+    """Bind every row's ``line`` to ``schema``, carrying ``keep`` columns.
+
+    Three stacked projections (split, unquote, type): each field's text is
+    computed once and then reused, which keeps the generated code of the
+    fused stage small.
+    """
+    width = len(schema.fields)
+    split = df.select(*keep, csv_fields(line).alias("_fields"))
+    texts = split.select(*keep, *field_texts(F.col("_fields"), width))
+    return texts.select(*keep, *typed_fields(schema))
+
+
 def bind_lines(
     lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ("file_path", "line_no")
 ) -> DataFrame:
@@ -87,32 +107,38 @@ def bind_lines(
     The header text is never checked.  ``keep`` carries source columns
     through, e.g. to know where each row came from.
     """
-    split = data_lines(lines).select(*keep, csv_fields("line").alias("_fields"))
-    return split.select(*keep, *bind_fields(F.col("_fields"), schema))
+    return bind(data_lines(lines), schema, keep)
 
 
-def _bad_int_columns(fields: Column, schema: T.StructType) -> Column:
-    flagged = []
-    for i, f in enumerate(schema.fields):
-        if isinstance(f.dataType, T.IntegerType):
-            text = unquote_field(F.get(fields, i))
-            flagged.append(F.when(is_bad_int(text), F.lit(f.name)))
+def _bad_int_columns(schema: T.StructType) -> Column:
+    """Names of the integer columns whose ``_t{i}`` text is not a strict int."""
+    flagged = [
+        F.when(is_bad_int(F.col(f"_t{i}")), F.lit(f.name))
+        for i, f in enumerate(schema.fields)
+        if isinstance(f.dataType, T.IntegerType)
+    ]
     if not flagged:
         return F.array().cast("array<string>")
     return F.filter(F.array(*flagged), lambda x: x.isNotNull())
 
 
-def with_parse_check(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Data lines with ``field_count``, ``bad_int_columns`` and ``malformed``."""
+def with_parse_check(lines: DataFrame, schema: T.StructType, keep: Sequence[str] | None = None) -> DataFrame:
+    """Every line with ``data_line``, ``field_count``, ``bad_int_columns`` and ``malformed``.
+
+    ``malformed`` is true for a data line whose field count differs from the
+    schema's width or whose integer fields do not bind cleanly.
+    """
+    keep = list(keep or lines.columns)
     width = len(schema.fields)
-    split = data_lines(lines).withColumn("_fields", csv_fields("line"))
-    checked = split.select(
-        *[c for c in lines.columns],
-        F.size("_fields").cast("int").alias("field_count"),
-        _bad_int_columns(F.col("_fields"), schema).alias("bad_int_columns"),
+    split = lines.select(*keep, is_data_line().alias("data_line"), csv_fields("line").alias("_fields"))
+    texts = split.select(
+        *keep, "data_line", F.size("_fields").cast("int").alias("field_count"),
+        *field_texts(F.col("_fields"), width),
     )
+    checked = texts.select(*keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns"))
     return checked.withColumn(
-        "malformed", (F.col("field_count") != width) | (F.size("bad_int_columns") > 0)
+        "malformed",
+        F.col("data_line") & ((F.col("field_count") != width) | (F.size("bad_int_columns") > 0)),
     )
 
 
@@ -125,7 +151,7 @@ def parse_errors(
     non-empty field bound to an integer column is not a strict integer.
     ``bad_int_columns`` names the failing integer columns in schema order.
     """
-    checked = with_parse_check(lines, schema)
+    checked = with_parse_check(data_lines(lines), schema, keep)
     return checked.where("malformed").select(*keep, "field_count", "bad_int_columns")
 
 
@@ -135,15 +161,12 @@ def file_report(lines: DataFrame, schema: T.StructType) -> DataFrame:
     One aggregation over the lines; the malformed check is computed inline,
     not joined back.
     """
-    width = len(schema.fields)
-    fields = csv_fields("line")
-    data = is_data_line()
-    malformed = (F.size(fields) != width) | (F.size(_bad_int_columns(fields, schema)) > 0)
-    return lines.groupBy("file_path").agg(
+    checked = with_parse_check(lines, schema, keep=["file_path", "line_no", "line", "landed_at"])
+    return checked.groupBy("file_path").agg(
         F.max("landed_at").alias("landed_at"),
-        F.count_if(data).alias("data_lines"),
+        F.count_if("data_line").alias("data_lines"),
         F.count_if(~is_header() & is_empty()).alias("empty_lines"),
-        F.count_if(data & malformed).alias("error_lines"),
+        F.count_if("malformed").alias("error_lines"),
     )
 
 

@@ -34,6 +34,9 @@ def spark():
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.driver.memory": "6g",
             "spark.sql.ansi.enabled": "true",
+            "spark.ui.showConsoleProgress": "false",
+            # Fail instead of silently falling back when generated code is too big.
+            "spark.sql.codegen.fallback": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

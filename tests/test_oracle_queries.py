@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from stratum.jobs import export_jobs as ex
 from stratum.jobs import gold_reports as g
+from stratum.jobs import refresh_jobs as rf
 from stratum.jobs import landing as ld
 from stratum.jobs import quality_reports as qr
 from stratum.jobs import row_rules as rr
@@ -58,6 +60,14 @@ PAIRS = [
     (qr.column_profile, qr.COLUMN_PROFILE_SQL),
     (qr.duplicate_records, qr.DUPLICATE_RECORDS_SQL),
     (qr.code_map_conflicts, qr.CODE_MAP_CONFLICTS_SQL),
+    (rf.gold_build, rf.GOLD_TABLE_ROW_COUNTS_SQL),
+    (rf.gold_consistency_check, rf.GOLD_CONSISTENCY_SQL),
+    (rf.full_refresh_run, rf.FULL_REFRESH_COUNTS_SQL),
+    (rf.table_overwrite, rf.NORMALIZED_RECORDS_TABLE_SQL),
+    (rf.incremental_bronze_by_file, rf.INCREMENTAL_BRONZE_SQL),
+    (rf.gold_merge_by_batch, rf.MERGED_MEAN_EXAM_BY_HOURS_BUCKET_SQL),
+    (ex.export_plan, ex.EXPORT_PLAN_SQL),
+    (ex.export_requests_replay, ex.SERVED_ROWS_AFTER_REPLAY_SQL),
 ]
 
 
