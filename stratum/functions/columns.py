@@ -31,10 +31,15 @@ def normalize_text(c: str | Column) -> Column:
     return F.trim(F.initcap(_col(c)))
 
 
+def is_identity(mapping: Sequence[tuple[str, str]]) -> bool:
+    """True when every entry maps a value to itself (recoding changes nothing)."""
+    return all(k == v for k, v in mapping)
+
+
 def recode(c: str | Column, mapping: Sequence[tuple[str, str]]) -> Column:
     """Map a value through a dictionary, keeping it when it has no entry."""
     c = _col(c)
-    if not mapping or all(k == v for k, v in mapping):
+    if is_identity(mapping):
         # An identity dictionary with a keep-on-miss fallback is the identity.
         return c
     lookup = F.create_map(*[F.lit(x) for kv in mapping for x in kv])

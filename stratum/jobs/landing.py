@@ -21,7 +21,7 @@ from stratum.jobs.common import (
     publish,
     silver_lines,
 )
-from stratum.operators.cleaning import normalize_columns, recode_columns
+from stratum.operators.cleaning import recode_columns
 from stratum.operators.marts import mean_by, shape
 from stratum.operators.quality import domain_ok, required_ok
 from stratum.plans.layers import bronze_from_lines
@@ -67,8 +67,8 @@ def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     test, so all five counts come from a single global aggregation.
     """
     src = lines(spark, data_dir).select(is_data_line().alias("_data"), "line")
-    bound = bind(src, SOURCE_SCHEMA, keep=("_data",))
-    bound = recode_columns(normalize_columns(bound, STUDENTS.string_columns), STUDENTS.recodes)
+    bound = bind(src, SOURCE_SCHEMA, keep=("_data",), normalize=STUDENTS.string_columns)
+    bound = recode_columns(bound, STUDENTS.recodes)
     data = F.col("_data")
     req = data & required_ok(REQUIRED)
     dom = None

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import normalize_text, recode
+from stratum.functions.columns import is_identity, normalize_text, recode
 
 
 def normalize_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -26,12 +26,8 @@ def recode_columns(df: DataFrame, recodes: Iterable) -> DataFrame:
     ``recodes`` holds objects with ``column`` and ``mapping`` (pairs of
     source and target).  Identity dictionaries leave the plan untouched.
     """
-    exprs = {}
-    for r in recodes:
-        e = recode(r.column, r.mapping)
-        if e is not None:
-            exprs[r.column] = e
-    return df.withColumns(exprs)
+    exprs = {r.column: recode(r.column, r.mapping) for r in recodes if not is_identity(r.mapping)}
+    return df.withColumns(exprs) if exprs else df
 
 
 def stamp(df: DataFrame, name: str, at: dt.datetime | None = None) -> DataFrame:

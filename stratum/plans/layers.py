@@ -59,13 +59,20 @@ def bronze_from_lines(
     ``file_path``) along.
     """
     keep = tuple(keep)
-    bound = bind_lines(lines, spec.schema, keep=keep)
-    return bronze(bound, spec, at, keep=keep)
+    bound = bind_lines(lines, spec.schema, keep=keep, normalize=spec.string_columns)
+    out = stamp(recode_columns(bound, spec.recodes), INGESTION_COLUMN, at)
+    return out.select(*keep, *bronze_columns(spec))
 
 
 def silver_rows(bronze_df: DataFrame, spec=STUDENTS) -> DataFrame:
-    """Bronze rows that pass the Silver rules (nothing is deduplicated)."""
-    out = drop_empty(bronze_df)
+    """Bronze rows that pass the Silver rules (nothing is deduplicated).
+
+    The all-NULL drop comes first in the rule order, but a row that has its
+    required fields is never all NULL, so with required fields configured the
+    drop is implied and left out of the plan (a 21-column null test on top
+    of the rule filters only slows the optimizer down).
+    """
+    out = bronze_df if spec.required else drop_empty(bronze_df)
     out = require(out, spec.required)
     return restrict(out, spec.domains)
 

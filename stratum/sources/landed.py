@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions.columns import csv_fields, is_bad_int, strict_int, unquote_field
+from stratum.functions.columns import (
+    csv_fields,
+    is_bad_int,
+    normalize_text,
+    strict_int,
+    unquote_field,
+)
 
 LINE_SCHEMA = T.StructType(
     [
@@ -68,46 +74,59 @@ def field_texts(fields: Column, width: int) -> list[Column]:
     return [unquote_field(F.get(fields, i)).alias(f"_t{i}") for i in range(width)]
 
 
-def typed_fields(schema: T.StructType) -> list[Column]:
+def typed_fields(schema: T.StructType, normalize: Sequence[str] = ()) -> list[Column]:
     """Bind the ``_t{i}`` texts by position to ``schema``.
 
     An integer field that is not an optionally signed digit string within
-    int range becomes NULL; the row stays.  Strings keep their exact text.
+    int range becomes NULL; the row stays.  Strings keep their exact text,
+    unless listed in ``normalize`` (then title-cased and trimmed here, in
+    the same projection).
     """
+    norm = set(normalize)
     out = []
     for i, f in enumerate(schema.fields):
         text = F.col(f"_t{i}")
         if isinstance(f.dataType, T.IntegerType):
             out.append(strict_int(text).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            out.append(text.alias(f.name))
+            out.append((normalize_text(text) if f.name in norm else text).alias(f.name))
         else:
             out.append(text.try_cast(f.dataType).alias(f.name))
     return out
 
 
-def bind(df: DataFrame, schema: T.StructType, keep: Sequence[str], line: str = "line") -> DataFrame:
+def bind(
+    df: DataFrame,
+    schema: T.StructType,
+    keep: Sequence[str],
+    line: str = "line",
+    normalize: Sequence[str] = (),
+) -> DataFrame:
     """Bind every row's ``line`` to ``schema``, carrying ``keep`` columns.
 
     Three stacked projections (split, unquote, type): each field's text is
     computed once and then reused, which keeps the generated code of the
-    fused stage small.
+    fused stage small.  String columns in ``normalize`` are normalized in
+    the typing projection, so no further layer of aliases is stacked on top.
     """
     width = len(schema.fields)
     split = df.select(*keep, csv_fields(line).alias("_fields"))
     texts = split.select(*keep, *field_texts(F.col("_fields"), width))
-    return texts.select(*keep, *typed_fields(schema))
+    return texts.select(*keep, *typed_fields(schema, normalize))
 
 
 def bind_lines(
-    lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ("file_path", "line_no")
+    lines: DataFrame,
+    schema: T.StructType,
+    keep: Sequence[str] = ("file_path", "line_no"),
+    normalize: Sequence[str] = (),
 ) -> DataFrame:
     """Parse data lines into typed rows with the fixed schema (no inference).
 
     The header text is never checked.  ``keep`` carries source columns
     through, e.g. to know where each row came from.
     """
-    return bind(data_lines(lines), schema, keep)
+    return bind(data_lines(lines), schema, keep, normalize=normalize)
 
 
 def _bad_int_columns(schema: T.StructType) -> Column:
