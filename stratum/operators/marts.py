@@ -73,9 +73,11 @@ def _moment_aggs(tag: str, x: Column, y: Column, integral: bool) -> list[Column]
 def _pearson_from_moments(tag: str, integral: bool) -> Column:
     """r = (n Sxy - Sx Sy) / sqrt((n Sxx - Sx^2)(n Syy - Sy^2)); NaN if undefined.
 
-    For integral inputs the three differences are formed in DECIMAL(38,0),
-    exactly, so a zero variance is detected exactly and no cancellation
-    error creeps in; only the final ratio is taken in DOUBLE.
+    Reads the moment columns ``{tag}__n``, ``__sx``, ``__sy``, ``__sxx``,
+    ``__syy`` and ``__sxy``.  For integral inputs the three differences are
+    formed in DECIMAL(38,0), exactly, so a zero variance is detected exactly
+    and no cancellation error creeps in; only the final ratio is taken in
+    DOUBLE.
     """
     n, sx, sy = (F.col(f"{tag}__{k}") for k in ("n", "sx", "sy"))
     sxx, syy, sxy = (F.col(f"{tag}__{k}") for k in ("sxx", "syy", "sxy"))
@@ -90,6 +92,14 @@ def _pearson_from_moments(tag: str, integral: bool) -> Column:
     return F.coalesce(r, F.lit(float("nan")))
 
 
+_MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+
+
+def _long_moments(wide: DataFrame, keys: Sequence[str], entries: list[Column]) -> DataFrame:
+    """Unpivot one struct of moments per entry into rows ``m__n .. m__sxy``."""
+    return wide.select(*keys, F.inline(F.array(*entries)))
+
+
 def _is_integral(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, _INTEGRAL)
 
@@ -114,43 +124,77 @@ def correlate(
     """
     if nulls not in ("zero", "pairwise"):
         raise ValueError("nulls must be 'zero' or 'pairwise'")
+    integral = all(_is_integral(df, c) for c in (*features, target))
     aggs: list[Column] = []
-    finals: list[Column] = []
+    entries: list[Column] = []
     for i, f in enumerate(features):
         tag = f"c{i}"
-        integral = _is_integral(df, f) and _is_integral(df, target)
         x, y = F.col(f), F.col(target)
         if nulls == "zero":
             x, y = F.coalesce(x, F.lit(0)), F.coalesce(y, F.lit(0))
         aggs += _moment_aggs(tag, x, y, integral)
-        fields = [F.lit(f).alias(feature_name), _pearson_from_moments(tag, integral).alias("corr")]
-        if with_pairs:
-            fields.append(F.col(f"{tag}__n").cast("bigint").alias("pairs"))
-        finals.append(F.struct(*fields))
+        entries.append(
+            F.struct(
+                F.lit(f).alias(feature_name),
+                *[F.col(f"{tag}__{m}").alias(f"m__{m}") for m in _MOMENTS],
+            )
+        )
     grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return grouped.select(*keys, F.inline(F.array(*finals)))
+    long = _long_moments(grouped, keys, entries)
+    out = [*keys, feature_name, _pearson_from_moments("m", integral).alias("corr")]
+    if with_pairs:
+        out.append(F.col("m__n").cast("bigint").alias("pairs"))
+    return long.select(*out)
 
 
 def corr_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every pair ``var_a`` before ``var_b``.
 
-    One aggregation computes the six moments of all pairs in a single scan.
+    Rows are grouped by their pattern of NULLs over the variables.  One
+    aggregation computes, per pattern, the sums and cross-products of all
+    variables (NULL read as 0): k + k(k+1)/2 sums instead of six per pair.
+    Within a pattern both members of a pair are either present in every row
+    or not, so each pair's pairwise-complete moments are the sums over the
+    patterns where both are present.  That second step runs over at most
+    2^k pattern rows.
     """
-    aggs: list[Column] = []
-    finals: list[Column] = []
-    for i, (a, b) in enumerate(combinations(variables, 2)):
-        tag = f"p{i}"
-        integral = _is_integral(df, a) and _is_integral(df, b)
-        aggs += _moment_aggs(tag, F.col(a), F.col(b), integral)
-        finals.append(
+    k = len(variables)
+    integral = all(_is_integral(df, v) for v in variables)
+    t = "bigint" if integral else "double"
+    present = [F.col(v).isNotNull() for v in variables]
+    mask = sum((F.when(p, F.lit(1 << i)).otherwise(F.lit(0)) for i, p in enumerate(present)), F.lit(0))
+    vals = [F.coalesce(F.col(v).cast(t), F.lit(0).cast(t)) for v in variables]
+    aggs = [F.count("*").alias("_n")]
+    aggs += [F.sum(vals[i]).alias(f"_s{i}") for i in range(k)]
+    aggs += [F.sum(vals[i] * vals[j]).alias(f"_q{i}_{j}") for i in range(k) for j in range(i, k)]
+    by_mask = df.groupBy(mask.alias("_mask")).agg(*aggs)
+
+    entries: list[Column] = []
+    for i, j in combinations(range(k), 2):
+        bits = (1 << i) | (1 << j)
+        entries.append(
             F.struct(
-                F.lit(a).alias("var_a"),
-                F.lit(b).alias("var_b"),
-                _pearson_from_moments(tag, integral).alias("corr"),
-                F.col(f"{tag}__n").cast("bigint").alias("pairs"),
+                F.lit(variables[i]).alias("var_a"),
+                F.lit(variables[j]).alias("var_b"),
+                (F.col("_mask").bitwiseAND(F.lit(bits)) == F.lit(bits)).alias("_both"),
+                F.col("_n").alias("m__n"),
+                F.col(f"_s{i}").alias("m__sx"),
+                F.col(f"_s{j}").alias("m__sy"),
+                F.col(f"_q{i}_{i}").alias("m__sxx"),
+                F.col(f"_q{j}_{j}").alias("m__syy"),
+                F.col(f"_q{i}_{j}").alias("m__sxy"),
             )
         )
-    return df.agg(*aggs).select(F.inline(F.array(*finals)))
+    long = _long_moments(by_mask, (), entries).where("_both")
+    moments = long.groupBy("var_a", "var_b").agg(
+        *[F.sum(f"m__{m}").alias(f"m__{m}") for m in _MOMENTS]
+    )
+    return moments.select(
+        "var_a",
+        "var_b",
+        _pearson_from_moments("m", integral).alias("corr"),
+        F.col("m__n").cast("bigint").alias("pairs"),
+    )
 
 
 # ------------------------------------------------------------- cube
@@ -293,29 +337,56 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """Nulls, exact distinct values, minimum and maximum of every column.
 
     Minimum and maximum are taken natively (numeric order for numbers,
-    code-point order for strings) and reported as text.  One aggregation
-    covers all columns.
+    code-point order for strings) and reported as text, in one plain
+    aggregation.  Exact distinct counts come from a narrow unpivot of
+    (column, value-as-text) pairs, de-duplicated map-side and then counted
+    per column, instead of expanding every full row once per column.
     """
     columns = list(columns or df.columns)
     aggs = []
-    finals = []
     for i, c in enumerate(columns):
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.count_distinct(F.col(c)).alias(f"d{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
+            F.min(c).cast("string").alias(f"lo{i}"),
+            F.max(c).cast("string").alias(f"hi{i}"),
         ]
-        finals.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").cast("bigint").alias("null_count"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_count"),
-                F.col(f"lo{i}").cast("string").alias("min_value"),
-                F.col(f"hi{i}").cast("string").alias("max_value"),
+    basics = df.agg(*aggs).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        F.lit(c).alias("column_name"),
+                        F.col(f"n{i}").cast("bigint").alias("null_count"),
+                        F.col(f"lo{i}").alias("min_value"),
+                        F.col(f"hi{i}").alias("max_value"),
+                    )
+                    for i, c in enumerate(columns)
+                ]
             )
         )
-    return df.agg(*aggs).select(F.inline(F.array(*finals)))
+    )
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v"))
+                    for i, c in enumerate(columns)
+                ]
+            )
+        )
+    ).where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count("*").alias("distinct_count"))
+    return (
+        basics.join(distinct, "_i", "left")
+        .select(
+            "column_name",
+            "null_count",
+            F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+            "min_value",
+            "max_value",
+        )
+    )
 
 
 def duplicates(df: DataFrame, columns: Sequence[str] | None = None, count_name: str = "copies") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,25 @@ def write_silver(
 def write_gold(
     spark: SparkSession, silver_df: DataFrame, layout: Layout, spec=STUDENTS
 ) -> dict[str, DataFrame]:
-    """Overwrite the seven Gold tables, each computed from Silver."""
+    """Overwrite the seven Gold tables, each computed from Silver.
+
+    The tables are independent jobs over Silver, so they are submitted
+    from a few threads at once; Spark runs them side by side and small
+    aggregates do not wait behind the fact table.
+    """
     create_layers(spark, layout)
-    stored = {}
-    for name, df in gold(silver_df, spec).items():
-        write_table(df, layout.gold(name), layout.table_format)
-        stored[name] = spark.table(layout.gold(name))
-    return stored
+    tables = gold(silver_df, spec)
+
+    def one(name: str) -> None:
+        write_table(tables[name], layout.gold(name), layout.table_format)
+
+    with ThreadPoolExecutor(max_workers=GOLD_WRITERS) as pool:
+        list(pool.map(one, tables))
+    return {name: spark.table(layout.gold(name)) for name in tables}
+
+
+# Gold tables written at the same time.
+GOLD_WRITERS = 4
 
 
 def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -65,6 +65,19 @@ def _int_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.IntegerType)]
 
 
+def computed_once(df: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """Project ``columns`` through a one-row generator.
+
+    Catalyst pushes filters below plain projections by substituting the
+    projected expressions, so a filter on a bound field would re-run the
+    line split once per condition.  Filters cannot move below a generator's
+    output, so every bound value is computed once per line and later filters
+    read it.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def field_texts(fields: Column, width: int) -> list[Column]:
     """The first ``width`` fields, unquoted, as ``_t0 .. _t{width-1}``.
 
@@ -112,7 +125,7 @@ def bind(
     width = len(schema.fields)
     split = df.select(*keep, csv_fields(line).alias("_fields"))
     texts = split.select(*keep, *field_texts(F.col("_fields"), width))
-    return texts.select(*keep, *typed_fields(schema, normalize))
+    return computed_once(texts, [*keep, *typed_fields(schema, normalize)])
 
 
 def bind_lines(
@@ -154,7 +167,9 @@ def with_parse_check(lines: DataFrame, schema: T.StructType, keep: Sequence[str]
         *keep, "data_line", F.size("_fields").cast("int").alias("field_count"),
         *field_texts(F.col("_fields"), width),
     )
-    checked = texts.select(*keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns"))
+    checked = computed_once(
+        texts, [*keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns")]
+    )
     return checked.withColumn(
         "malformed",
         F.col("data_line") & ((F.col("field_count") != width) | (F.size("bad_int_columns") > 0)),
