@@ -71,8 +71,8 @@ def computed_once(df: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     Catalyst pushes filters below plain projections by substituting the
     projected expressions, so a filter on a bound field would re-run the
     line split once per condition.  Filters cannot move below a generator's
-    output, so every bound value is computed once per line and later filters
-    read it.
+    output, so the split is computed once per line; the cheap per-field work
+    above it stays in plain projections, which column pruning can trim.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return df.select(F.inline(F.array(F.struct(*cols))))
@@ -123,9 +123,9 @@ def bind(
     the typing projection, so no further layer of aliases is stacked on top.
     """
     width = len(schema.fields)
-    split = df.select(*keep, csv_fields(line).alias("_fields"))
+    split = computed_once(df, [*keep, csv_fields(line).alias("_fields")])
     texts = split.select(*keep, *field_texts(F.col("_fields"), width))
-    return computed_once(texts, [*keep, *typed_fields(schema, normalize)])
+    return texts.select(*keep, *typed_fields(schema, normalize))
 
 
 def bind_lines(
@@ -162,13 +162,15 @@ def with_parse_check(lines: DataFrame, schema: T.StructType, keep: Sequence[str]
     """
     keep = list(keep or lines.columns)
     width = len(schema.fields)
-    split = lines.select(*keep, is_data_line().alias("data_line"), csv_fields("line").alias("_fields"))
+    split = computed_once(
+        lines, [*keep, is_data_line().alias("data_line"), csv_fields("line").alias("_fields")]
+    )
     texts = split.select(
         *keep, "data_line", F.size("_fields").cast("int").alias("field_count"),
         *field_texts(F.col("_fields"), width),
     )
-    checked = computed_once(
-        texts, [*keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns")]
+    checked = texts.select(
+        *keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns")
     )
     return checked.withColumn(
         "malformed",

@@ -64,6 +64,24 @@ def drop_layers(
                 spark.sql(f"DROP SCHEMA IF EXISTS {name}")
 
 
-def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet file is split by row groups, so a small file written as one
+    row group is read by a single task and the CPU-heavy work after it
+    (line binding, normalization) would run on one core.  Below
+    ``min_partitions`` (default: the default parallelism) the rows are
+    redistributed round-robin; a large input, split into many row groups and
+    files, is left as it is and pays no shuffle.  Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_parquet_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, spread over the cores when it is tiny."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df) if spread else df
