@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.jobs.common import SILVER_RECORDS_CTE_SQL, publish_gold, silver_records
 from stratum.operators.marts import correlate, mean_by
-from stratum.presets.students import CORR_FEATURES, MEASURE
+from stratum.plans.layers import fact
+from stratum.presets.students import CORR_FEATURES, FACT_TABLE, MEASURE
 
 
 def _mean_table(spark: SparkSession, data_dir: str, keys: tuple[str, ...], table: str) -> DataFrame:
@@ -50,6 +51,15 @@ def agg_exam_school_vs_income(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold fact table: every Silver row in the 32-column fact order.
+
+    Leaves out ingestion_date and the three 0/1 flags; overwrites
+    fact_student_performance.
+    """
+    return publish_gold(spark, fact(silver_records(spark, data_dir)), FACT_TABLE)
+
+
 def overall_exam_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figure: mean exam score over all Silver rows."""
     return mean_by(silver_records(spark, data_dir), (), MEASURE)
