@@ -392,12 +392,19 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def duplicates(df: DataFrame, columns: Sequence[str] | None = None, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies.
 
-    NULL matches NULL.  Copies of the same row are combined map-side, so a
-    row repeated very many times costs one partial row per partition.
+    NULL matches NULL.  Three steps keep the shuffle small: count a 64-bit
+    hash of each row (only hashes and counts cross the network, combined
+    map-side, so a row repeated very many times costs one partial row per
+    partition); keep the rows whose hash repeats (a semi-join that adaptive
+    execution broadcasts when the repeated hashes are few); group those rows
+    exactly, which also separates rows that merely share a hash.
     """
     columns = list(columns or df.columns)
+    hashed = df.select(*columns, F.xxhash64(*columns).alias("_h"))
+    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     return (
-        df.groupBy(*columns)
+        candidates.groupBy(*columns)
         .agg(F.count("*").alias(count_name))
         .where(F.col(count_name) > 1)
     )

@@ -143,6 +143,9 @@ def fit_classifier(
 
 # ------------------------------------------------ per-group least squares
 
+# Largest coefficient table (one row per group) broadcast to the scoring join.
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def grouped_least_squares(
     df: DataFrame,
@@ -208,9 +211,17 @@ def grouped_least_squares(
             out[f"b_{i}"] = [float(beta[i])]
         return pd.DataFrame(out)
 
-    coefs = stats.groupBy(*keys).applyInPandas(solve, schema=coef_schema)
+    # One row per group: materialize it once, then score held-out rows.  A
+    # group may hold a large share of the rows, so the join must not
+    # shuffle by group key: the coefficients are broadcast when their row
+    # count is within a checked bound, and otherwise joined with adaptive
+    # skew handling splitting the large groups.
+    coefs = stats.groupBy(*keys).applyInPandas(solve, schema=coef_schema).checkpoint(eager=True)
+    side = coefs.drop("train_rows")
+    if coefs.count() <= MAX_BROADCAST_GROUPS:
+        side = F.broadcast(side)
     test = data.where(F.col("_test"))
-    scored = test.join(coefs.drop("train_rows"), list(keys), "inner")
+    scored = test.join(side, list(keys), "inner")
     pred = sum((F.col(f"b_{i}") * F.col(names[i]) for i in range(p)), F.lit(0.0))
     scored = scored.withColumn("_err", F.col("_y") - pred)
     metrics = scored.groupBy(*keys).agg(

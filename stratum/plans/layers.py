@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stratum.operators.cleaning import normalize_columns, recode_columns, stamp
 from stratum.operators.features import derive
@@ -117,17 +116,3 @@ def gold(silver_df: DataFrame, spec=STUDENTS) -> dict[str, DataFrame]:
     out.update(gold_aggregates(silver_df, spec))
     out[CORR_TABLE] = gold_correlations(silver_df, spec)
     return out
-
-
-def gold_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack the row counts of several tables into (table_name, row_count)."""
-    parts = [
-        df.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
