@@ -23,7 +23,7 @@ from stratum.jobs.common import (
 )
 from stratum.operators.cleaning import recode_columns
 from stratum.operators.marts import mean_by, shape
-from stratum.operators.quality import domain_ok, required_ok
+from stratum.operators.quality import domain_ok, rejects, required_ok
 from stratum.plans.layers import bronze_from_lines
 from stratum.presets.students import DOMAINS, MEASURE, REQUIRED, SOURCE_SCHEMA, STUDENTS
 from stratum.sources.landed import (
@@ -126,6 +126,17 @@ def landed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_report(lines(spark, data_dir), SOURCE_SCHEMA)
 
 
+def silver_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows Silver drops, counted per landed file and first failing rule.
+
+    Traces quality problems back to the extract that carried them; one
+    aggregation over the bound lines, combined map-side per file.
+    """
+    b = bronze_from_lines(lines(spark, data_dir), STUDENTS, keep=("file_path",))
+    r = rejects(b, REQUIRED, DOMAINS)
+    return r.groupBy("file_path", "reject_reason").agg(F.count("*").alias("rows"))
+
+
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header line against the expected column names."""
     return check_headers(lines(spark, data_dir), SOURCE_SCHEMA)
@@ -208,3 +219,18 @@ HEADER_CHECK_SQL = (
     + ",".join(f.name for f in SOURCE_SCHEMA.fields)
     + "', false) AS matches FROM csv_lines GROUP BY file_path"
 )
+
+_REASON = (
+    "CASE WHEN Hours_Studied IS NULL OR Attendance IS NULL OR Exam_Score IS NULL THEN 'missing_required' "
+    "WHEN Parental_Involvement IS NULL OR Parental_Involvement NOT IN ('Low', 'Medium', 'High') THEN 'Parental_Involvement' "
+    "WHEN Motivation_Level IS NULL OR Motivation_Level NOT IN ('Low', 'Medium', 'High') THEN 'Motivation_Level' "
+    "WHEN Teacher_Quality IS NULL OR Teacher_Quality NOT IN ('Low', 'Medium', 'High') THEN 'Teacher_Quality' "
+    "WHEN Family_Income IS NULL OR Family_Income NOT IN ('Low', 'Medium', 'High') THEN 'Family_Income' "
+    "WHEN Peer_Influence IS NULL OR Peer_Influence NOT IN ('Negative', 'Neutral', 'Positive') THEN 'Peer_Influence' "
+    "WHEN Gender IS NULL OR Gender NOT IN ('Male', 'Female') THEN 'Gender' END"
+)
+REJECTS_PER_FILE_AND_RULE_SQL = (
+    SILVER_LINES_CTE_SQL
+    + "SELECT file_path, reject_reason, count(*) AS rows FROM (SELECT file_path, " + _REASON
+    + " AS reject_reason FROM bronze) WHERE reject_reason IS NOT NULL GROUP BY file_path, reject_reason"
+)

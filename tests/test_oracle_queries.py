@@ -38,6 +38,7 @@ PAIRS = [
     (ld.csv_parse_errors, ld.CSV_PARSE_ERRORS_SQL),
     (ld.landed_file_report, ld.LANDED_FILE_REPORT_SQL),
     (ld.header_check, ld.HEADER_CHECK_SQL),
+    (ld.silver_rejects_by_file, ld.REJECTS_PER_FILE_AND_RULE_SQL),
     (ld.csv_scan, ld.BOUND_CSV_LINES_SQL),
     (ld.table_shape, ld.BRONZE_ROW_AND_COLUMN_COUNT_SQL),
     (rr.normalize_text, rr.NORMALIZED_RECORDS_SQL),

@@ -175,3 +175,13 @@ def test_overall_mean_matches_gender_split(spark, small_dir):
     parts = gold_reports.agg_exam_by_gender(spark, small_dir).collect()
     assert total["n"] == sum(p["n"] for p in parts)
     assert total["avg_exam"] == pytest.approx(sum(p["avg_exam"] * p["n"] for p in parts) / total["n"])
+
+
+def test_layer_columns_in_order(spark, small_dir):
+    from stratum.jobs import landing
+    from stratum.presets.students import BRONZE_COLUMNS, FACT_COLUMNS, SILVER_COLUMNS
+
+    assert tuple(refresh_jobs.silver_refine(spark, small_dir).columns) == SILVER_COLUMNS
+    assert tuple(landing.bronze_ingest(spark, small_dir).columns) == BRONZE_COLUMNS
+    assert tuple(gold_reports.fact_projection(spark, small_dir).columns) == FACT_COLUMNS
+    assert len(SILVER_COLUMNS) == 36 and len(FACT_COLUMNS) == 32
