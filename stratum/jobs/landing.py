@@ -8,6 +8,7 @@ partition to the shuffle, not its lines.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from stratum.sources.landed import (
     parse_errors,
 )
 
+log = logging.getLogger(__name__)
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every data line with the fixed schema, and where each came from."""
@@ -52,7 +55,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str, at: dt.datetime | None = N
     table.
     """
     df = bronze_from_lines(lines(spark, data_dir), STUDENTS, at)
-    return publish(spark, df, LAYOUT.bronze_schema, LAYOUT.bronze_table)
+    stored = publish(spark, df, LAYOUT.bronze_schema, LAYOUT.bronze_table)
+    # The shape is read from the stored table (Parquet footers), not recomputed.
+    log.info("Bronze %s has %d rows and %d columns", LAYOUT.bronze, stored.count(), len(stored.columns))
+    return stored
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
