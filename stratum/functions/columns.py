@@ -155,28 +155,3 @@ def rule_flag(
         cond = compare(c, op, b)
         out = cond if out is None else (out & cond)
     return out
-
-
-# --------------------------------------------------------- statistics
-
-
-def pearson(x: str | Column, y: str | Column) -> Column:
-    """Pearson correlation as an aggregate; NaN when undefined.
-
-    Pairs with a NULL on either side are skipped (fill first to count NULL as
-    a value).  Fewer than two pairs or a zero variance give NaN, never an
-    error, also under ANSI mode.
-    """
-    x, y = _col(x), _col(y)
-    sxy = F.regr_sxy(y, x)
-    sxx = F.regr_sxx(y, x)
-    syy = F.regr_syy(y, x)
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    # Rounding can push |r| a hair past 1; clamp without touching NULL.
-    r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
-    return F.coalesce(r, F.lit(float("nan")))
-
-
-def pair_count(x: str | Column, y: str | Column) -> Column:
-    """Number of rows where both ``x`` and ``y`` are non-NULL."""
-    return F.regr_count(_col(y), _col(x))

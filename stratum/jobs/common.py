@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.plans.layers import bronze, bronze_from_lines, silver
+from stratum.plans.layers import bronze, bronze_from_lines, silver, silver_from_records
 from stratum.presets.students import STUDENTS, Layout
-from stratum.sources.tables import create_layers, read_parquet_table, write_table
+from stratum.sources.tables import create_layers, read_parquet_table, read_table, write_table
 
 LAYOUT = Layout()
 
@@ -36,7 +36,7 @@ def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows derived from the typed records, as one lazy plan."""
-    return silver(bronze_records(spark, data_dir), STUDENTS)
+    return silver_from_records(records(spark, data_dir), STUDENTS)
 
 
 def silver_lines(spark: SparkSession, data_dir: str, keep=("file_path",)) -> DataFrame:
@@ -50,7 +50,7 @@ def publish(spark: SparkSession, df: DataFrame, schema: str, table: str) -> Data
     create_layers(spark, LAYOUT)
     name = LAYOUT.qualified(schema, table)
     write_table(df, name, LAYOUT.table_format)
-    return spark.table(name)
+    return read_table(spark, name)
 
 
 def publish_gold(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:

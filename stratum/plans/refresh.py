@@ -15,11 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.marts import mean_by
 from stratum.plans.layers import bronze, bronze_from_lines, gold, silver
-from stratum.presets.students import AGGREGATES, STUDENTS, Layout
+from stratum.presets.students import STUDENTS, Layout
 from stratum.sources.landed import data_lines
-from stratum.sources.tables import create_layers, table_exists, write_table
+from stratum.sources.tables import create_layers, read_table, table_exists, write_table
 
 
 def _count(df: DataFrame) -> int:
@@ -32,7 +31,7 @@ def write_bronze_from_lines(
     """Overwrite the Bronze table from landed lines; return the stored table."""
     create_layers(spark, layout)
     write_table(bronze_from_lines(lines, spec, at), layout.bronze, layout.table_format)
-    return spark.table(layout.bronze)
+    return read_table(spark, layout.bronze)
 
 
 def write_bronze_from_records(
@@ -41,7 +40,7 @@ def write_bronze_from_records(
     """Overwrite the Bronze table from typed records; return the stored table."""
     create_layers(spark, layout)
     write_table(bronze(records, spec, at), layout.bronze, layout.table_format)
-    return spark.table(layout.bronze)
+    return read_table(spark, layout.bronze)
 
 
 def write_silver(
@@ -50,7 +49,7 @@ def write_silver(
     """Overwrite the Silver table from Bronze; return the stored table."""
     create_layers(spark, layout)
     write_table(silver(bronze_df, spec, at), layout.silver, layout.table_format)
-    return spark.table(layout.silver)
+    return read_table(spark, layout.silver)
 
 
 def write_gold(
@@ -70,7 +69,7 @@ def write_gold(
 
     with ThreadPoolExecutor(max_workers=GOLD_WRITERS) as pool:
         list(pool.map(one, tables))
-    return {name: spark.table(layout.gold(name)) for name in tables}
+    return {name: read_table(spark, layout.gold(name)) for name in tables}
 
 
 # Gold tables written at the same time.
@@ -166,7 +165,7 @@ def ingest_new_lines(
     keys = ["file_path", "line_no"]
     new = data_lines(lines)
     if table_exists(spark, table):
-        loaded = spark.table(table).select(*keys)
+        loaded = read_table(spark, table).select(*keys)
         new = new.join(loaded, keys, "left_anti")
     rows = bronze_from_lines(new, spec, at, keep=keys)
     (
@@ -200,7 +199,7 @@ def merge_batches(
         F.sum(measure).cast("bigint").alias("sum_measure"), F.count("*").alias("n")
     )
     if table_exists(spark, table):
-        done = spark.table(table).select(batch_column).distinct()
+        done = read_table(spark, table).select(batch_column).distinct()
         part = part.join(done, batch_column, "left_anti")
         part.select(*keys, "sum_measure", "n", batch_column).write.insertInto(table)
     else:
@@ -217,7 +216,3 @@ def merged_means(state: DataFrame, keys: tuple[str, ...], mean_name: str = "avg_
     return state.groupBy(*keys).agg(
         (F.sum("sum_measure") / F.sum("n")).alias(mean_name), F.sum("n").cast("bigint").alias("n")
     )
-
-
-def gold_aggregates_from_silver(silver_df: DataFrame, spec=STUDENTS) -> dict[str, DataFrame]:
-    return {name: mean_by(silver_df, k, spec.measure) for name, k in AGGREGATES}

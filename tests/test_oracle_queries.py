@@ -77,3 +77,40 @@ PAIRS = [
 def test_job_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+# Jobs whose output carries run-time stamps: compared without those columns.
+STAMPED = [
+    (rf.silver_refine, "SILVER", ("ingestion_date", "processing_ts")),
+    (g.fact_projection, "FACT", ("processing_ts",)),
+    (ld.bronze_ingest, "BRONZE_LINES", ("ingestion_date",)),
+    (rr.audit_timestamp, "RECORDS", ("processing_ts",)),
+]
+
+
+def _stamped_sql(kind: str) -> str:
+    from stratum.jobs.common import (
+        BOUND_LINES_SQL,
+        SILVER_RECORDS_CTE_SQL,
+        SOURCE_COLUMNS_SQL,
+        normalized_select_sql,
+    )
+    from stratum.presets.students import FACT_COLUMNS, SILVER_COLUMNS
+
+    if kind == "SILVER":
+        cols = [c for c in SILVER_COLUMNS if c not in ("ingestion_date", "processing_ts")]
+        return SILVER_RECORDS_CTE_SQL + f"SELECT {', '.join(cols)} FROM silver"
+    if kind == "FACT":
+        cols = [c for c in FACT_COLUMNS if c != "processing_ts"]
+        return SILVER_RECORDS_CTE_SQL + f"SELECT {', '.join(cols)} FROM silver"
+    if kind == "BRONZE_LINES":
+        return normalized_select_sql("(" + BOUND_LINES_SQL + ")")
+    return f"SELECT {SOURCE_COLUMNS_SQL} FROM student_records"
+
+
+@pytest.mark.parametrize("job,kind,stamps", STAMPED, ids=[j.__name__ for j, _, _ in STAMPED])
+def test_stamped_job_matches_sql(spark, odd_dir, job, kind, stamps):
+    df = job(spark, odd_dir)
+    for c in stamps:
+        assert df.select(c).distinct().count() == 1
+    assert_same(df.drop(*stamps), duck(odd_dir), _stamped_sql(kind))
