@@ -28,11 +28,13 @@ def test_nan_becomes_null_only_for_floating_columns(spark):
 
 
 def test_connection_options_carry_credentials():
+    # Made-up URL and credentials for the test; nothing connects.
     t = JdbcTarget("jdbc:example://host/db", user="u", password="p", properties={"batchsize": 100})
     assert t.options() == {"url": "jdbc:example://host/db", "batchsize": "100", "user": "u", "password": "p"}
 
 
 def test_unknown_write_mode_is_rejected_before_any_connection(spark):
     df = spark.createDataFrame([("a",)], "k string")
+    # Made-up URL; the mode check fails before any connection is attempted.
     with pytest.raises(ExportError):
         write_table(spark, df, JdbcTarget("jdbc:example://nowhere"), "t", mode="upsert")
