@@ -64,19 +64,28 @@ def csv_fields(line: str | Column) -> Column:
 def unquote_field(raw: Column) -> Column:
     """Drop enclosing double quotes; an empty field becomes NULL.
 
-    Written so that ``raw`` occurs once, which keeps generated code small
-    when twenty fields are bound in one stage.
+    Plain prefix, suffix and substring tests: no regex per field.
     """
-    return F.nullif(F.regexp_replace(raw, r'^"(.*)"$', "$1"), F.lit(""))
+    enclosed = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    text = F.when(enclosed, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
+    return F.nullif(text, F.lit(""))
+
+
+_DIGITS = "0123456789"
 
 
 def strict_int(text: Column) -> Column:
     """An optionally signed digit string within int range, else NULL.
 
     Spaces, signs without digits, decimals and exponents all fail; an
-    out-of-range number fails through ``try_cast``.
+    out-of-range number fails through ``try_cast``.  The digit test strips
+    one leading sign and deletes the ASCII digits with ``translate``: cheap
+    character work, no regex per field.
     """
-    return F.regexp_extract(text, r"^[+-]?[0-9]+$", 0).try_cast("int")
+    signed = text.startswith("+") | text.startswith("-")
+    body = F.when(signed, text.substr(F.lit(2), F.length(text))).otherwise(text)
+    digits_only = (F.length(body) > 0) & (F.length(F.translate(body, _DIGITS, "")) == 0)
+    return F.when(digits_only, text.try_cast("int"))
 
 
 def is_bad_int(text: Column) -> Column:

@@ -62,8 +62,7 @@ def computed_once(df: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     Catalyst pushes filters below plain projections by substituting the
     projected expressions, so a filter on a bound field would re-run the
     line split once per condition.  Filters cannot move below a generator's
-    output, so the split is computed once per line; the cheap per-field work
-    above it stays in plain projections, which column pruning can trim.
+    output, so the split is computed once per line.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return df.select(F.inline(F.array(F.struct(*cols))))
@@ -108,14 +107,16 @@ def bind(
 ) -> DataFrame:
     """Bind every row's ``line`` to ``schema``, carrying ``keep`` columns.
 
-    Three stacked projections (split, unquote, type): each field's text is
-    computed once and then reused, which keeps the generated code of the
-    fused stage small.  String columns in ``normalize`` are normalized in
+    Three stacked steps (split, unquote, type).  The split and the unquoted
+    texts are each projected through a one-row generator, so filters pushed
+    down from later steps read ``_t{i}`` columns instead of re-deriving them
+    from the line: the line is split once, each field unquoted once, and the
+    generated code of the fused stage stays small.  String columns in ``normalize`` are normalized in
     the typing projection, so no further layer of aliases is stacked on top.
     """
     width = len(schema.fields)
     split = computed_once(df, [*keep, csv_fields(line).alias("_fields")])
-    texts = split.select(*keep, *field_texts(F.col("_fields"), width))
+    texts = computed_once(split, [*keep, *field_texts(F.col("_fields"), width)])
     return texts.select(*keep, *typed_fields(schema, normalize))
 
 
@@ -156,9 +157,10 @@ def with_parse_check(lines: DataFrame, schema: T.StructType, keep: Sequence[str]
     split = computed_once(
         lines, [*keep, is_data_line().alias("data_line"), csv_fields("line").alias("_fields")]
     )
-    texts = split.select(
-        *keep, "data_line", F.size("_fields").cast("int").alias("field_count"),
-        *field_texts(F.col("_fields"), width),
+    texts = computed_once(
+        split,
+        [*keep, "data_line", F.size("_fields").cast("int").alias("field_count"),
+         *field_texts(F.col("_fields"), width)],
     )
     checked = texts.select(
         *keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns")
