@@ -72,8 +72,14 @@ def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     The Silver rules are evaluated on every line and masked by the data-line
     test, so all five counts come from a single global aggregation.
     """
-    src = lines(spark, data_dir).select(is_data_line().alias("_data"), "line")
-    bound = bind(src, SOURCE_SCHEMA, keep=("_data",), normalize=STUDENTS.string_columns)
+    src = lines(spark, data_dir)
+    # Every row counts as a line; only non-NULL lines are bound (a NULL line
+    # is never a data line), which keeps the split in its fast loop.
+    total = src.agg(F.count("*").alias("rows")).select(
+        F.lit("lines").alias("stage"), F.lit(1).alias("step"), "rows"
+    )
+    present = src.where(F.col("line").isNotNull()).select(is_data_line().alias("_data"), "line")
+    bound = bind(present, SOURCE_SCHEMA, keep=("_data",), normalize=STUDENTS.string_columns)
     bound = recode_columns(bound, STUDENTS.recodes)
     data = F.col("_data")
     req = data & required_ok(REQUIRED)
@@ -81,20 +87,19 @@ def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     for d in DOMAINS:
         dom = domain_ok(d) if dom is None else (dom & domain_ok(d))
     counts = bound.agg(
-        F.count("*").alias("lines"),
         F.count_if(data).alias("data_lines"),
         F.count_if(data).alias("bronze"),
         F.count_if(req).alias("required"),
         F.count_if(req & dom).alias("silver"),
     )
-    stages = ["lines", "data_lines", "bronze", "required", "silver"]
-    return counts.select(
+    stages = ["data_lines", "bronze", "required", "silver"]
+    later = counts.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(s).alias("stage"),
-                        F.lit(i + 1).alias("step"),
+                        F.lit(i + 2).alias("step"),
                         F.col(s).cast("bigint").alias("rows"),
                     )
                     for i, s in enumerate(stages)
@@ -102,6 +107,7 @@ def layer_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
+    return total.unionByName(later)
 
 
 def exam_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

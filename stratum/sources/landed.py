@@ -134,40 +134,51 @@ def bind_lines(
     return bind(data_lines(lines), schema, keep, normalize=normalize)
 
 
+def _int_fields(schema: T.StructType) -> list[tuple[int, str]]:
+    return [(i, f.name) for i, f in enumerate(schema.fields) if isinstance(f.dataType, T.IntegerType)]
+
+
 def _bad_int_columns(schema: T.StructType) -> Column:
     """Names of the integer columns whose ``_t{i}`` text is not a strict int."""
-    flagged = [
-        F.when(is_bad_int(F.col(f"_t{i}")), F.lit(f.name))
-        for i, f in enumerate(schema.fields)
-        if isinstance(f.dataType, T.IntegerType)
-    ]
+    flagged = [F.when(is_bad_int(F.col(f"_t{i}")), F.lit(name)) for i, name in _int_fields(schema)]
     if not flagged:
         return F.array().cast("array<string>")
     return F.filter(F.array(*flagged), lambda x: x.isNotNull())
 
 
+def _any_bad_int(schema: T.StructType) -> Column:
+    """True when some integer field does not bind cleanly (plain boolean logic)."""
+    out = F.lit(False)
+    for i, _ in _int_fields(schema):
+        out = out | is_bad_int(F.col(f"_t{i}"))
+    return out
+
+
 def with_parse_check(lines: DataFrame, schema: T.StructType, keep: Sequence[str] | None = None) -> DataFrame:
-    """Every line with ``data_line``, ``field_count``, ``bad_int_columns`` and ``malformed``.
+    """Every line with ``data_line``, ``field_count``, ``malformed`` and the field texts.
 
     ``malformed`` is true for a data line whose field count differs from the
-    schema's width or whose integer fields do not bind cleanly.
+    schema's width or whose integer fields do not bind cleanly.  It is plain
+    boolean logic, evaluated in generated code for every line; the names of
+    the failing columns are built only for the lines that need them.
     """
     keep = list(keep or lines.columns)
     width = len(schema.fields)
+    # A NULL line is neither a data line nor an empty line, so it adds to no
+    # count here; dropping it first also lets Spark run the split in a much
+    # tighter loop (about twice as fast on the landed-line tables).
     split = computed_once(
-        lines, [*keep, is_data_line().alias("data_line"), csv_fields("line").alias("_fields")]
+        lines.where(F.col("line").isNotNull()),
+        [*keep, is_data_line().alias("data_line"), csv_fields("line").alias("_fields")],
     )
     texts = computed_once(
         split,
         [*keep, "data_line", F.size("_fields").cast("int").alias("field_count"),
          *field_texts(F.col("_fields"), width)],
     )
-    checked = texts.select(
-        *keep, "data_line", "field_count", _bad_int_columns(schema).alias("bad_int_columns")
-    )
-    return checked.withColumn(
+    return texts.withColumn(
         "malformed",
-        F.col("data_line") & ((F.col("field_count") != width) | (F.size("bad_int_columns") > 0)),
+        F.col("data_line") & ((F.col("field_count") != width) | _any_bad_int(schema)),
     )
 
 
@@ -181,21 +192,34 @@ def parse_errors(
     ``bad_int_columns`` names the failing integer columns in schema order.
     """
     checked = with_parse_check(data_lines(lines), schema, keep)
-    return checked.where("malformed").select(*keep, "field_count", "bad_int_columns")
+    return checked.where("malformed").select(
+        *keep, "field_count", _bad_int_columns(schema).alias("bad_int_columns")
+    )
 
 
 def file_report(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per file: landing time, data, empty and malformed line counts.
 
-    One aggregation over the lines; the malformed check is computed inline,
-    not joined back.
+    The line counts come from one plain aggregation; only data lines are
+    bound to count the malformed ones.  Both sides have one row per file,
+    so the join on file_path carries no skew whatever a file's size.
     """
-    checked = with_parse_check(lines, schema, keep=["file_path", "line_no", "line", "landed_at"])
-    return checked.groupBy("file_path").agg(
+    counts = lines.groupBy("file_path").agg(
         F.max("landed_at").alias("landed_at"),
-        F.count_if("data_line").alias("data_lines"),
+        F.count_if(is_data_line()).alias("data_lines"),
         F.count_if(~is_header() & is_empty()).alias("empty_lines"),
-        F.count_if("malformed").alias("error_lines"),
+    )
+    errors = (
+        with_parse_check(data_lines(lines), schema, keep=["file_path"])
+        .groupBy("file_path")
+        .agg(F.count_if("malformed").alias("error_lines"))
+    )
+    return counts.join(errors, "file_path", "left").select(
+        "file_path",
+        "landed_at",
+        "data_lines",
+        "empty_lines",
+        F.coalesce(F.col("error_lines"), F.lit(0)).cast("bigint").alias("error_lines"),
     )
 
 
