@@ -167,7 +167,9 @@ def ingest_new_lines(
     if table_exists(spark, table):
         loaded = read_table(spark, table).select(*keys)
         new = new.join(loaded, keys, "left_anti")
-    rows = bronze_from_lines(new, spec, at, keep=keys)
+    # Hash-partition by the bucket keys so each bucket gets one file per run
+    # (after the anti-join the rows are usually partitioned this way already).
+    rows = bronze_from_lines(new, spec, at, keep=keys).repartition(buckets, *keys)
     (
         rows.write.format(table_format)
         .mode("append")
