@@ -22,6 +22,7 @@ from stratum.jobs.common import (
     publish,
     silver_lines,
 )
+from stratum.jobs.quality_reports import REJECT_REASON_SQL
 from stratum.operators.cleaning import recode_columns
 from stratum.operators.marts import mean_by, shape
 from stratum.operators.quality import domain_ok, rejects, required_ok
@@ -232,17 +233,8 @@ HEADER_CHECK_SQL = (
     + "', false) AS matches FROM csv_lines GROUP BY file_path"
 )
 
-_REASON = (
-    "CASE WHEN Hours_Studied IS NULL OR Attendance IS NULL OR Exam_Score IS NULL THEN 'missing_required' "
-    "WHEN Parental_Involvement IS NULL OR Parental_Involvement NOT IN ('Low', 'Medium', 'High') THEN 'Parental_Involvement' "
-    "WHEN Motivation_Level IS NULL OR Motivation_Level NOT IN ('Low', 'Medium', 'High') THEN 'Motivation_Level' "
-    "WHEN Teacher_Quality IS NULL OR Teacher_Quality NOT IN ('Low', 'Medium', 'High') THEN 'Teacher_Quality' "
-    "WHEN Family_Income IS NULL OR Family_Income NOT IN ('Low', 'Medium', 'High') THEN 'Family_Income' "
-    "WHEN Peer_Influence IS NULL OR Peer_Influence NOT IN ('Negative', 'Neutral', 'Positive') THEN 'Peer_Influence' "
-    "WHEN Gender IS NULL OR Gender NOT IN ('Male', 'Female') THEN 'Gender' END"
-)
 REJECTS_PER_FILE_AND_RULE_SQL = (
     SILVER_LINES_CTE_SQL
-    + "SELECT file_path, reject_reason, count(*) AS rows FROM (SELECT file_path, " + _REASON
+    + "SELECT file_path, reject_reason, count(*) AS rows FROM (SELECT file_path, " + REJECT_REASON_SQL
     + " AS reject_reason FROM bronze) WHERE reject_reason IS NOT NULL GROUP BY file_path, reject_reason"
 )

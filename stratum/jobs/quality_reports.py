@@ -54,7 +54,8 @@ def code_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ DuckDB text
 
-_REASON = (
+# The first Silver rule a normalized row fails, as DuckDB text.
+REJECT_REASON_SQL = (
     "CASE WHEN Hours_Studied IS NULL OR Attendance IS NULL OR Exam_Score IS NULL THEN 'missing_required' "
     "WHEN Parental_Involvement IS NULL OR Parental_Involvement NOT IN ('Low', 'Medium', 'High') THEN 'Parental_Involvement' "
     "WHEN Motivation_Level IS NULL OR Motivation_Level NOT IN ('Low', 'Medium', 'High') THEN 'Motivation_Level' "
@@ -65,7 +66,7 @@ _REASON = (
 )
 SILVER_REJECTS_SQL = (
     "WITH bronze AS (" + normalized_select_sql("student_records") + ") "
-    f"SELECT * FROM (SELECT {SOURCE_COLUMNS_SQL}, {_REASON} AS reject_reason FROM bronze) "
+    f"SELECT * FROM (SELECT {SOURCE_COLUMNS_SQL}, {REJECT_REASON_SQL} AS reject_reason FROM bronze) "
     "WHERE reject_reason IS NOT NULL"
 )
 _VIOL = [

@@ -333,3 +333,27 @@ def test_export_plan_and_served_rows(spark):
     held = {(r["target_schema"], r["table_name"]): r["rows_held"]
             for r in served_rows(exported_entries(plan, ["a", "b"]), counts).collect()}
     assert held == {("s", "a"): 10, ("s", "b"): 6, ("s ", "a"): 10}
+
+
+def test_recode_with_large_rule_table_joins(spark, monkeypatch):
+    import stratum.operators.cleaning as cleaning
+
+    # Made-up rules; the literal-map limit is lowered so the join path runs.
+    monkeypatch.setattr(cleaning, "MAX_LITERAL_RULES", 1)
+    rules = spark.createDataFrame(
+        [("yes_no", "Si", "Yes"), ("yes_no", "X", "Yes"), ("yes_no", "X", "No"), ("gender", "F", "Female")],
+        "map_name string, source_value string, target_value string",
+    )
+    df = spark.createDataFrame([("Si", "F"), ("X", "M"), (None, None), ("Si", "F")], "a string, g string")
+    got = sorted(map(tuple, recode_with_table(df, rules, [("a", "yes_no"), ("g", "gender")]).collect()), key=repr)
+    assert got == sorted([("Yes", "Female"), ("X", "M"), (None, None), ("Yes", "Female")], key=repr)
+
+
+def test_small_scans_are_spread_and_large_ones_kept(spark):
+    from stratum.sources.tables import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small_scan(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_small_scan(many) is many
