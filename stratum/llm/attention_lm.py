@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from stratum.llm.texts import lower_words, per_group, sampled, stored
 
 BLOCK = 16
+MOST_OUTPUT = 4.0
 LN10 = math.log(10)
 END = b"\n"  # stands for the end of a text; no word contains it
 REMEMBERED = 400_000
@@ -110,23 +111,26 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def log_chances(model: AttentionModel, texts: list[np.ndarray], at_once: int = 1024) -> np.ndarray:
+def log_chances(model: AttentionModel, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
     """The log10 probability of every id of the texts, each given what precedes it."""
     start = len(model.inputs) - 1
     given, wanted, there, before = windows(texts, start)
     tables = [model.inputs @ w for w in (model.query, model.key, model.value, model.direct)]
+    masked = model.places + CAUSAL
     logs = np.zeros(given.shape, np.float32)
     for low in range(1, len(given), at_once):
         rows = slice(low, low + at_once)
         now, back = given[rows], given[before[rows]]
         seen = np.concatenate([back, now], axis=1)
-        weights = softmax(
-            tables[0][now] @ tables[1][seen].transpose(0, 2, 1) + (model.places + CAUSAL)
-        )
-        hidden = np.tanh(weights @ tables[2][seen] + tables[3][now])
-        chosen = softmax(hidden @ model.output)
-        chance = np.einsum("nsk,nsk->ns", chosen, model.choices[np.minimum(wanted[rows], start - 1)])
-        logs[rows] = np.log10(chance)
+        fits = tables[0][now] @ tables[1][seen].transpose(0, 2, 1)
+        fits += masked
+        fits -= fits.max(-1, keepdims=True)
+        np.exp(fits, out=fits)
+        mixed = (fits @ tables[2][seen]) / fits.sum(-1, keepdims=True)
+        # Hidden values lie in -1 to 1 and output weights are bounded: no overflow.
+        chosen = np.exp(np.tanh(mixed + tables[3][now]) @ model.output)
+        shares = model.choices[np.minimum(wanted[rows], start - 1)]
+        logs[rows] = np.log10(np.einsum("nsk,nsk->ns", chosen, shares) / chosen.sum(-1))
     return logs[there].astype(np.float64)
 
 
@@ -134,11 +138,11 @@ def train_attention(
     texts: list[np.ndarray],
     usual: np.ndarray,
     width: int = 16,
-    choices: int = 32,
-    rounds: int = 8,
-    batch: int = 64,
-    rate: float = 0.01,
-    prior: float = 2000.0,
+    choices: int = 64,
+    rounds: int = 5,
+    batch: int = 128,
+    rate: float = 0.03,
+    prior: float = 200.0,
     seed: int = 5,
 ) -> AttentionModel:
     """Fit the model to sample texts; ``usual`` is each id's share of all tokens.
@@ -216,6 +220,7 @@ def train_attention(
                 second[name][at] = 0.99 * second[name][at] + 0.01 * gradient**2
                 speed = rate * min(1, step / 100)
                 weights[name][at] += speed * first[name][at] / (np.sqrt(second[name][at]) + 1e-6)
+            np.clip(weights["output"], -MOST_OUTPUT, MOST_OUTPUT, out=weights["output"])
         table = counted + prior * usual[:, None]
         table = (table / table.sum(0)).astype(np.float32)
     return AttentionModel(**weights, choices=table)
@@ -285,7 +290,7 @@ def learn(
     texts: DataFrame,
     counts: DataFrame,
     ranks: dict[bytes, int],
-    sample: int = 1000,
+    sample: int = 700,
     longest: int = 20_000,
     share: float = 1e-6,
 ) -> Knowledge:
