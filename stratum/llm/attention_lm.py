@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import math
+from array import array
 from collections import Counter
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from stratum.llm.texts import lower_words, per_group, sampled, stored
 
 BLOCK = 16
-MOST_OUTPUT = 4.0
+MOST_OUTPUT, MOST_FIT = 4.0, 80.0  # bounds of output weights and attention
 LN10 = math.log(10)
 END = b"\n"  # stands for the end of a text; no word contains it
 REMEMBERED = 400_000
@@ -46,22 +48,25 @@ class Subwords:
         """
         known = self.known
         found = list(map(known.get, words))
-        if None in found:
+        try:
+            ids = b"".join(found)
+        except TypeError:  # some are new
             if len(known) > REMEMBERED:
                 known.clear()
-            for i, ids in enumerate(found):
-                if ids is None:
+            for i, spelt in enumerate(found):
+                if spelt is None:
                     word = words[i]
-                    ids = known.get(word)
-                    if ids is None:
-                        spelt = self.coder.encode_ordinary(f" {word.decode()}")
-                        ids = np.array(spelt, np.int32).tobytes()
-                        if len(word) <= 64:
-                            known[word] = ids
-                    found[i] = ids
-        found.append(np.array([self.end], np.int32).tobytes())
+                    found[i] = known.get(word) or self.spelt(word)
+                    if len(word) <= 64:
+                        known[word] = found[i]
+            ids = b"".join(found)
+        end = array("i", [self.end]).tobytes()
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.int32), np.cumsum(sizes) - sizes
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        return np.frombuffer(ids + end, np.int32), starts
+
+    def spelt(self, word: bytes) -> bytes:
+        return array("i", self.coder.encode_ordinary(f" {word.decode()}")).tobytes()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,22 +120,42 @@ def log_chances(model: AttentionModel, texts: list[np.ndarray], at_once: int = 2
     """The log10 probability of every id of the texts, each given what precedes it."""
     start = len(model.inputs) - 1
     given, wanted, there, before = windows(texts, start)
-    tables = [model.inputs @ w for w in (model.query, model.key, model.value, model.direct)]
-    masked = model.places + CAUSAL
+    np.minimum(wanted, start - 1, out=wanted)
+    query, key, value, direct = (
+        model.inputs @ w for w in (model.query, model.key, model.value, model.direct)
+    )
+    allowed = np.exp(CAUSAL)
+    every = np.ones(model.choices.shape[1], np.float32)
     logs = np.zeros(given.shape, np.float32)
     for low in range(1, len(given), at_once):
-        rows = slice(low, low + at_once)
-        now, back = given[rows], given[before[rows]]
-        seen = np.concatenate([back, now], axis=1)
-        fits = tables[0][now] @ tables[1][seen].transpose(0, 2, 1)
-        fits += masked
-        fits -= fits.max(-1, keepdims=True)
+        now, first = given[low : low + at_once], before[low : low + at_once] == 0
+
+        def window(table):
+            """Values for each block and the one before it."""
+            own = table.take(now, axis=0)
+            both = np.empty((len(now), 2 * BLOCK, own.shape[-1]), np.float32)
+            both[:, BLOCK:] = own
+            both[1:, :BLOCK] = own[:-1]
+            both[0, :BLOCK] = table[given[low - 1]]
+            both[first, :BLOCK] = table[start]
+            return both
+
+        # Matrix products add rows up faster than sums do.
+        fits = query.take(now, axis=0) @ np.ascontiguousarray(window(key).transpose(0, 2, 1))
+        fits += model.places
+        np.clip(fits, -MOST_FIT, MOST_FIT, out=fits)
         np.exp(fits, out=fits)
-        mixed = (fits @ tables[2][seen]) / fits.sum(-1, keepdims=True)
+        fits *= allowed
+        mixed = fits @ window(value)
+        mixed /= (fits @ np.ones(2 * BLOCK, np.float32))[..., None]
+        mixed += direct.take(now, axis=0)
+        np.tanh(mixed, out=mixed)
         # Hidden values lie in -1 to 1 and output weights are bounded: no overflow.
-        chosen = np.exp(np.tanh(mixed + tables[3][now]) @ model.output)
-        shares = model.choices[np.minimum(wanted[rows], start - 1)]
-        logs[rows] = np.log10(np.einsum("nsk,nsk->ns", chosen, shares) / chosen.sum(-1))
+        chosen = mixed.reshape(-1, mixed.shape[-1]) @ model.output
+        np.exp(chosen, out=chosen)
+        shares = model.choices.take(wanted[low : low + at_once].ravel(), axis=0)
+        chances = np.einsum("nk,nk->n", chosen, shares) / (chosen @ every)
+        logs[low : low + at_once] = np.log10(chances).reshape(now.shape)
     return logs[there].astype(np.float64)
 
 
@@ -141,7 +166,7 @@ def train_attention(
     choices: int = 64,
     rounds: int = 5,
     batch: int = 128,
-    rate: float = 0.03,
+    rate: float = 0.02,
     prior: float = 200.0,
     seed: int = 5,
 ) -> AttentionModel:
@@ -173,7 +198,7 @@ def train_attention(
     wanted = np.minimum(wanted, ids - 1)
     first = {k: np.zeros_like(w) for k, w in weights.items()}
     second = {k: np.zeros_like(w) for k, w in weights.items()}
-    step = 0
+    step, last = 0, rounds * -(-(len(given) - 1) // batch)
     for _ in range(rounds):
         counted = np.zeros((ids, choices), np.float32)
         order = random.permutation(np.arange(1, len(given)))
@@ -184,7 +209,8 @@ def train_attention(
             x = w["inputs"][seen]
             now = x[:, BLOCK:]
             q, k, v = now @ w["query"], x @ w["key"], x @ w["value"]
-            a = softmax(q @ k.transpose(0, 2, 1) + w["places"] + CAUSAL)
+            fits = q @ k.transpose(0, 2, 1) + w["places"]
+            a = softmax(np.clip(fits, -MOST_FIT, MOST_FIT) + CAUSAL)
             h = np.tanh(a @ v + now @ w["direct"])
             g = softmax(h @ w["output"])
             fit = g * table[wanted[rows]]
@@ -218,7 +244,7 @@ def train_attention(
                 at = touched if name == "inputs" else slice(None)
                 first[name][at] = 0.9 * first[name][at] + 0.1 * gradient
                 second[name][at] = 0.99 * second[name][at] + 0.01 * gradient**2
-                speed = rate * min(1, step / 100)
+                speed = rate * min(1, step / 100) * (1 - step / (last + 1))
                 weights[name][at] += speed * first[name][at] / (np.sqrt(second[name][at]) + 1e-6)
             np.clip(weights["output"], -MOST_OUTPUT, MOST_OUTPUT, out=weights["output"])
         table = counted + prior * usual[:, None]
@@ -271,11 +297,17 @@ def subword_shares(counts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
         subwords = Subwords(ranks)
         totals = np.zeros(subwords.end + 1, np.int64)
         for batch in batches:
-            for word, n in zip(batch.column(0), batch.column(1).to_numpy(), strict=True):
-                if word.as_py() == END:
-                    totals[subwords.end] += n
-                else:
-                    totals[subwords.of([word.as_py()])[0][:-1]] += n
+            # The ids of all words of the batch, each as often as its word; the end
+            # that closes the list is none of them.
+            times = batch.column(1).to_numpy()
+            words = batch.column(0).to_pylist()
+            ends = np.fromiter((w == END for w in words), bool, len(words))
+            ids, starts = subwords.of([b"" if w == END else w for w in words])
+            sizes = np.diff(starts)
+            totals += np.bincount(
+                ids[:-1], np.repeat(np.where(ends, 0, times), sizes), minlength=len(totals)
+            ).astype(np.int64)
+            totals[subwords.end] += times[ends].sum()
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"id": seen, "n": totals[seen]})
 
@@ -357,17 +389,17 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -
             logs = np.add.reduceat(log_chances(model, ids), np.concatenate(starts))
             low = 0
             for own, n in zip(words, ends, strict=True):
-                counted = np.array([base.get(w, -math.inf) for w in own])
+                counted = np.fromiter(map(base.get, own, repeat(-math.inf)), float, n)
                 usual = np.isfinite(counted)
                 mixed = np.logaddexp(logs[low : low + n] * LN10, counted * LN10) / LN10
-                rare = Counter(w for w, there in zip(own, usual.tolist(), strict=True) if not there)
+                rare = Counter(own[i] for i in np.flatnonzero(~usual).tolist())
                 low += n
                 yield (
                     n,
                     int(usual.sum()),
                     float(counted[usual].sum()),
                     float(mixed.sum() + n * math.log10(0.5)),
-                    [{"word": w, "times": k} for w, k in rare.items()],
+                    list(rare.items()),
                 )
 
         return of
