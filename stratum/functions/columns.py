@@ -134,15 +134,18 @@ def bucket(c: str | Column, rules: Iterable, default: str) -> Column:
 
 
 def weighted_sum(terms: Sequence[tuple[str | Column, int, bool]]) -> Column:
-    """Sum of ``weight x column``; a term flagged True counts NULL as 0."""
+    """Sum of ``weight x column``; a term flagged True counts NULL as 0.
+
+    NULL if the sum does not fit its type.
+    """
     total = None
     for c, weight, null_as_zero in terms:
         t = _col(c)
         if null_as_zero:
             t = F.coalesce(t, F.lit(0))
         if weight != 1:
-            t = t * F.lit(weight)
-        total = t if total is None else total + t
+            t = F.try_multiply(t, F.lit(weight))
+        total = t if total is None else F.try_add(total, t)
     return total
 
 

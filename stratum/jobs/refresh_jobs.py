@@ -23,7 +23,7 @@ from stratum.plans.refresh import (
     consistency_report,
     full_refresh,
     ingest_new_lines,
-    merge_batches,
+    merge_files,
     merged_means,
     source_tag,
     write_bronze_from_records,
@@ -32,7 +32,7 @@ from stratum.plans.refresh import (
 )
 from stratum.presets.students import AGGREGATES, SOURCE_COLUMNS, STUDENTS
 from stratum.sources.tables import create_layers, write_table
-from stratum.plans.layers import bronze_from_lines, silver
+from stratum.plans.layers import silver
 
 
 def silver_refine(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
@@ -112,21 +112,17 @@ def incremental_bronze_by_file(spark: SparkSession, data_dir: str, runs: int = 3
 
 
 def gold_merge_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the hours-bucket means by merging landing-day batches of Silver rows.
+    """Maintain the hours-bucket means by merging the Silver rows of newly landed files.
 
-    A batch is the set of files landed on one UTC day.  Batches are merged
-    in two passes (the second re-offers every batch and merges nothing new).
+    The files are offered in two batches, then all of them once more, which
+    merges nothing new.
     """
     src = lines(spark, data_dir)
     create_layers(spark, LAYOUT)
-    table = LAYOUT.qualified(LAYOUT.gold_schema, f"hours_bucket_batches_{source_tag(data_dir)}")
-    b = bronze_from_lines(src, STUDENTS, keep=("landed_at",))
-    s = silver(b, STUDENTS, keep=("landed_at",)).withColumn(
-        "batch_id", F.date_format("landed_at", "yyyy-MM-dd")
-    )
-    for _ in range(2):
-        merge_batches(spark, s, table, ("hours_bucket",), STUDENTS.measure)
-    return merged_means(spark.table(table), ("hours_bucket",))
+    table = LAYOUT.qualified(LAYOUT.gold_schema, f"hours_bucket_files_{source_tag(data_dir)}")
+    for cut in _landing_cutoffs(src, 2):
+        merge_files(spark, src.where(F.col("landed_at") <= F.lit(cut)), table, ("hours_bucket",))
+    return merged_means(merge_files(spark, src, table, ("hours_bucket",)), ("hours_bucket",))
 
 
 # ------------------------------------------------------ DuckDB text

@@ -53,7 +53,8 @@ def study_efficiency(
     name: str = "study_efficiency",
 ) -> DataFrame:
     """``(gain_to - gain_from) / per`` when ``per > 0``, else NULL."""
-    return df.withColumn(name, guarded_ratio(F.col(gain_to) - F.col(gain_from), F.col(per)))
+    gain = F.col(gain_to).cast("double") - F.col(gain_from).cast("double")
+    return df.withColumn(name, guarded_ratio(gain, F.col(per)))
 
 
 def risk_flag(df: DataFrame, any_of, all_of, name: str = "risk_flag") -> DataFrame:

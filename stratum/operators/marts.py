@@ -48,48 +48,36 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] = ()) -
 
 # ------------------------------------------------------ correlations
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType)
 
 
-def _moment_aggs(tag: str, x: Column, y: Column, integral: bool) -> list[Column]:
-    """Sufficient statistics of a pair over rows where both are non-NULL.
-
-    Integral inputs are summed as BIGINT, which is exact; others as DOUBLE.
-    """
-    both = x.isNotNull() & y.isNotNull()
-    t = "bigint" if integral else "double"
-    xv = F.when(both, x.cast(t))
-    yv = F.when(both, y.cast(t))
-    return [
-        F.count_if(both).alias(f"{tag}__n"),
-        F.sum(xv).alias(f"{tag}__sx"),
-        F.sum(yv).alias(f"{tag}__sy"),
-        F.sum(xv * xv).alias(f"{tag}__sxx"),
-        F.sum(yv * yv).alias(f"{tag}__syy"),
-        F.sum(xv * yv).alias(f"{tag}__sxy"),
-    ]
-
-
-def _pearson_from_moments(tag: str, integral: bool) -> Column:
+def _pearson_from_moments(tag: str) -> Column:
     """r = (n Sxy - Sx Sy) / sqrt((n Sxx - Sx^2)(n Syy - Sy^2)); NaN if undefined.
 
     Reads the moment columns ``{tag}__n``, ``__sx``, ``__sy``, ``__sxx``,
-    ``__syy`` and ``__sxy``.  For integral inputs the three differences are
-    formed in DECIMAL(38,0), exactly, so a zero variance is detected exactly
-    and no cancellation error creeps in; only the final ratio is taken in
-    DOUBLE.
+    ``__syy`` and ``__sxy``.  The three differences are exact wherever they fit
+    38 digits, so a variance of zero is seen as such.
     """
-    n, sx, sy = (F.col(f"{tag}__{k}") for k in ("n", "sx", "sy"))
-    sxx, syy, sxy = (F.col(f"{tag}__{k}") for k in ("sxx", "syy", "sxy"))
-    if integral:
-        d = "decimal(38,0)"
-        n, sx, sy, sxx, syy, sxy = (c.cast(d) for c in (n, sx, sy, sxx, syy, sxy))
-    cov = (n * sxy - sx * sy).cast("double")
-    vx = (n * sxx - sx * sx).cast("double")
-    vy = (n * syy - sy * sy).cast("double")
-    r = F.when((F.col(f"{tag}__n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
-    return F.coalesce(r, F.lit(float("nan")))
+    n, sx, sy, sxx, syy, sxy = (F.col(f"{tag}__{k}") for k in _MOMENTS)
+
+    def difference(a: Column, b: Column, c: Column, d: Column) -> Column:
+        exact = F.try_subtract(
+            F.try_multiply(*(v.cast("decimal(38,0)") for v in (a, b))),
+            F.try_multiply(*(v.cast("decimal(38,0)") for v in (c, d))),
+        )
+        a, b, c, d = (v.cast("double") for v in (a, b, c, d))
+        return F.coalesce(exact.cast("double"), a * b - c * d)
+
+    cov = difference(n, sxy, sx, sy)
+    vx, vy = difference(n, sxx, sx, sx), difference(n, syy, sy, sy)
+    return _bounded(F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx) / F.sqrt(vy)))
+
+
+def _bounded(r: Column) -> Column:
+    """A correlation held within -1 to 1 against rounding; NaN for NULL."""
+    return F.when(r.isNull(), F.lit(float("nan"))).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    )
 
 
 _MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy")
@@ -100,10 +88,6 @@ def _long_moments(wide: DataFrame, keys: Sequence[str], entries: list[Column]) -
     return wide.select(*keys, F.inline(F.array(*entries)))
 
 
-def _is_integral(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, _INTEGRAL)
-
-
 def correlate(
     df: DataFrame,
     features: Sequence[str],
@@ -124,24 +108,25 @@ def correlate(
     """
     if nulls not in ("zero", "pairwise"):
         raise ValueError("nulls must be 'zero' or 'pairwise'")
-    integral = all(_is_integral(df, c) for c in (*features, target))
     aggs: list[Column] = []
     entries: list[Column] = []
     for i, f in enumerate(features):
-        tag = f"c{i}"
-        x, y = F.col(f), F.col(target)
+        x, y = F.col(f).cast("double"), F.col(target).cast("double")
         if nulls == "zero":
-            x, y = F.coalesce(x, F.lit(0)), F.coalesce(y, F.lit(0))
-        aggs += _moment_aggs(tag, x, y, integral)
+            x, y = F.coalesce(x, F.lit(0.0)), F.coalesce(y, F.lit(0.0))
+        spread = {"n": F.regr_count, "sxx": F.regr_sxx, "syy": F.regr_syy, "sxy": F.regr_sxy}
+        aggs += [of(y, x).alias(f"c{i}__{m}") for m, of in spread.items()]
         entries.append(
             F.struct(
-                F.lit(f).alias(feature_name),
-                *[F.col(f"{tag}__{m}").alias(f"m__{m}") for m in _MOMENTS],
+                F.lit(f).alias(feature_name), *[F.col(f"c{i}__{m}").alias(f"m__{m}") for m in spread]
             )
         )
     grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
     long = _long_moments(grouped, keys, entries)
-    out = [*keys, feature_name, _pearson_from_moments("m", integral).alias("corr")]
+    vx, vy = F.col("m__sxx"), F.col("m__syy")
+    defined = (F.col("m__n") >= 2) & (vx > 0) & (vy > 0)
+    r = _bounded(F.when(defined, F.col("m__sxy") / F.sqrt(vx) / F.sqrt(vy)))
+    out = [*keys, feature_name, r.alias("corr")]
     if with_pairs:
         out.append(F.col("m__n").cast("bigint").alias("pairs"))
     return long.select(*out)
@@ -156,17 +141,19 @@ def corr_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     Within a pattern both members of a pair are either present in every row
     or not, so each pair's pairwise-complete moments are the sums over the
     patterns where both are present.  That second step runs over at most
-    2^k pattern rows.
+    2^k pattern rows.  A pair that is never present together has NaN and no
+    ``pairs``, also for an empty input.  Whole numbers are summed exactly.
     """
     k = len(variables)
-    integral = all(_is_integral(df, v) for v in variables)
-    t = "bigint" if integral else "double"
+    integral = all(isinstance(df.schema[v].dataType, _INTEGRAL) for v in variables)
+    # Sums of whole numbers get room for any number of rows.
+    t, wide = ("bigint", "decimal(19,0)") if integral else ("double", "double")
     present = [F.col(v).isNotNull() for v in variables]
     mask = sum((F.when(p, F.lit(1 << i)).otherwise(F.lit(0)) for i, p in enumerate(present)), F.lit(0))
     vals = [F.coalesce(F.col(v).cast(t), F.lit(0).cast(t)) for v in variables]
     aggs = [F.count("*").alias("_n")]
     aggs += [F.sum(vals[i]).alias(f"_s{i}") for i in range(k)]
-    aggs += [F.sum(vals[i] * vals[j]).alias(f"_q{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.sum((vals[i] * vals[j]).cast(wide)).alias(f"_q{i}_{j}") for i in range(k) for j in range(i, k)]
     by_mask = df.groupBy(mask.alias("_mask")).agg(*aggs)
 
     entries: list[Column] = []
@@ -189,11 +176,21 @@ def corr_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     moments = long.groupBy("var_a", "var_b").agg(
         *[F.sum(f"m__{m}").alias(f"m__{m}") for m in _MOMENTS]
     )
-    return moments.select(
+    pairs = df.sparkSession.range(1).select(
+        F.inline(
+            F.array(
+                *(
+                    F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"))
+                    for a, b in combinations(variables, 2)
+                )
+            )
+        )
+    )
+    return pairs.join(moments, ["var_a", "var_b"], "left").select(
         "var_a",
         "var_b",
-        _pearson_from_moments("m", integral).alias("corr"),
-        F.col("m__n").cast("bigint").alias("pairs"),
+        _pearson_from_moments("m").alias("corr"),
+        F.coalesce(F.col("m__n"), F.lit(0)).cast("bigint").alias("pairs"),
     )
 
 
@@ -392,19 +389,11 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def duplicates(df: DataFrame, columns: Sequence[str] | None = None, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies.
 
-    NULL matches NULL.  Three steps keep the shuffle small: count a 64-bit
-    hash of each row (only hashes and counts cross the network, combined
-    map-side, so a row repeated very many times costs one partial row per
-    partition); keep the rows whose hash repeats (a semi-join that adaptive
-    execution broadcasts when the repeated hashes are few); group those rows
-    exactly, which also separates rows that merely share a hash.
+    NULL matches NULL.  Copies are counted within each partition before the
+    shuffle, so a row repeated very many times costs one row per partition.
     """
-    columns = list(columns or df.columns)
-    hashed = df.select(*columns, F.xxhash64(*columns).alias("_h"))
-    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
     return (
-        candidates.groupBy(*columns)
+        df.groupBy(*(columns or df.columns))
         .agg(F.count("*").alias(count_name))
         .where(F.col(count_name) > 1)
     )
@@ -423,17 +412,27 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) ->
 
 
 def sample_stratified(
-    df: DataFrame, stratum: str, fraction: float | dict, seed: int = 42
+    df: DataFrame,
+    stratum: str,
+    fraction: float | dict,
+    seed: int = 42,
+    identity: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bernoulli sample per stratum; a row is never returned twice.
 
     ``fraction`` is one rate for every stratum or a dict per stratum value
-    (missing strata are not sampled).  The same seed over the same input
-    gives the same sample.
+    (missing strata are not sampled).  Each row is drawn by a hash of the seed,
+    its values in the columns ``identity`` (default: all) and its number among
+    its copies, so the same seed gives the same sample however the rows are
+    partitioned.
     """
     if isinstance(fraction, dict):
         rates = F.create_map(*[F.lit(x) for kv in fraction.items() for x in kv])
         rate = F.coalesce(F.try_element_at(rates, F.col(stratum)), F.lit(0.0))
     else:
         rate = F.lit(float(fraction))
-    return df.where(F.rand(seed) < rate)
+    identity = list(identity or df.columns)
+    copies = df.select(*df.columns).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *identity), F.lit(1 << 53)) / float(1 << 53)
+    return rows.where(draw < rate).select(*df.columns)

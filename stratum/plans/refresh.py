@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from stratum.plans.layers import bronze, bronze_from_lines, gold, silver
 from stratum.presets.students import STUDENTS, Layout
 from stratum.sources.landed import data_lines
-from stratum.sources.tables import create_layers, read_table, table_exists, write_table
+from stratum.sources.tables import (
+    append_rows,
+    create_layers,
+    read_table,
+    stored_rows,
+    write_table,
+)
 
 
 def _count(df: DataFrame) -> int:
@@ -142,79 +148,59 @@ def source_tag(source: str) -> str:
     return hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
 
 
-INCREMENTAL_BUCKETS = 64
-
-
 def ingest_new_lines(
-    spark: SparkSession,
-    lines: DataFrame,
-    table: str,
-    spec=STUDENTS,
-    at: dt.datetime | None = None,
-    buckets: int = INCREMENTAL_BUCKETS,
-    table_format: str = "parquet",
-) -> None:
+    spark: SparkSession, lines: DataFrame, table: str, spec=STUDENTS, at: dt.datetime | None = None
+) -> DataFrame:
     """Append the data lines whose (file_path, line_no) Bronze does not hold yet.
 
     Bronze records where each row came from, which is the load log: a rerun,
-    also after a stop, loads nothing twice.  The table is bucketed on
-    (file_path, line_no), so the anti-join against what is already loaded
-    reads the stored side bucket by bucket without shuffling it.  The append
-    is one job whose files become visible only at commit.
+    also after a stop or in another session, loads nothing twice.  The table is
+    partitioned by landing date, and only the dates of the offered lines are
+    compared.  Returns the stored table.
     """
-    keys = ["file_path", "line_no"]
-    new = data_lines(lines)
-    if table_exists(spark, table):
-        loaded = read_table(spark, table).select(*keys)
-        new = new.join(loaded, keys, "left_anti")
-    # Hash-partition by the bucket keys so each bucket gets one file per run
-    # (after the anti-join the rows are usually partitioned this way already).
-    rows = bronze_from_lines(new, spec, at, keep=keys).repartition(buckets, *keys)
-    (
-        rows.write.format(table_format)
-        .mode("append")
-        .bucketBy(buckets, *keys)
-        .sortBy(*keys)
-        .saveAsTable(table)
-    )
-
-
-def merge_batches(
+    keys = ["landed_on", "file_path", "line_no"]
+    new = data_lines(lines).withColumn("landed_on", F.to_date("landed_at"))
+    loaded = stored_rows(spark, table)
+    if loaded is not None:
+        days = [r[0] for r in new.select("landed_on").distinct().collect()]
+        new = new.join(loaded.where(F.col("landed_on").isin(days)).select(*keys), keys, "left_anti")
+    rows = bronze_from_lines(new, spec, at, keep=keys)
+    append_rows(rows.hint("rebalance", "landed_on"), table, "landed_on")
+    return stored_rows(spark, table)
+
+
+def merge_files(
     spark: SparkSession,
-    silver_batches: DataFrame,
+    lines: DataFrame,
     table: str,
     keys: tuple[str, ...],
-    measure: str,
-    batch_column: str = "batch_id",
-    table_format: str = "parquet",
-) -> None:
-    """Merge batches of Silver rows into stored per-batch sums and counts.
-
-    The state table holds one (sum, count) per batch and group key,
-    partitioned by batch; the partitions present are the record of merged
-    batches.  Batches already merged are skipped, so merging one again
-    changes nothing.  Each merge is one append job whose files become
-    visible at commit, so a stop mid-merge leaves nothing and is repaired
-    by merging again.
+    spec=STUDENTS,
+) -> DataFrame:
+    """Merge landed files into stored sums and counts of their Silver rows.
+
+    The state holds one row per file and group, and one with ``n`` 0 for every
+    file, which marks it as merged even if none of its rows is valid.  Files
+    already merged are left out before their lines are parsed, so offering a file
+    again changes nothing, and files that land later on the same day are added.
+    Returns the stored state.
     """
-    part = silver_batches.groupBy(batch_column, *keys).agg(
-        F.sum(measure).cast("bigint").alias("sum_measure"), F.count("*").alias("n")
+    new = lines.where(F.col("line").isNotNull()).withColumn("landed_on", F.to_date("landed_at"))
+    merged = stored_rows(spark, table)
+    if merged is not None:
+        new = new.join(merged.where("n = 0").select("file_path"), "file_path", "left_anti")
+    keep = ("landed_on", "file_path")
+    rows = silver(bronze_from_lines(new, spec, keep=keep), spec, keep=keep)
+    sums = rows.groupBy(*keep, *keys).agg(
+        F.sum(spec.measure).cast("bigint").alias("sum_measure"), F.count("*").alias("n")
     )
-    if table_exists(spark, table):
-        done = read_table(spark, table).select(batch_column).distinct()
-        part = part.join(done, batch_column, "left_anti")
-        part.select(*keys, "sum_measure", "n", batch_column).write.insertInto(table)
-    else:
-        (
-            part.select(*keys, "sum_measure", "n", batch_column)
-            .write.format(table_format)
-            .partitionBy(batch_column)
-            .saveAsTable(table)
-        )
+    marks = new.select(*keep).distinct().withColumn("n", F.lit(0).cast("bigint"))
+    state = sums.unionByName(marks, allowMissingColumns=True)
+    append_rows(state.hint("rebalance", "landed_on"), table, "landed_on")
+    return stored_rows(spark, table)
 
 
 def merged_means(state: DataFrame, keys: tuple[str, ...], mean_name: str = "avg_exam") -> DataFrame:
-    """Current means from the merged per-batch sums and counts."""
-    return state.groupBy(*keys).agg(
+    """Current means from the merged sums and counts per file."""
+    return state.where("n > 0").groupBy(*keys).agg(
         (F.sum("sum_measure") / F.sum("n")).alias(mean_name), F.sum("n").cast("bigint").alias("n")
     )

@@ -30,7 +30,7 @@ def build_session(
     return b.getOrCreate()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     """The warehouse directory: storage every executor and the driver share."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
@@ -41,14 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Uses the cluster's ``spark.checkpoint.dir``; where it is unset, a
     ``_checkpoints`` folder inside the warehouse, which is shared storage too.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    # The setting itself: getCheckpointDir() names a new folder in every session.
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    root = f"{_shared_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return f"{shared_root(spark)}/_checkpoints"
 
 
 def checkpoint_location(spark: SparkSession, name: str) -> str:
@@ -58,7 +55,7 @@ def checkpoint_location(spark: SparkSession, name: str) -> str:
 
 def artifact_location(spark: SparkSession, name: str) -> str:
     """Where fitted models and similar artifacts are saved (shared storage)."""
-    return f"{_shared_root(spark)}/_artifacts/{name}"
+    return f"{shared_root(spark)}/_artifacts/{name}"
 
 
 def run_token() -> str:

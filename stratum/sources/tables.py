@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum.session import run_token, shared_root
+
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by qualified name."""
@@ -16,25 +19,59 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def write_table(
-    df: DataFrame,
-    name: str,
-    table_format: str = "parquet",
-    mode: str = "overwrite",
-    partition_by: Iterable[str] = (),
-) -> None:
-    """Create or fully replace (or append to) an unpartitioned managed table.
+# Folders of table versions written by this process, by table.
+_versions: dict[str, list[str]] = {}
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where the files of a table lie, in shared storage, whatever session asks."""
+    schema_and_table = name.replace("`", "").split(".")[-2:]
+    return f"{shared_root(spark)}/_tables/{'.'.join(schema_and_table)}"
 
-    Overwrite replaces the schema as well.  The write is a distributed job:
-    every task writes its own files and the job commits them together, so a
-    failed task is retried without leaving duplicates.  A rerun after a stop
-    replaces whatever a failed run left behind.
+
+def write_table(df: DataFrame, name: str, table_format: str = "parquet") -> None:
+    """Create or fully replace a table, its schema included.
+
+    The rows go to a new folder, and only then does the name point to it.  So a
+    table can be rebuilt from itself, readers of the old version keep their rows,
+    a stop leaves the old version in place, and sessions that know nothing of each
+    other never meet in one folder.  ``remove_old_versions`` frees the space.
     """
-    w = df.write.format(table_format).mode(mode)
-    cols = list(partition_by)
-    if cols:
-        w = w.partitionBy(*cols)
-    w.saveAsTable(name)
+    spark = df.sparkSession
+    folder = f"{table_folder(spark, name)}/{run_token()}"
+    df.write.format(table_format).save(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=folder, source=table_format, schema=df.schema)
+    _versions.setdefault(name, []).append(folder)
+
+
+def remove_old_versions(spark: SparkSession, name: str, keep: int = 1) -> None:
+    """Delete all but the last ``keep`` versions of a table that this process wrote."""
+    written = _versions.get(name, [])
+    for folder in written[: len(written) - keep]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        written.remove(folder)
+
+
+def stored_rows(spark: SparkSession, name: str) -> DataFrame | None:
+    """What earlier appends to a table have stored, in this session or any other."""
+    try:
+        return spark.read.parquet(f"{table_folder(spark, name)}/rows")
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def append_rows(df: DataFrame, name: str, partition_by: str) -> None:
+    """Add rows to a table that keeps what earlier sessions stored."""
+    spark = df.sparkSession
+    folder = f"{table_folder(spark, name)}/rows"
+    df.write.mode("append").partitionBy(partition_by).parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    spark.catalog.recoverPartitions(name)
 
 
 def create_layers(spark: SparkSession, layout) -> None:
@@ -51,10 +88,9 @@ def drop_layers(
     Without ``cascade`` a schema that still holds tables the pipeline does
     not own is left in place.  Idempotent.
     """
-    for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {layout.gold(t)}")
-    spark.sql(f"DROP TABLE IF EXISTS {layout.silver}")
-    spark.sql(f"DROP TABLE IF EXISTS {layout.bronze}")
+    for name in (*map(layout.gold, tables), layout.silver, layout.bronze):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        remove_old_versions(spark, name, keep=0)
     for schema in reversed(layout.schemas):
         name = f"{layout.catalog}.{schema}"
         if cascade:
@@ -64,24 +100,13 @@ def drop_layers(
                 spark.sql(f"DROP SCHEMA IF EXISTS {name}")
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def read_parquet_table(
+    spark: SparkSession, data_dir: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, dealt out over ``partitions`` if given.
 
-    A Parquet file is split by row groups, so a small file written as one
-    row group is read by a single task and the CPU-heavy work after it
-    (line binding, normalization) would run on one core.  Below
-    ``min_partitions`` (default: the default parallelism) the rows are
-    redistributed round-robin; a large input, split into many row groups and
-    files, is left as it is and pays no shuffle.  Filters and column pruning
-    still reach the scan below the repartition.
+    A file written as one row group is read by one task; dealing it out pays if
+    the work on each row is heavy and the file is small.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_parquet_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, spread over the cores when it is tiny."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_scan(df) if spread else df
+    return df.repartition(partitions) if partitions else df

@@ -349,11 +349,36 @@ def test_recode_with_large_rule_table_joins(spark, monkeypatch):
     assert got == sorted([("Yes", "Female"), ("X", "M"), (None, None), ("Yes", "Female")], key=repr)
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark):
-    from stratum.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small_scan(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_small_scan(many) is many
+def test_correlations_of_extreme_and_missing_values(spark):
+    from stratum.operators.marts import corr_matrix, correlate
+
+    big = spark.createDataFrame([(2147483647, 2147483647)] * 3, "x int, y int")
+    assert math.isnan(correlate(big, ["x"], "y").first()["corr"])
+    apart = spark.createDataFrame([(1, None, 2), (None, 3, 5), (2147483647, None, 9)], "a int, b int, c int")
+    rows = {(r["var_a"], r["var_b"]): r for r in corr_matrix(apart, ["a", "b", "c"]).collect()}
+    assert len(rows) == 3
+    assert rows["a", "b"]["pairs"] == 0 and math.isnan(rows["a", "b"]["corr"])
+    assert rows["a", "c"]["corr"] == pytest.approx(1.0)
+    assert [r["pairs"] for r in corr_matrix(apart.limit(0), ["a", "b", "c"]).collect()] == [0] * 3
+
+
+def test_extreme_integers_do_not_stop_features(spark):
+    from stratum.operators.features import study_efficiency
+    from stratum.functions.columns import weighted_sum
+
+    row = spark.createDataFrame(
+        [(2147483647, -2147483648, 1)], "Exam_Score int, Previous_Scores int, Hours_Studied int"
+    )
+    assert study_efficiency(row).first()["study_efficiency"] == 4294967295.0
+    total = weighted_sum([("Exam_Score", 1, False), ("Hours_Studied", 2, True)])
+    assert row.select(total.alias("t")).first()["t"] is None
+
+
+def test_samples_do_not_depend_on_partitions(spark):
+    from stratum.operators.marts import sample_stratified
+
+    df = spark.range(2000).selectExpr("id % 300 AS v", "CAST(id % 2 AS string) AS g")
+    two, seven = (
+        sorted(map(tuple, sample_stratified(df.repartition(n), "g", 0.2).collect())) for n in (2, 7)
+    )
+    assert two == seven and 300 < len(two) < 500
