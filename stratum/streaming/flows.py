@@ -27,6 +27,7 @@ from stratum.operators.marts import mean_by
 from stratum.plans.layers import bronze_from_lines, silver
 from stratum.presets.students import INGESTION_COLUMN, MEASURE, STUDENTS
 from stratum.sources.landed import LINE_SCHEMA, extract_date, parse_errors
+from stratum.sources.tables import table_folder, write_table
 
 # ----------------------------------------------------------- sources
 
@@ -94,8 +95,7 @@ def windowed_gender_means(
     """Mean exam score and count per gender over sliding windows of landing time.
 
     The watermark bounds the state: a file landing more than ``watermark``
-    behind the latest landing time seen is dropped as late, and a window is
-    emitted once the watermark passes its end.
+    behind the latest landing time seen is dropped as late.
     """
     w = F.window("landed_at", window, slide)
     out = (
@@ -115,44 +115,69 @@ def windowed_gender_means(
 # ------------------------------------------------------------- sinks
 
 
+def _start(writer, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.trigger(**trigger).start()
+
+
 def start_append(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, name: str | None = None
+    df: DataFrame, table: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Append a row stream to Parquet files under ``path``, exactly once."""
-    w = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    """Append a row stream to a table, exactly once; read it with ``streamed_rows``."""
+    folder = f"{table_folder(df.sparkSession, table)}/rows"
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", folder)
+    return _start(writer, checkpoint, available_now, name)
+
+
+def streamed_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows a stream has appended so far; also registers the table."""
+    folder = f"{table_folder(spark, table)}/rows"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return spark.catalog.createTable(table, path=folder, source="parquet")
 
 
 def start_snapshot(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, name: str | None = None
+    df: DataFrame, table: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Keep ``path`` holding the full current result of an aggregate stream.
+    """Keep a table holding the full current result of an aggregate stream.
 
     Each micro-batch carries the complete result (from the checkpointed
-    state) and replaces the served copy; replaying a batch after a restart
-    writes the same rows again.
+    state) and becomes the table's new version; readers keep the old one until
+    then, and replaying a batch after a restart writes the same rows again.
     """
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_table(batch, table)
 
-    w = (
-        df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    writer = df.writeStream.outputMode("complete").foreachBatch(publish)
+    return _start(writer, checkpoint, available_now, name)
+
+
+def start_upsert(
+    df: DataFrame,
+    table: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    available_now: bool = True,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Keep a table up to date with the groups that each micro-batch changes.
+
+    Open windows are served too, and late rows stay dropped by the watermark.
+    """
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch
+        if spark.catalog.tableExists(table):
+            changed = batch.unionByName(spark.table(table).join(batch, list(keys), "left_anti"))
+        write_table(changed, table)
+
+    writer = df.writeStream.outputMode("update").foreachBatch(publish)
+    return _start(writer, checkpoint, available_now, name)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -174,5 +199,7 @@ __all__ = [
     "windowed_gender_means",
     "start_append",
     "start_snapshot",
+    "start_upsert",
+    "streamed_rows",
     "run_to_end",
 ]
