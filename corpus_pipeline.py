@@ -15,8 +15,9 @@ from stratum.llm.texts import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every known language."""
-    found = language_id.identify_language(docs, language_id.fit_languages(docs))
-    return found.where("not language.rejected").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("own"))
+    found = language_id.identify_language(rows, language_id.fit_languages(docs))
+    return found.where("not language.rejected").select("own.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

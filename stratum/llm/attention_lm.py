@@ -405,8 +405,8 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -
         return of
 
     scored = stored(
-        docs.select(*others, per_group(prepare, PARTS)("text").alias("found"))
-        .select(*others, "found.*")
+        docs.select(F.struct(*others).alias("own"), per_group(prepare, PARTS)("text").alias("found"))
+        .select("own", "found.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (
@@ -422,7 +422,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -
         )
     )
     return scored.join(rare, "row", "left").select(
-        *others,
+        "own.*",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

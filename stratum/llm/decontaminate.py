@@ -156,6 +156,10 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10) -
     A document with no word left after a cut goes; untouched ones all stay.
     """
     cut = per_text(lambda: without_words, "string")
-    found = find_benchmark_text(docs, items, window)
+    rows = docs.select("text", F.struct(*docs.columns).alias("own"))
+    found = find_benchmark_text(rows, items, window)
     kept = found.where((F.size("hit_words") == 0) | (F.size("hit_words") < F.col("n_words")))
-    return kept.withColumn("text", cut("text", "hit_words")).select(docs.columns)
+    text = cut("text", "hit_words").alias("text")
+    return kept.select("own", text).select(
+        *(F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns)
+    )

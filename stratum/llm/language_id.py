@@ -102,13 +102,14 @@ def fit_languages(
         *(F.when(F.col("lang") == lang, F.lit(float(s))) for lang, s in shares.items())
     )
     spread = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    counts = per_text(lambda: lambda t: gram_counts(t).astype(np.float32), "array<float>")
+    # Packed: as lists of Python numbers the sample would fill the driver.
+    counts = per_text(lambda: lambda t: gram_counts(t).astype(np.float32).tobytes(), "binary")
     rows = docs.where(spread < share).select("lang", counts("text").alias("counts")).collect()
     found: dict[str, list[np.ndarray]] = {}
     bands: list[int] = []
     for row in sorted(rows, key=lambda r: (r["lang"], r["counts"])):
-        grams = np.array(row["counts"])
-        found.setdefault(row["lang"], []).append(model.vector(grams))
+        grams = np.frombuffer(row["counts"], np.float32)
+        found.setdefault(row["lang"], []).append(model.vector(grams).astype(np.float32))
         bands.append(size_band(grams))
     names, centers = [], []
     for lang, vectors in found.items():
