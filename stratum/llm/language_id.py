@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.texts import per_text, struct_columns, summed_vectors
+from stratum.llm.texts import per_text, small_batches, struct_columns, summed_vectors
 
 WIDTH = 4096
 PIECE = 1 << 20
@@ -79,6 +79,7 @@ def fit_languages(
     scales the least cosine seen in the sample down to the least accepted, which is
     taken from size bands of ``least`` sample texts or more.
     """
+    small_batches()
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
 
     def frequencies(batches):

@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.texts import small_batches
+
 SPACE = "▁"  # how pieces write a space
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # The same, but letters apart from other characters, superscript digits among them.
@@ -204,6 +206,7 @@ class Encoder:
 
 def encoded(text: Column | str, model: PieceModel) -> Column:
     """The ids of each text, as an array; empty for NULL and empty texts."""
+    small_batches()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)

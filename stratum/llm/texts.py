@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType, _parse_datatype_string
@@ -16,6 +16,7 @@ from stratum.session import checkpoint_root, run_token
 
 # Bytes that separate words: the space and the ASCII controls tab to return.
 SPACE_BYTES = b"\x20\x09\x0a\x0b\x0c\x0d"
+BATCH_ROWS = 1000
 
 
 def lower_words(text: str | None) -> list[bytes]:
@@ -23,6 +24,16 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def small_batches() -> None:
+    """Make the session hand texts to Python a few at a time, as they may be long.
+
+    The default of 10,000 rows would take a large share of an executor's memory.
+    """
+    conf = SparkSession.active().conf
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def per_text(prepare: Callable[[], Callable], result: str) -> Callable[..., Column]:
     """A column function from a text to one value of the type ``result``.
 
@@ -46,6 +57,7 @@ def per_text(prepare: Callable[[], Callable], result: str) -> Callable[..., Colu
             yield pa.array((of(*(v.as_py() for v in row)) for row in rows), type=arrow_type)
 
     def column(*inputs: str | Column) -> Column:
+        small_batches()
         run = one if len(inputs) == 1 else several
         kind = pa.Array if len(inputs) == 1 else tuple[pa.Array, ...]
         run.__annotations__ = {"batches": Iterator[kind], "return": Iterator[pa.Array]}
