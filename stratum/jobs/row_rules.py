@@ -6,14 +6,15 @@ These are narrow transforms (no shuffle), one projection or filter each.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.jobs.common import (
+    LAYOUT,
     SOURCE_COLUMNS_SQL,
     bronze_records,
     normalized_select_sql,
+    publish,
     records,
 )
 from stratum.operators.cleaning import code_map_conflicts, normalize_columns, recode_with_table, stamp
@@ -45,8 +46,7 @@ from stratum.presets.students import (
 )
 from stratum.sources.tables import read_parquet_table
 
-log = logging.getLogger(__name__)
-LOGGED_RULE_PROBLEMS = 100
+RULE_PROBLEMS_TABLE = "code_map_problems"
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +62,9 @@ def canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def recode_with_code_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows recoded through the declarative code_maps rule table."""
     rules = read_parquet_table(spark, data_dir, "code_maps")
-    # Validate the rules before use: report entries that are repeated,
-    # conflicting, unusable or padded (recoding ignores the unusable ones).
-    # Only the first ones go to the log; the full list is code_map_conflicts.
-    for r in code_map_conflicts(rules).limit(LOGGED_RULE_PROBLEMS).collect():
-        log.warning("code_maps %s/%r: %s", r["map_name"], r["source_value"], r.asDict())
+    # Entries that are repeated, conflicting, unusable or padded, for whoever keeps
+    # the rules; recoding ignores the unusable ones.
+    publish(spark, code_map_conflicts(rules), LAYOUT.bronze_schema, RULE_PROBLEMS_TABLE)
     bronze = bronze_records(spark, data_dir).select(*SOURCE_COLUMNS)
     return recode_with_table(bronze, rules, CODE_MAP_COLUMNS)
 

@@ -40,11 +40,6 @@ def stamp(df: DataFrame, name: str, at: dt.datetime | None = None) -> DataFrame:
     return df.withColumn(name, value)
 
 
-# Largest rule table that is folded into the plan as literal maps.  A larger
-# one is applied with a join instead.
-MAX_LITERAL_RULES = 20000
-
-
 def resolve_code_maps(code_maps: DataFrame) -> DataFrame:
     """Usable recode rules: one target per (map_name, source_value).
 
@@ -73,38 +68,21 @@ def recode_with_table(
     (case, spaces and accents count).  Values without a usable rule, and
     NULL, stay as they are.
 
-    The rule table is a small control table.  Its size is checked first: up
-    to ``MAX_LITERAL_RULES`` rules become literal maps inside the projection
-    (no join, no shuffle); beyond that each column is recoded with a left
-    join, which adaptive execution broadcasts only when it is small.
+    Each column is recoded with a left join, which Spark broadcasts while the
+    rules are small; beyond that, adaptive execution splits frequent values.
     """
     rules = resolve_code_maps(code_maps)
-    wanted = sorted({m for _, m in column_maps})
-    rules = rules.where(F.col("map_name").isin(wanted))
-    n_rules = rules.count()
-    if n_rules <= MAX_LITERAL_RULES:
-        by_map: dict[str, list[tuple[str, str]]] = {m: [] for m in wanted}
-        for r in rules.collect():
-            by_map[r["map_name"]].append((r["source_value"], r["target_value"]))
-        exprs = {}
-        for column, map_name in column_maps:
-            mapping = by_map.get(map_name, [])
-            if mapping:
-                lookup = F.create_map(*[F.lit(x) for kv in mapping for x in kv])
-                exprs[column] = F.coalesce(F.try_element_at(lookup, F.col(column)), F.col(column))
-        return df.withColumns(exprs)
-
     out = df
-    for i, (column, map_name) in enumerate(column_maps):
+    for column, map_name in column_maps:
         side = rules.where(F.col("map_name") == map_name).select(
-            F.col("source_value").alias(f"_src{i}"), F.col("target_value").alias(f"_tgt{i}")
+            F.col("source_value").alias("_source"), F.col("target_value").alias("_target")
         )
         out = (
-            out.join(side, out[column] == side[f"_src{i}"], "left")
-            .withColumn(column, F.coalesce(F.col(f"_tgt{i}"), F.col(column)))
-            .drop(f"_src{i}", f"_tgt{i}")
+            out.join(side, F.col(column) == F.col("_source"), "left")
+            .withColumn(column, F.coalesce("_target", column))
+            .drop("_source", "_target")
         )
-    return out.select(*df.columns)
+    return out
 
 
 def code_map_conflicts(code_maps: DataFrame) -> DataFrame:

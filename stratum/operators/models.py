@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from math import sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -27,7 +30,6 @@ from pyspark.sql import types as T
 
 from stratum.functions.columns import indicator, ordinal
 from stratum.presets.students import LEVEL_SCORES
-from stratum.session import checkpoint_root
 
 # Numeric inputs that may be NULL in Silver: imputed by 0 with an indicator.
 NULLABLE_NUMERIC = ("Previous_Scores", "Tutoring_Sessions", "Sleep_Hours", "Physical_Activity")
@@ -80,71 +82,62 @@ def feature_columns(
     return out
 
 
-def with_features(df: DataFrame, features: list[tuple[str, Column]]) -> DataFrame:
-    return df.withColumns({name: expr for name, expr in features})
-
+def held_out(columns: Sequence[str], share: float, seed: int) -> Column:
+    """Whether a row is kept from training, by a hash of its values.
 
-def split(df: DataFrame, train_fraction: float = 0.8, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Random train / held-out split without overlap (every row lands in one)."""
-    return tuple(df.randomSplit([train_fraction, 1.0 - train_fraction], seed))
+    Repeated rows fall on the same side, and a recomputed partition splits alike.
+    """
+    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(10_000)) < int(share * 10_000)
 
 
 @dataclass
 class FitResult:
+    """A fitted model with the rows it was fitted and tried on.
+
+    ``data`` (features, label, held_out) is kept on disk for the solver's passes;
+    call ``data.unpersist()`` when done with ``predictions``, the held-out rows.
+    """
+
     model: PipelineModel
-    train_rows: int
-    test_rows: int
-    metrics: dict
+    data: DataFrame
     predictions: DataFrame
 
 
+def _fit(solver, df: DataFrame, label: Column, features, share: float, seed: int) -> FitResult:
+    names = [n for n, _ in features]
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    rows = df.select(*[e.alias(n) for n, e in features], label.cast("double").alias("label"))
+    rows = rows.withColumn("held_out", held_out(["label", *names], share, seed))
+    data = assembler.transform(rows).select("features", "label", "held_out")
+    data = data.persist(StorageLevel.DISK_ONLY)
+    fitted = solver.fit(data.where("not held_out"))
+    return FitResult(PipelineModel([assembler, fitted]), data, fitted.transform(data.where("held_out")))
+
+
+def with_features(df: DataFrame, features: list[tuple[str, Column]]) -> DataFrame:
+    """Add the feature columns a fitted model reads."""
+    return df.withColumns(dict(features))
+
+
 def fit_regression(
-    df: DataFrame, label: str, features: list[tuple[str, Column]], seed: int = 7
+    df: DataFrame, label: str, features: list[tuple[str, Column]], share: float = 0.2, seed: int = 7
 ) -> FitResult:
-    """Least-squares regression with MLlib, scored on a held-out fifth."""
-    data = with_features(df, features).withColumn("label", F.col(label).cast("double"))
-    train, test = split(data, seed=seed)
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=[n for n, _ in features], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-6, featuresCol="features", labelCol="label"),
-        ]
-    )
-    model = pipe.fit(train)
-    pred = model.transform(test)
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    metrics = {
-        "rmse": ev.evaluate(pred, {ev.metricName: "rmse"}),
-        "r2": ev.evaluate(pred, {ev.metricName: "r2"}),
-    }
-    return FitResult(model, train.count(), test.count(), metrics, pred)
+    """Least-squares regression with MLlib; ``share`` of the rows is held out."""
+    return _fit(LinearRegression(solver="normal", regParam=1e-6), df, F.col(label), features, share, seed)
 
 
 def fit_classifier(
-    df: DataFrame, label: Column, features: list[tuple[str, Column]], seed: int = 7
+    df: DataFrame, label: Column, features: list[tuple[str, Column]], share: float = 0.2, seed: int = 7
 ) -> FitResult:
-    """Logistic regression with MLlib; held-out AUC and positives."""
-    data = with_features(df, features).withColumn("label", label.cast("double"))
-    train, test = split(data, seed=seed)
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=[n for n, _ in features], outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"),
-        ]
-    )
-    model = pipe.fit(train)
-    pred = model.transform(test)
-    auc = BinaryClassificationEvaluator(
-        labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
-    ).evaluate(pred)
-    positives = test.where(F.col("label") == 1.0).count()
-    return FitResult(model, train.count(), test.count(), {"auc": auc, "positives": positives}, pred)
+    """Logistic regression with MLlib; ``share`` of the rows is held out."""
+    return _fit(LogisticRegression(maxIter=100, regParam=1e-4), df, label, features, share, seed)
 
 
-# ------------------------------------------------ per-group least squares
+def area_under_roc(predictions: DataFrame) -> float:
+    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(predictions)
+
 
-# Largest coefficient table (one row per group) broadcast to the scoring join.
-MAX_BROADCAST_GROUPS = 100_000
+# ------------------------------------------------ per-group least squares
 
 
 def grouped_least_squares(
@@ -153,103 +146,114 @@ def grouped_least_squares(
     label: str,
     features: list[tuple[str, Column]],
     ridge: float = 1e-6,
-    train_fraction: float = 0.8,
+    share: float = 0.2,
     seed: int = 7,
 ) -> DataFrame:
     """One least-squares model per group, with held-out rmse and r2 per group.
 
-    The normal equations (X'X and X'y over training rows, intercept
-    included) are summed per group in one aggregation with map-side
-    combining, so a group holding a large share of the rows costs no more
-    than its partial sums.  Each group's small system is then solved in a
-    grouped pandas function that receives one row.  Held-out rows are
-    scored against the solved coefficients with a join on the group keys
-    (the coefficient table has one row per group).
+    The products of every two columns are summed per group and side of the
+    split in one aggregation.  The training sums give the coefficients, and
+    with these the held-out sums give the error, so rows are read once and a
+    group with a large share of them costs no more than its partial sums.
+    Error figures are NULL for a group without training or held-out rows.
     """
-    names = ["_one"] + [n for n, _ in features]
-    p = len(names)
+    names = ["_one", *[n for n, _ in features], "_y"]
+    size = len(names)
+    upper = np.triu_indices(size)
     data = df.select(
         *keys,
         F.lit(1.0).alias("_one"),
         *[expr.alias(n) for n, expr in features],
         F.col(label).cast("double").alias("_y"),
-    ).withColumn("_test", F.rand(seed) >= train_fraction)
-    # The feature table is read twice (fit, then score).  A reliable
-    # checkpoint in the shared checkpoint folder computes it once and cuts
-    # the plan, so both passes read the same split.
-    checkpoint_root(df.sparkSession)
-    data = data.checkpoint(eager=True)
-    train = data.where(~F.col("_test"))
-    pair_aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            pair_aggs.append(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"xx_{i}_{j}"))
-    xy_aggs = [F.sum(F.col(names[i]) * F.col("_y")).alias(f"xy_{i}") for i in range(p)]
-    stats = train.groupBy(*keys).agg(F.count("*").alias("train_rows"), *pair_aggs, *xy_aggs)
-
-    coef_schema = T.StructType(
-        [stats.schema[k] for k in keys]
-        + [T.StructField("train_rows", T.LongType())]
-        + [T.StructField(f"b_{i}", T.DoubleType()) for i in range(p)]
+    ).withColumn("_held_out", held_out(names, share, seed))
+    sums = [F.sum(F.col(names[i]) * F.col(names[j])) for i, j in zip(*upper)]
+    moments = data.groupBy(*keys, "_held_out").agg(F.array(*sums).alias("_sums"))
+
+    schema = T.StructType(
+        [moments.schema[k] for k in keys]
+        + [T.StructField(n, T.LongType()) for n in ("train_rows", "test_rows")]
+        + [T.StructField(n, T.DoubleType()) for n in ("rmse", "r2")]
     )
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = pdf.iloc[0]
-        xtx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
-        xty = np.array([row[f"xy_{i}"] for i in range(p)], dtype=float)
-        n = int(row["train_rows"])
-        if n <= p:
-            beta = np.full(p, np.nan)
-        else:
-            beta = np.linalg.lstsq(xtx + ridge * np.eye(p), xty, rcond=None)[0]
-        out = {k: [row[k]] for k in keys}
-        out["train_rows"] = [n]
-        for i in range(p):
-            out[f"b_{i}"] = [float(beta[i])]
-        return pd.DataFrame(out)
-
-    # One row per group: materialize it once, then score held-out rows.  A
-    # group may hold a large share of the rows, so the join must not
-    # shuffle by group key: the coefficients are broadcast when their row
-    # count is within a checked bound, and otherwise joined with adaptive
-    # skew handling splitting the large groups.
-    coefs = stats.groupBy(*keys).applyInPandas(solve, schema=coef_schema).checkpoint(eager=True)
-    side = coefs.drop("train_rows")
-    if coefs.count() <= MAX_BROADCAST_GROUPS:
-        side = F.broadcast(side)
-    test = data.where(F.col("_test"))
-    scored = test.join(side, list(keys), "inner")
-    pred = sum((F.col(f"b_{i}") * F.col(names[i]) for i in range(p)), F.lit(0.0))
-    scored = scored.withColumn("_err", F.col("_y") - pred)
-    metrics = scored.groupBy(*keys).agg(
-        F.count("*").alias("test_rows"),
-        F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
-        (F.lit(1.0) - F.sum(F.col("_err") * F.col("_err")) / (F.count("*") * F.var_pop("_y"))).alias("r2"),
+    def solve(sides: pd.DataFrame) -> pd.DataFrame:
+        products = {False: np.zeros((size, size)), True: np.zeros((size, size))}
+        for side, sums in zip(sides["_held_out"], sides["_sums"]):
+            full = products[bool(side)]
+            full[upper] = sums
+            full.T[upper] = sums
+        train, test = products[False], products[True]
+        rmse = r2 = None
+        if train[0, 0] and test[0, 0]:
+            normal = train[:-1, :-1] + ridge * np.eye(size - 1)
+            weights = np.append(np.linalg.lstsq(normal, train[:-1, -1], rcond=None)[0], -1.0)
+            squares = max(float(weights @ test @ weights), 0.0)
+            spread = test[-1, -1] - test[0, -1] ** 2 / test[0, 0]
+            rmse = sqrt(squares / test[0, 0])
+            r2 = 1.0 - squares / spread if spread > 0 else None
+        found = {k: [sides[k].iloc[0]] for k in keys}
+        found |= {"train_rows": [int(train[0, 0])], "test_rows": [int(test[0, 0])], "rmse": [rmse], "r2": [r2]}
+        return pd.DataFrame(found)
+
+    return moments.groupBy(*keys).applyInPandas(solve, schema=schema)
+
+
+# ------------------------------------------------ effects of each factor
+
+
+def linear_effects(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Least-squares effect of each integer feature with the others held equal.
+
+    Rows with a NULL are left out.  One aggregation sums the products of every
+    two columns exactly; the small system is then solved in fractions, so a
+    feature that is constant or a combination of earlier ones is recognized
+    exactly and left out of the fit.  What is left out or undefined is NULL.
+    """
+    columns = [*features, label]
+    values = [F.lit(1).cast("bigint"), *[F.col(c).cast("bigint") for c in columns]]
+    size = len(values)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = (
+        df.dropna(subset=columns)
+        .agg(*[F.sum((values[i] * values[j]).cast("decimal(20,0)")).alias(f"s{i}_{j}") for i, j in pairs])
+        .first()
+    )
+    m = [[Fraction(0)] * size for _ in range(size)]
+    for (i, j), total in zip(pairs, sums):
+        m[i][j] = m[j][i] = Fraction(int(total or 0))
+    rows = int(m[0][0])
+    spread = [rows * m[i][i] - m[0][i] ** 2 for i in range(size)]
+
+    fitted = []
+    for k in range(size - 1):
+        pivot = m[k][k]
+        if pivot == 0:  # nothing left that earlier terms do not explain
+            continue
+        fitted.append(k)
+        m[k] = [v / pivot for v in m[k]]
+        for i in range(size):
+            if i != k:
+                factor = m[i][k]
+                m[i] = [v - factor * w for v, w in zip(m[i], m[k])]
+                m[i][k] = -factor / pivot
+        m[k][k] = 1 / pivot
+
+    spare = rows - len(fitted)
+    out = []
+    for k, term in enumerate(["intercept", *features]):
+        effect = error = scaled = None
+        if k in fitted:
+            effect = float(m[k][-1])
+            error = sqrt(m[-1][-1] / spare * m[k][k]) if spare > 0 else None
+            scaled = effect * sqrt(spread[k] / spread[-1]) if k and spread[-1] else None
+        out.append((term, effect, error, scaled, rows))
+    return df.sparkSession.createDataFrame(
+        out, "term string, coefficient double, std_error double, std_coefficient double, rows_used bigint"
     )
-    return coefs.select(*keys, "train_rows").join(metrics, list(keys), "left")
 
 
 # --------------------------------------------------------------- k-means
 
 
-def standardize(df: DataFrame, columns: Sequence[str], prefix: str = "z_") -> tuple[DataFrame, dict]:
-    """z = (x - mean) / population sd for each column (one aggregation)."""
-    aggs = []
-    for c in columns:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    stats = df.agg(*aggs).first().asDict()
-    out = df.withColumns(
-        {
-            f"{prefix}{c}": (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0)
-            for c in columns
-        }
-    )
-    return out, stats
-
-
 def _nearest(columns: Sequence[str], centers: np.ndarray) -> Column:
     """Index of the nearest center (squared Euclidean), first one on ties."""
     dists = []
@@ -260,44 +264,41 @@ def _nearest(columns: Sequence[str], centers: np.ndarray) -> Column:
 
 
 def kmeans_fixed_point(
-    df: DataFrame,
-    columns: Sequence[str],
-    k: int = 4,
-    seed: int = 11,
-    max_rounds: int = 100,
-) -> tuple[np.ndarray, DataFrame]:
-    """k-means whose result is an exact fixed point of Lloyd's iteration.
-
-    MLlib's k-means (k-means|| initialisation) gives the starting centers;
-    Lloyd rounds then continue as DataFrame aggregations until no center
-    moves, so every row is nearest to its own center and each center is the
-    mean of its rows.  Only the k centers travel to the driver.  Returns the
-    centers (ordered by their first coordinate) and the rows with
-    ``segment``.
+    df: DataFrame, columns: Sequence[str], names: Sequence[str], k: int = 4, seed: int = 11
+) -> DataFrame:
+    """Segments at an exact fixed point of k-means over standardized integers.
+
+    ``names`` are the standardized columns, z = (x - mean) / population sd.
+    MLlib gives the first centers.  Rounds then go on until the sizes and integer
+    sums of the segments repeat, so rounding cannot keep them going, every row is
+    nearest to its own center and each center is the mean of its rows.  Rounds
+    read the distinct value combinations with their row counts, not all rows.
+    Returns the rows with ``names`` and ``segment``.
     """
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="_v").transform(df)
-    km = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(assembled)
-    centers = np.array(km.clusterCenters(), dtype=float)
-    data = df.select(*columns).persist()
+    stats = df.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first()
+    if stats[0] is None:
+        return df.withColumns({n: F.lit(None).cast("double") for n in names} | {"segment": F.lit(0)})
+    means, spreads = np.array(stats[: len(columns)]), np.array([s or 1.0 for s in stats[len(columns) :]])
+    scaled = {
+        n: (F.col(c) - F.lit(float(m))) / F.lit(float(s)) for n, c, m, s in zip(names, columns, means, spreads)
+    }
+    points = df.groupBy(*columns).agg(F.count("*").alias("_rows")).withColumns(scaled)
+    points = points.persist(StorageLevel.DISK_ONLY)
     try:
-        for _ in range(max_rounds):
-            assigned = data.withColumn("segment", _nearest(columns, centers))
-            rows = (
-                assigned.groupBy("segment")
-                .agg(*[F.avg(c).alias(c) for c in columns])
-                .orderBy("segment")
-                .collect()
-            )
-            new = centers.copy()
-            for r in rows:
-                new[r["segment"]] = [r[c] for c in columns]
-            moved = float(np.max(np.abs(new - centers)))
-            centers = new
-            # Stable assignments give the same means up to summation order.
-            if moved <= 1e-12:
+        vectors = VectorAssembler(inputCols=list(names), outputCol="_v").transform(points)
+        start = KMeans(k=k, seed=seed, featuresCol="_v", weightCol="_rows", maxIter=50).fit(vectors)
+        centers = np.array(start.clusterCenters(), dtype=float)
+        sums = [F.sum(F.col(c).cast("decimal(20,0)") * F.col("_rows")) for c in columns]
+        seen = set()
+        while True:
+            found = points.groupBy(_nearest(names, centers).alias("segment")).agg(F.sum("_rows"), *sums).collect()
+            state = frozenset(map(tuple, found))
+            if state in seen:
                 break
+            seen.add(state)
+            for segment, rows, *totals in found:
+                centers[segment] = (np.array([float(t / rows) for t in totals]) - means) / spreads
     finally:
-        data.unpersist()
-    order = np.lexsort(centers.T[::-1])
-    centers = centers[order]
-    return centers, df.withColumn("segment", _nearest(columns, centers))
+        points.unpersist()
+    centers = centers[np.lexsort(centers.T[::-1])]
+    return df.withColumns(scaled).withColumn("segment", _nearest(names, centers))

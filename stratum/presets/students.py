@@ -157,6 +157,12 @@ CODE_MAP_COLUMNS: tuple[tuple[str, str], ...] = (
     ("Peer_Influence", "peer"),
     ("Gender", "gender"),
 )
+# Columns recoded by the school rules, and the map that holds their rules.
+SCHOOL_CODE_MAP_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("School_Type", "school_type"),
+    ("Parental_Education_Level", "education"),
+    ("Distance_from_Home", "distance"),
+)
 
 # Silver rules, in the order they are checked.
 REQUIRED: tuple[str, ...] = ("Hours_Studied", "Attendance", "Exam_Score")

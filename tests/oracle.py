@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("student_records", "csv_lines", "code_maps", "export_requests")
+TABLES = ("student_records", "csv_lines", "code_maps", "school_code_maps", "export_requests")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

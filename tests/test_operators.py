@@ -335,11 +335,8 @@ def test_export_plan_and_served_rows(spark):
     assert held == {("s", "a"): 10, ("s", "b"): 6, ("s ", "a"): 10}
 
 
-def test_recode_with_large_rule_table_joins(spark, monkeypatch):
-    import stratum.operators.cleaning as cleaning
-
-    # Made-up rules; the literal-map limit is lowered so the join path runs.
-    monkeypatch.setattr(cleaning, "MAX_LITERAL_RULES", 1)
+def test_recode_keeps_repeated_conflicting_and_missing_values(spark):
+    # Made-up rules.
     rules = spark.createDataFrame(
         [("yes_no", "Si", "Yes"), ("yes_no", "X", "Yes"), ("yes_no", "X", "No"), ("gender", "F", "Female")],
         "map_name string, source_value string, target_value string",

@@ -7,8 +7,10 @@ import pytest
 from stratum.jobs import export_jobs as ex
 from stratum.jobs import gold_reports as g
 from stratum.jobs import refresh_jobs as rf
+from stratum.jobs import history_reports as hr
 from stratum.jobs import landing as ld
 from stratum.jobs import quality_reports as qr
+from stratum.jobs import recode_jobs as rc
 from stratum.jobs import row_rules as rr
 from stratum.jobs import stats_reports as st
 from tests.oracle import assert_same, duck
@@ -41,6 +43,9 @@ PAIRS = [
     (ld.silver_rejects_by_file, ld.REJECTS_PER_FILE_AND_RULE_SQL),
     (ld.csv_scan, ld.BOUND_CSV_LINES_SQL),
     (ld.table_shape, ld.BRONZE_ROW_AND_COLUMN_COUNT_SQL),
+    (hr.gold_daily_history, hr.GOLD_AS_OF_EACH_LANDING_DAY_SQL),
+    (hr.monthly_value_drift, hr.MONTHLY_VALUE_DRIFT_SQL),
+    (rc.exam_by_recoded_school_type, rc.MEAN_EXAM_BY_RECODED_SCHOOL_TYPE_SQL),
     (rr.normalize_text, rr.NORMALIZED_RECORDS_SQL),
     (rr.canonicalize, rr.CANONICAL_RECORDS_SQL),
     (rr.recode_with_code_maps, rr.RECODED_WITH_CODE_MAPS_SQL),
