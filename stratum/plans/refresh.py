@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stratum.plans.layers import bronze, bronze_from_lines, gold, silver
 from stratum.presets.students import STUDENTS, Layout
+from stratum.sources.csv_files import read_csv
 from stratum.sources.landed import data_lines
 from stratum.sources.tables import (
     append_rows,
@@ -111,6 +113,34 @@ def full_refresh(
     return _counts(spark, rows)
 
 
+def refresh_from_csv(
+    spark: SparkSession,
+    path: str,
+    layout: Layout = Layout(),
+    spec=STUDENTS,
+    at: dt.datetime | None = None,
+    export: Callable[[str, DataFrame], None] | None = None,
+) -> DataFrame:
+    """CSV files with a header line to Bronze, Silver and Gold, then an optional export.
+
+    ``layout`` names the catalog, schemas and tables; missing schemas are created.
+    ``export`` is called with the name and the stored rows of each Gold table, one
+    after the other.  Returns the row and column counts of every table written.
+    """
+    b = write_bronze_from_records(spark, read_csv(spark, path, spec.schema), layout, spec, at)
+    s = write_silver(spark, b, layout, spec, at)
+    g = {layout.gold_name(name): df for name, df in write_gold(spark, s, layout, spec).items()}
+    if export is not None:
+        for name, df in g.items():
+            export(name, df)
+    written = [(layout.bronze_schema, layout.bronze_table, b), (layout.silver_schema, layout.silver_table, s)]
+    written += [(layout.gold_schema, name, df) for name, df in g.items()]
+    return spark.createDataFrame(
+        [(schema, name, df.count(), len(df.columns)) for schema, name, df in written],
+        "schema_name string, table_name string, row_count bigint, column_count int",
+    )
+
+
 def consistency_report(spark: SparkSession, silver_df: DataFrame, aggregates: dict[str, DataFrame]) -> DataFrame:
     """For each aggregate, the sum of its ``n`` against Silver's row count."""
     silver_rows = silver_df.count()

@@ -67,6 +67,8 @@ class Layout:
     bronze_table: str = "student_performance_bronze"
     silver_table: str = "student_performance_silver"
     table_format: str = "parquet"
+    # (standard name, chosen name) of Gold tables that go by another name.
+    gold_names: tuple[tuple[str, str], ...] = ()
 
     def qualified(self, schema: str, table: str) -> str:
         return f"{self.catalog}.{schema}.{table}"
@@ -80,7 +82,10 @@ class Layout:
         return self.qualified(self.silver_schema, self.silver_table)
 
     def gold(self, table: str) -> str:
-        return self.qualified(self.gold_schema, table)
+        return self.qualified(self.gold_schema, self.gold_name(table))
+
+    def gold_name(self, table: str) -> str:
+        return dict(self.gold_names).get(table, table)
 
     @property
     def schemas(self) -> tuple[str, str, str]:
