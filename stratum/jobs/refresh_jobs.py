@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from stratum.plans.refresh import (
     ingest_new_lines,
     merge_files,
     merged_means,
+    refresh_with_origin,
     source_tag,
+    withdraw_file,
     write_bronze_from_records,
     write_gold,
     write_silver,
@@ -125,6 +128,29 @@ def gold_merge_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_means(merge_files(spark, src, table, ("hours_bucket",)), ("hours_bucket",))
 
 
+WITHDRAWN_FILE = "landing/students/district_central/extract_full_2026-06-30.csv"
+
+
+def withdraw_landed_file(spark: SparkSession, data_dir: str, file_path: str = WITHDRAWN_FILE) -> DataFrame:
+    """Take a wrongly delivered file back out of all layers; show the five means tables after it.
+
+    Equal rows that other files delivered stay.  One row per table and group.
+    """
+    refresh_with_origin(spark, lines(spark, data_dir), LAYOUT, STUDENTS)
+    stored = withdraw_file(spark, file_path, LAYOUT, STUDENTS)
+    parts = [
+        stored[name].select(
+            F.lit(name).alias("table_name"),
+            F.col(keys[0]).alias("group_1"),
+            (F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias("group_2"),
+            "avg_exam",
+            "n",
+        )
+        for name, keys in AGGREGATES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------ DuckDB text
 
 NORMALIZED_RECORDS_TABLE_SQL = normalized_select_sql("student_records")
@@ -165,3 +191,10 @@ INCREMENTAL_BRONZE_SQL = (
 MERGED_MEAN_EXAM_BY_HOURS_BUCKET_SQL = SILVER_LINES_CTE_SQL + (
     "SELECT hours_bucket, avg(Exam_Score)::DOUBLE AS avg_exam, count(*) AS n FROM silver GROUP BY hours_bucket"
 )
+MEANS_WITHOUT_WITHDRAWN_FILE_SQL = SILVER_LINES_CTE_SQL + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {keys[0]} AS group_1, "
+    f"{keys[1] if len(keys) > 1 else 'NULL::VARCHAR'} AS group_2, "
+    "avg(Exam_Score)::DOUBLE AS avg_exam, count(*) AS n FROM silver "
+    f"WHERE file_path IS DISTINCT FROM '{WITHDRAWN_FILE}' GROUP BY {', '.join(keys)}"
+    for name, keys in AGGREGATES
+)

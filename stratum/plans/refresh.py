@@ -141,6 +141,41 @@ def refresh_from_csv(
     )
 
 
+def refresh_with_origin(
+    spark: SparkSession, lines: DataFrame, layout: Layout = Layout(), spec=STUDENTS, at: dt.datetime | None = None
+) -> dict[str, DataFrame]:
+    """A full refresh whose Bronze and Silver rows also carry their ``file_path``.
+
+    With it, ``withdraw_file`` can tell a file's rows from equal rows of others.
+    Returns the stored Gold tables.
+    """
+    create_layers(spark, layout)
+    write_table(bronze_from_lines(lines, spec, at, keep=ORIGIN), layout.bronze, layout.table_format)
+    rows = silver(read_table(spark, layout.bronze), spec, at, keep=ORIGIN)
+    write_table(rows, layout.silver, layout.table_format)
+    return write_gold(spark, read_table(spark, layout.silver), layout, spec)
+
+
+# What Bronze and Silver keep to trace a row to its file.
+ORIGIN = ("file_path",)
+
+
+def withdraw_file(
+    spark: SparkSession, file_path: str, layout: Layout = Layout(), spec=STUDENTS
+) -> dict[str, DataFrame]:
+    """Take one landed file's rows out of Bronze, Silver and all Gold tables.
+
+    The tables must come from ``refresh_with_origin``.  Every step runs each time,
+    so a rerun after a stop completes the withdrawal, and withdrawing a file again
+    or one that never landed leaves the same rows.  Rows of unknown origin stay.
+    Returns the stored Gold tables.
+    """
+    for name in (layout.bronze, layout.silver):
+        others = read_table(spark, name).where(~F.col("file_path").eqNullSafe(file_path))
+        write_table(others, name, layout.table_format)
+    return write_gold(spark, read_table(spark, layout.silver), layout, spec)
+
+
 def consistency_report(spark: SparkSession, silver_df: DataFrame, aggregates: dict[str, DataFrame]) -> DataFrame:
     """For each aggregate, the sum of its ``n`` against Silver's row count."""
     silver_rows = silver_df.count()

@@ -72,6 +72,7 @@ PAIRS = [
     (rf.table_overwrite, rf.NORMALIZED_RECORDS_TABLE_SQL),
     (rf.incremental_bronze_by_file, rf.INCREMENTAL_BRONZE_SQL),
     (rf.gold_merge_by_batch, rf.MERGED_MEAN_EXAM_BY_HOURS_BUCKET_SQL),
+    (rf.withdraw_landed_file, rf.MEANS_WITHOUT_WITHDRAWN_FILE_SQL),
     (ex.export_plan, ex.EXPORT_PLAN_SQL),
     (ex.export_requests_replay, ex.SERVED_ROWS_AFTER_REPLAY_SQL),
 ]

@@ -8,7 +8,14 @@ import subprocess
 import sys
 from pathlib import Path
 
-from stratum.plans.refresh import ingest_new_lines, merge_files, merged_means
+from stratum.plans.refresh import (
+    ingest_new_lines,
+    merge_files,
+    merged_means,
+    refresh_with_origin,
+    withdraw_file,
+)
+from stratum.presets.students import Layout
 from stratum.sources.tables import table_folder, write_table
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -82,3 +89,16 @@ def test_lines_that_come_later_are_loaded_alone(spark):
     ingest_new_lines(spark, landed(spark, {"a.csv": 5}), table)
     stored = ingest_new_lines(spark, landed(spark, {"a.csv": 8}), table)
     assert sorted(r["line_no"] for r in stored.collect()) == [2, 3, 4, 5, 6, 7]
+
+
+def test_a_withdrawn_file_leaves_equal_rows_of_others(spark):
+    layout = Layout(bronze_schema="back_bronze", silver_schema="back_silver", gold_schema="back_gold")
+    # Both files hold the same three rows; b.csv has two more.
+    refresh_with_origin(spark, landed(spark, {"a.csv": 5, "b.csv": 7}), layout)
+    for file, left in (("never.csv", 8), ("a.csv", 5), ("a.csv", 5)):
+        gold = withdraw_file(spark, file, layout)
+        assert spark.table(layout.bronze).count() == spark.table(layout.silver).count() == left
+        assert gold["fact_student_performance"].count() == left
+        assert [r["n"] for r in gold["agg_exam_by_gender"].collect()] == [left]
+    # Exam scores 62 to 66 remain.
+    assert gold["agg_exam_by_gender"].first()["avg_exam"] == 64.0
