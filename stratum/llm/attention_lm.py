@@ -5,8 +5,9 @@ the one it predicts, and the block before it; so windows overlap, but every toke
 is scored once.  Attention mixes what came before into a choice among a few
 token distributions, whose mixture is the prediction.
 
-The model is trained in numpy on a bounded sample of texts; how often each word
-and each subword occurs is counted over all training texts.
+The weights follow the gradient in numpy on a bounded sample of texts.  The token
+distributions are then estimated from every token of all training texts, and so
+is how often each word occurs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import base64
 import math
 from array import array
 from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -24,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.texts import lower_words, per_group, sampled, stored
+from stratum.llm.texts import lower_words, per_group, sampled, small_batches, stored
 
 BLOCK = 16
 MOST_OUTPUT, MOST_FIT = 4.0, 80.0  # bounds of output weights and attention
@@ -116,17 +118,20 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def log_chances(model: AttentionModel, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
-    """The log10 probability of every id of the texts, each given what precedes it."""
+def choices_made(
+    model: AttentionModel, blocks: tuple[np.ndarray, ...], at_once: int = 256
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For some blocks at a time: the first one's number and two values per token.
+
+    These are how much each token distribution is chosen, in any unit, and the
+    chance of the token in it.
+    """
     start = len(model.inputs) - 1
-    given, wanted, there, before = windows(texts, start)
-    np.minimum(wanted, start - 1, out=wanted)
+    given, wanted, _, before = blocks
     query, key, value, direct = (
         model.inputs @ w for w in (model.query, model.key, model.value, model.direct)
     )
     allowed = np.exp(CAUSAL)
-    every = np.ones(model.choices.shape[1], np.float32)
-    logs = np.zeros(given.shape, np.float32)
     for low in range(1, len(given), at_once):
         now, first = given[low : low + at_once], before[low : low + at_once] == 0
 
@@ -153,10 +158,40 @@ def log_chances(model: AttentionModel, texts: list[np.ndarray], at_once: int = 2
         # Hidden values lie in -1 to 1 and output weights are bounded: no overflow.
         chosen = mixed.reshape(-1, mixed.shape[-1]) @ model.output
         np.exp(chosen, out=chosen)
-        shares = model.choices.take(wanted[low : low + at_once].ravel(), axis=0)
+        yield low, chosen, model.choices.take(wanted[low : low + at_once].ravel(), axis=0)
+
+
+def known_windows(model: AttentionModel, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Blocks whose tokens all have a place in the token distributions."""
+    start = len(model.inputs) - 1
+    given, wanted, there, before = windows(texts, start)
+    return given, np.minimum(wanted, start - 1), there, before
+
+
+def log_chances(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
+    """The log10 probability of every id of the texts, each given what precedes it."""
+    blocks = known_windows(model, texts)
+    there = blocks[2]
+    every = np.ones(model.choices.shape[1], np.float32)
+    logs = np.zeros(there.size, np.float32)
+    for low, chosen, shares in choices_made(model, blocks):
         chances = np.einsum("nk,nk->n", chosen, shares) / (chosen @ every)
-        logs[low : low + at_once] = np.log10(chances).reshape(now.shape)
-    return logs[there].astype(np.float64)
+        logs[low * BLOCK : low * BLOCK + len(chances)] = np.log10(chances)
+    return logs[there.ravel()].astype(np.float64)
+
+
+def add_choices(model: AttentionModel, texts: list[np.ndarray], totals: np.ndarray) -> None:
+    """Add each token of the texts to ``totals``, split by what it was likely chosen from."""
+    blocks = known_windows(model, texts)
+    wanted, there = blocks[1].ravel(), blocks[2].ravel()
+    every = np.ones(model.choices.shape[1], np.float32)
+    for low, chosen, shares in choices_made(model, blocks):
+        tokens = slice(low * BLOCK, low * BLOCK + len(chosen))
+        shares *= chosen
+        shares *= (there[tokens] / (shares @ every))[:, None]
+        order = np.argsort(wanted[tokens])
+        ids, starts = np.unique(wanted[tokens][order], return_index=True)
+        totals[ids] += np.add.reduceat(shares[order], starts, axis=0)
 
 
 def train_attention(
@@ -164,7 +199,7 @@ def train_attention(
     usual: np.ndarray,
     width: int = 16,
     choices: int = 64,
-    rounds: int = 5,
+    rounds: int = 8,
     batch: int = 128,
     rate: float = 0.02,
     prior: float = 200.0,
@@ -318,17 +353,81 @@ def subword_shares(counts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
     return shares / shares.sum()
 
 
+def chosen_tokens(
+    texts: DataFrame, model: AttentionModel, ranks: dict[bytes, int], characters: int = 200_000
+) -> np.ndarray:
+    """How many tokens of all texts each distribution was likely chosen for, by id.
+
+    Every task adds up its own texts; Spark adds up the tasks' sums, in parts that
+    each hold some of the ids.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((ranks, tuple(model)))
+    shape, parts = model.choices.shape, 64
+
+    def count(batches):
+        ranks, arrays = shared.value
+        subwords, model = Subwords(ranks), AttentionModel(*arrays)
+        totals, group, size = np.zeros(shape), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                text = text.as_py()
+                group.append(subwords.of(lower_words(text))[0])
+                size += len(text or "")
+                if size >= characters:
+                    add_choices(model, group, totals)
+                    group, size = [], 0
+        if group:
+            add_choices(model, group, totals)
+        yield from packed((part, totals[part::parts]) for part in range(parts))
+
+    def packed(sums):
+        for part, values in sums:
+            seen = np.flatnonzero(values.any(1)).astype(np.int32)
+            if len(seen):
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "part": pa.array([part], pa.int32()),
+                        "ids": [seen.tobytes()],
+                        "sums": [values[seen].astype(np.float32).tobytes()],
+                    }
+                )
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, ids, sums in zip(*batch.columns, strict=True):
+                part = part.as_py()
+                if part not in totals:
+                    totals[part] = np.zeros((len(range(part, shape[0], parts)), shape[1]))
+                values = np.frombuffer(sums.as_py(), np.float32).reshape(-1, shape[1])
+                totals[part][np.frombuffer(ids.as_py(), np.int32)] += values
+        yield from packed(totals.items())
+
+    kind = "part int, ids binary, sums binary"
+    small_batches()
+    sums = texts.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind)
+    totals = np.zeros(shape)
+    for row in sums.collect():
+        ids = np.frombuffer(row["ids"], np.int32) * parts + row["part"]
+        totals[ids] = np.frombuffer(row["sums"], np.float32).reshape(-1, shape[1])
+    shared.unpersist()
+    return totals
+
+
 def learn(
     texts: DataFrame,
     counts: DataFrame,
     ranks: dict[bytes, int],
-    sample: int = 700,
+    sample: int = 1000,
     longest: int = 20_000,
     share: float = 1e-6,
+    prior: float = 200.0,
 ) -> Knowledge:
-    """Train on about ``sample`` texts of up to ``longest`` characters.
+    """Train on all texts; ``counts`` are their word counts.
 
-    ``counts`` are the word counts of all training texts.  Words making up
+    The weights come from about ``sample`` texts of up to ``longest`` characters,
+    the token distributions from all texts, whole, on top of ``prior`` tokens spread
+    as usual and half a token for every id.  Words making up
     ``share`` of them or more, so at most 1 / share, are kept at hand.
     """
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -336,9 +435,11 @@ def learn(
     some = sampled(texts.where(F.length("text") <= longest), "doc_id", sample)
     subwords = Subwords(ranks)
     rows = sorted(some.select("doc_id", "text").collect(), key=lambda r: (str(r[0]), r[1]))
-    model = train_attention(
-        [subwords.of(lower_words(r["text"]))[0] for r in rows], subword_shares(counts, ranks)
-    )
+    usual = subword_shares(counts, ranks)
+    model = train_attention([subwords.of(lower_words(r["text"]))[0] for r in rows], usual)
+    table = chosen_tokens(texts, model, ranks)
+    table += 0.5 * table.sum(0) / max(table.sum(), 1) + prior * usual[:, None]
+    model = model._replace(choices=(table / table.sum(0)).astype(np.float32))
     words = {bytes(r["word"]): r["n"] for r in frequent}
     return Knowledge(model, words, totals[0], totals[1])
 

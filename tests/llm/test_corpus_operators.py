@@ -171,6 +171,20 @@ def test_text_scores_match_plain_counts(spark, odd):
         assert r["base_score"] == pytest.approx(sum(np.log10((tokens.count(t) + 0.5) / floor) for t in own))
 
 
+def test_token_distributions_learn_from_texts_outside_the_sample(spark):
+    ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = [(i, CLEAN * (1 + i % 3)) for i in range(30)] + [(99, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    counts = attention_lm.word_counts(docs)
+    # No text is short enough for the sample, so only the pass over all texts can teach.
+    model = attention_lm.learn(docs, counts, ranks, longest=5).model
+    assert np.ptp(model.choices, axis=1).max() > 0.001
+    subwords = attention_lm.Subwords(ranks)
+    ids = np.concatenate([subwords.of(attention_lm.lower_words(text))[0] for _, text in texts])
+    sums = attention_lm.chosen_tokens(docs, model, ranks, characters=500).sum(1)
+    assert sums == pytest.approx(np.bincount(ids, minlength=len(sums)), rel=1e-4)
+
+
 def test_languages_and_texts_without_letters(spark, odd):
     words = {"aa": "kalo miru sato neka", "bb": "xwyz qprt vvgh zzkx"}
     rows = [(i, " ".join(random.Random(i).choices(words[k].split(), k=30)), k) for i in range(60) for k in words]
