@@ -446,23 +446,27 @@ def learn(
 
 PARTS = (
     "n_tokens long, n_known long, base_score double, score double, "
-    "rare array<struct<word: binary, times: int>>"
+    "rare array<struct<word: binary, logs: array<double>>>"
 )
 
 
-def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: DataFrame, ranks: dict[bytes, int], share: float = 1e-6
+) -> DataFrame:
     """``docs`` without their text, with the log10 probability of each text.
 
     ``score`` is the model's: every word's chance is the mean of what attention
-    gives its subwords and of its share of the training tokens, if frequent.
+    gives its subwords and of its smoothed share of the training tokens.
     ``base_score`` rates words by their smoothed counts alone.  ``n_tokens`` counts
     the words and the end, ``n_known`` those seen in ``training``, and
     ``train_tokens`` all of its tokens.  NULL, empty and blank texts are just an
     end.  Repeated rows give repeated results.  Columns of these names are replaced.
+    Words of less than ``share`` of the training tokens get their counts by a join,
+    with the same results.
     """
     spark = docs.sparkSession
     counts = stored(word_counts(training))
-    known = learn(training, counts, ranks)
+    known = learn(training, counts, ranks, share=share)
     total, distinct = known.tokens, known.distinct
     # Broadcasts hold plain values, which executors can read without this module.
     shared = spark.sparkContext.broadcast((ranks, tuple(known.model), known.frequent))
@@ -491,9 +495,11 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -
             low = 0
             for own, n in zip(words, ends, strict=True):
                 counted = np.fromiter(map(base.get, own, repeat(-math.inf)), float, n)
-                usual = np.isfinite(counted)
-                mixed = np.logaddexp(logs[low : low + n] * LN10, counted * LN10) / LN10
-                rare = Counter(own[i] for i in np.flatnonzero(~usual).tolist())
+                usual, own_logs = np.isfinite(counted), logs[low : low + n]
+                mixed = np.logaddexp(own_logs[usual] * LN10, counted[usual] * LN10) / LN10
+                rare: dict[bytes, list[float]] = {}
+                for i in np.flatnonzero(~usual).tolist():
+                    rare.setdefault(own[i], []).append(float(own_logs[i]))
                 low += n
                 yield (
                     n,
@@ -510,15 +516,28 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -
         .select("own", "found.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
+
+    def mixed(log, counted):
+        most = F.greatest(log, counted)
+        return most + F.log10(F.pow(F.lit(10.0), log - most) + F.pow(F.lit(10.0), counted - most))
+
     rare = (
         scored.select("row", F.explode("rare").alias("r"))
         .select("row", "r.*")
         .join(counts, "word", "left")
+        .select(
+            "row",
+            "n",
+            "logs",
+            F.size("logs").alias("times"),
+            F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(floor)).alias("counted"),
+        )
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+            F.sum(F.col("times") * F.col("counted")).alias("rare_base"),
             F.sum(
-                F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(floor))
+                F.aggregate("logs", F.lit(0.0), lambda added, log: added + mixed(log, F.col("counted")))
             ).alias("rare_score"),
         )
     )
@@ -527,6 +546,6 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int]) -
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -171,6 +171,17 @@ def test_text_scores_match_plain_counts(spark, odd):
         assert r["base_score"] == pytest.approx(sum(np.log10((tokens.count(t) + 0.5) / floor) for t in own))
 
 
+def test_text_scores_use_the_counts_of_rare_words(spark, odd):
+    ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = odd.where("doc_id < 7")
+    # With a share of 2 no word is frequent; the scores must not depend on that.
+    some, none = (
+        {r["doc_id"]: r["score"] for r in attention_lm.score_texts(docs, docs, ranks, share).collect()}
+        for share in (1e-6, 2.0)
+    )
+    assert some == pytest.approx(none, rel=1e-4)
+
+
 def test_token_distributions_learn_from_texts_outside_the_sample(spark):
     ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = [(i, CLEAN * (1 + i % 3)) for i in range(30)] + [(99, None)]
