@@ -10,6 +10,7 @@ of them are hard rules.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -90,6 +91,15 @@ def described_lines(raw: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     return np.array(rows).reshape(-1, len(FEATURES)), np.array(sizes, float), again
 
 
+def line_keys(raw: bytes) -> list[int]:
+    """A hash of every line with a word, without the spaces around it."""
+    return [
+        int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "little", signed=True)
+        for line in map(bytes.strip, raw.split(b"\n"))
+        if line
+    ]
+
+
 def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """The best 0/1 labels for a chain: ``scores[i]`` for 1 over 0, ``moves`` between."""
     (stay0, to1), (to0, stay1) = moves.tolist()
@@ -161,13 +171,48 @@ def fit_chain(
     return weights, moves
 
 
+def boilerplate_lines(docs: DataFrame, marks: DataFrame, lines: set[int], times: float = 1.5) -> set[int]:
+    """Those of the lines that are over ``times`` as common in bad documents as in good ones.
+
+    All marked documents count, copies of a text once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(lines)
+
+    def prepare():
+        lines = shared.value
+        return lambda text: sorted(lines.intersection(line_keys((text or "").encode())))
+
+    counts = (
+        docs.select(
+            "doc_id",
+            F.xxhash64("text").alias("print"),
+            per_text(prepare, "array<long>")("text").alias("lines"),
+        )
+        .join(marks, "doc_id")
+        .select("good", "print", "lines")
+        .distinct()
+        # The NULL added to each document counts the documents.
+        .select("good", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
+        .groupBy("good", "line")
+        .count()
+        .collect()
+    )
+    found = {(row["good"], row["line"]): row["count"] for row in counts}
+    good, bad = (max(found.get((mark, None), 0), 1) for mark in (1, 0))
+    return {
+        line for line in lines if found.get((0, line), 0) / bad > times * found.get((1, line), 0) / good
+    }
+
+
 def fit_line_model(
     docs: DataFrame, labels: DataFrame, sample: int = 1000, longest: int = 50
 ) -> tuple[np.ndarray, np.ndarray]:
     """Learn the line labeller from documents marked good (1) or bad (0).
 
-    No line carries a mark of its own, so each takes its document's.  At most
-    about ``sample`` marked documents are used, of ``longest`` lines at most.
+    No line carries a mark of its own.  A line is boilerplate if it is clearly more
+    common in bad documents than in good ones, so a document can hold both kinds and
+    a line found nowhere else takes its document's mark.  The chains are at most
+    about ``sample`` marked documents, of ``longest`` lines at most.
     """
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
     # Good documents are many times as common; both kinds get half of the sample.
@@ -177,24 +222,29 @@ def fit_line_model(
 
     def describe():
         def of(text):
-            features, _, _ = described_lines((text or "").encode())
-            return features.ravel().tolist() if len(features) <= longest else []
+            raw = (text or "").encode()
+            features, _, _ = described_lines(raw)
+            return (features.ravel().tolist(), line_keys(raw)) if len(features) <= longest else ([], [])
 
         return of
 
-    features = per_text(describe, "array<double>")
+    described = per_text(describe, "features array<double>, lines array<long>")
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-        .select("doc_id", "good", features("text").alias("features"))
+        .select("doc_id", "good", described("text").alias("found"))
+        .select("doc_id", "good", "found.*")
         .where(F.size("features") > 0)
         .collect()
     )
     rows.sort(key=lambda r: (r["doc_id"], r["good"], r["features"]))
+    if not rows:
+        return fit_chain([])
+    boilerplate = boilerplate_lines(docs, marks, {line for row in rows for line in row["lines"]})
     chains = []
     for row in rows:
         x = np.array(row["features"]).reshape(-1, len(FEATURES))
-        chains.append((x, np.full(len(x), row["good"], int)))
+        chains.append((x, np.array([line not in boilerplate for line in row["lines"]], int)))
     return fit_chain(chains)
 
 

@@ -55,6 +55,22 @@ def test_line_labels_separate_menus_from_writing(spark, odd):
     assert found[0]["n_words"] == 0 and found[0]["base_failed"] and len(found) == len(ODD_TEXTS) + 1
 
 
+def test_line_labels_change_within_a_document(spark):
+    menu = ["Home | About | Contact", "Login | Help | Terms", "Cart | Orders | Log out"] * 3
+    dice = random.Random(6)
+
+    def prose(n):
+        return [" ".join(dice.choices(CLEAN.split(), k=14)) + "." for _ in range(n)]
+
+    good = [(i, "\n".join(prose(9) + menu * (i % 2)), 1) for i in range(60)]
+    bad = [(100 + i, "\n".join([*menu, f"| Page {i} |"]), 0) for i in range(40)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
+    weights, moves = line_rules.fit_line_model(docs.drop("quality"), docs.drop("text"))
+    for lines, want in ((prose(9) + menu, [1] * 9 + [0] * 9), (menu + prose(9), [0] * 9 + [1] * 9)):
+        features, _, _ = line_rules.described_lines("\n".join(lines).encode())
+        assert line_rules.viterbi(features @ weights, moves).tolist() == want
+
+
 def test_viterbi_finds_the_best_labelling():
     dice = np.random.default_rng(1)
     for _ in range(30):
