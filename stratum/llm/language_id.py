@@ -3,8 +3,8 @@
 A text becomes a TF-IDF vector of hashed byte trigrams, of length one.  Each
 language has several centroids, from k-means over sample texts, so that
 different kinds of text in one language keep centroids of their own.  The
-closest centroid by cosine names the language; a text farther from it than any
-sample text of like size is rejected.
+closest centroid by cosine names the language; a text much farther from it than
+nearly all sample texts of like size is rejected.
 """
 
 from __future__ import annotations
@@ -55,7 +55,10 @@ def size_band(counts: np.ndarray) -> int:
 
 
 def clustered(vectors: np.ndarray, k: int, seed: int = 3, rounds: int = 25) -> np.ndarray:
-    """Up to ``k`` unit-length centroids of unit vectors, by cosine k-means."""
+    """Up to ``k`` unit-length centroids of unit vectors, by cosine k-means.
+
+    Groups of under 3% of the vectors get none: they may be mislabelled texts.
+    """
     random = np.random.default_rng(seed)
     centers = vectors[random.choice(len(vectors), min(k, len(vectors)), replace=False)]
     for _ in range(rounds):
@@ -66,18 +69,25 @@ def clustered(vectors: np.ndarray, k: int, seed: int = 3, rounds: int = 25) -> n
         if moved.shape == centers.shape and np.allclose(moved, centers):
             break
         centers = moved
-    return centers
+    members = np.bincount((vectors @ centers.T).argmax(1), minlength=len(centers))
+    return centers[members >= 0.03 * len(vectors)]
 
 
 def fit_languages(
-    docs: DataFrame, sample: int = 600, clusters: int = 3, slack: float = 0.5, least: int = 50
+    docs: DataFrame,
+    sample: int = 600,
+    clusters: int = 3,
+    slack: float = 0.5,
+    least: int = 50,
+    odd: float = 0.05,
 ) -> LanguageModel:
     """Learn from the rows of text and lang in which both are present.
 
     Document frequencies cover all rows; the centroids come from about
     ``sample`` texts of each language, picked by a hash of the text.  ``slack``
-    scales the least cosine seen in the sample down to the least accepted, which is
-    taken from size bands of ``least`` sample texts or more.
+    scales the cosine that all but a share ``odd`` of the sample reach down to the
+    least accepted.  It is taken from size bands of ``least`` sample texts or more, so
+    that a few mislabelled or garbled texts do not lower it.
     """
     small_batches()
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
@@ -121,13 +131,15 @@ def fit_languages(
         return model
     model = model._replace(languages=names, centroids=np.concatenate(centers))
     closest = (np.concatenate([np.stack(v) for v in found.values()]) @ model.centroids.T).max(1)
-    floors = np.full(24, np.inf)
-    np.minimum.at(floors, bands, closest)
+    floors, sizes = np.zeros(24), np.array(bands)
     # Longer texts lie closer, so a band's floor also holds for longer ones; bands
     # with too few samples to know the odd texts take that of the next shorter one.
     for band in range(24):
-        if bands.count(band) < least:
-            floors[band] = floors[band - 1] if band else 0.0
+        own = closest[sizes == band]
+        if len(own) >= least:
+            floors[band] = np.quantile(own, odd)
+        elif band:
+            floors[band] = floors[band - 1]
     return model._replace(floors=floors * slack)
 
 

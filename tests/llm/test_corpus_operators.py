@@ -225,6 +225,20 @@ def test_languages_and_texts_without_letters(spark, odd):
     assert language_id.predicted_languages(docs, none).where("lang_pred != 'und'").count() == 0
 
 
+def test_unlearned_scripts_are_rejected_despite_a_mislabelled_text(spark):
+    dice = random.Random(7)
+
+    def text(words, k=30):
+        return " ".join(dice.choices(words.split(), k=k))
+
+    # Made up: the last row is in another script than its label says.
+    rows = [(i, text("kalo miru sato neka"), "aa") for i in range(80)] + [(80, text("привет мир снег дом", 18), "aa")]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(0, text("привет мир снег дом", 18)), (1, text("γεια σου κοσμε")), (2, text("kalo miru sato neka"))]
+    found = language_id.predicted_languages(spark.createDataFrame(new, "doc_id long, text string"), model)
+    assert {r["doc_id"]: r["rejected"] for r in found.collect()} == {0: True, 1: True, 2: False}
+
+
 def test_benchmark_windows_in_blocks(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = spark.createDataFrame([(1, item), (2, "Short, item"), (3, None)], "item_id long, text string")
