@@ -73,6 +73,21 @@ def clustered(vectors: np.ndarray, k: int, seed: int = 3, rounds: int = 25) -> n
     return centers[members >= 0.03 * len(vectors)]
 
 
+def sample_texts(docs: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` rows of each language at the most.
+
+    They are picked by a hash of doc_id and text, so copies are not picked together.
+    """
+    shares = {r["lang"]: sample / r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not shares:
+        return docs
+    share = F.coalesce(
+        *(F.when(F.col("lang") == lang, F.lit(float(s))) for lang, s in shares.items())
+    )
+    spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    return docs.where(spread < share)
+
+
 def fit_languages(
     docs: DataFrame,
     sample: int = 600,
@@ -81,16 +96,16 @@ def fit_languages(
     least: int = 50,
     odd: float = 0.05,
 ) -> LanguageModel:
-    """Learn from the rows of text and lang in which both are present.
+    """Learn from the rows of doc_id, text and lang in which the last two are present.
 
     Document frequencies cover all rows; the centroids come from about
-    ``sample`` texts of each language, picked by a hash of the text.  ``slack``
+    ``sample`` texts of each language.  ``slack``
     scales the cosine that all but a share ``odd`` of the sample reach down to the
     least accepted.  It is taken from size bands of ``least`` sample texts or more, so
     that a few mislabelled or garbled texts do not lower it.
     """
     small_batches()
-    docs = docs.where("lang is not null and text is not null").select("lang", "text")
+    docs = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
 
     def frequencies(batches):
         total = np.zeros(WIDTH + 1)
@@ -106,16 +121,9 @@ def fit_languages(
     rarity = np.log((1 + sums[WIDTH]) / (1 + sums[:WIDTH])) + 0.1
     model = LanguageModel([], np.zeros((0, WIDTH)), rarity, np.zeros(24))
 
-    shares = {r["lang"]: sample / r["count"] for r in docs.groupBy("lang").count().collect()}
-    if not shares:
-        return model
-    share = F.coalesce(
-        *(F.when(F.col("lang") == lang, F.lit(float(s))) for lang, s in shares.items())
-    )
-    spread = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     # Packed: as lists of Python numbers the sample would fill the driver.
     counts = per_text(lambda: lambda t: gram_counts(t).astype(np.float32).tobytes(), "binary")
-    rows = docs.where(spread < share).select("lang", counts("text").alias("counts")).collect()
+    rows = sample_texts(docs, sample).select("lang", counts("text").alias("counts")).collect()
     found: dict[str, list[np.ndarray]] = {}
     bands: list[int] = []
     for row in sorted(rows, key=lambda r: (r["lang"], r["counts"])):

@@ -239,6 +239,11 @@ def test_unlearned_scripts_are_rejected_despite_a_mislabelled_text(spark):
     assert {r["doc_id"]: r["rejected"] for r in found.collect()} == {0: True, 1: True, 2: False}
 
 
+def test_copies_do_not_enter_the_language_sample_together(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(CLEAN).alias("text"), F.lit("en").alias("lang"))
+    assert 50 < language_id.sample_texts(docs, 100).count() < 200
+
+
 def test_benchmark_windows_in_blocks(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = spark.createDataFrame([(1, item), (2, "Short, item"), (3, None)], "item_id long, text string")
