@@ -21,8 +21,10 @@ from stratum.llm import (
     piece_codes,
     quality_score,
     secret_scan,
+    token_counts,
 )
 from stratum.llm.texts import stored
+from stratum.session import artifact_location
 
 PIECES = "piece_bpe_32k.model"
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -112,3 +114,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mail addresses, numbers and accounts in documents."""
     return personal_data.personal_data(table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, most: int = 4096) -> DataFrame:
+    """The number of tokens of each document, and whether it exceeds a context window."""
+    counts = token_counts.count_tokens(
+        table(spark, data_dir, "documents"),
+        token_counts.read_tokenizer(tokenizer_file(PIECES)),
+        artifact_location(spark, "token_counts"),
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > most)
