@@ -24,6 +24,7 @@ from stratum.llm import (
     token_counts,
 )
 from stratum.llm.texts import stored
+from stratum.plans.refresh import source_tag
 from stratum.session import artifact_location
 
 PIECES = "piece_bpe_32k.model"
@@ -117,10 +118,13 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str, most: int = 4096) -> DataFrame:
-    """The number of tokens of each document, and whether it exceeds a context window."""
+    """The number of tokens of each document, and whether it exceeds a context window.
+
+    Each data folder has a cache of its own, which later runs over it use again.
+    """
     counts = token_counts.count_tokens(
         table(spark, data_dir, "documents"),
         token_counts.read_tokenizer(tokenizer_file(PIECES)),
-        artifact_location(spark, "token_counts"),
+        artifact_location(spark, f"token_counts/{source_tag(data_dir)}"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > most)

@@ -259,7 +259,6 @@ def proven(manifest: Manifest, whole_proofs: bool = False) -> DataFrame:
         }
 
     names = "leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
+    names += ", proof array<string>" if whole_proofs else ""
     result = StructType([rows[0].schema["doc_id"], *StructType.fromDDL(names)])
-    if whole_proofs:
-        result = result.add("proof", "array<string>")
     return handed_down(rows, to_source, row, result)
