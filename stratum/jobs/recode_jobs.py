@@ -15,6 +15,7 @@ from stratum.jobs.common import (
 from stratum.jobs.quality_reports import REJECTS_TABLE
 from stratum.operators.cleaning import recode_with_table
 from stratum.operators.marts import mean_by
+from stratum.operators.matching import suggest_rules
 from stratum.operators.quality import reject_reason, rejects
 from stratum.plans.layers import bronze, silver
 from stratum.presets.students import (
@@ -70,6 +71,13 @@ def reprocess_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered
 
 
+def suggested_code_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recode rules for the values of all coded columns that have none yet."""
+    return suggest_rules(
+        bronze_records(spark, data_dir), all_rules(spark, data_dir), CODE_MAP_COLUMNS + SCHOOL_CODE_MAP_COLUMNS
+    )
+
+
 # ------------------------------------------------------ DuckDB text
 
 MEAN_EXAM_BY_RECODED_SCHOOL_TYPE_SQL = SILVER_RECORDS_CTE_SQL + (

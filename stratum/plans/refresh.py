@@ -16,10 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.plans.layers import bronze, bronze_from_lines, gold, silver
+from stratum.operators.changes import repeated_files
+from stratum.plans.layers import bronze, bronze_from_lines, gold, silver, source_columns
 from stratum.presets.students import STUDENTS, Layout
 from stratum.sources.csv_files import read_csv
-from stratum.sources.landed import data_lines
+from stratum.sources.landed import data_lines, district
 from stratum.sources.tables import (
     append_rows,
     create_layers,
@@ -113,6 +114,26 @@ def full_refresh(
     return _counts(spark, rows)
 
 
+def refresh_without_redeliveries(
+    spark: SparkSession, lines: DataFrame, layout: Layout = Layout(), spec=STUDENTS, at: dt.datetime | None = None
+) -> DataFrame:
+    """A full refresh that leaves out files which only deliver an earlier file's rows again.
+
+    Returns these files, each with the file it repeats and its row count, as stored in
+    the Bronze schema.  See ``repeated_files`` for what counts as one.
+    """
+    create_layers(spark, layout)
+    rows = bronze_from_lines(lines, spec, at, keep=("file_path", "landed_at"))
+    name = layout.qualified(layout.bronze_schema, REDELIVERIES_TABLE)
+    write_table(repeated_files(rows.withColumn("district", district()), source_columns(spec)), name, layout.table_format)
+    repeated = read_table(spark, name)
+    full_refresh(spark, lines.join(repeated, "file_path", "left_anti"), layout, spec, at)
+    return repeated
+
+
+REDELIVERIES_TABLE = "redelivered_files"
+
+
 def refresh_from_csv(
     spark: SparkSession,
     path: str,

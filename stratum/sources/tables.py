@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.session import run_token, shared_root
+from stratum.session import checkpoint_root, run_token, shared_root
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -74,6 +74,18 @@ def append_rows(df: DataFrame, name: str, partition_by: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    For rows that several later steps need: nothing is computed twice, and a lost
+    executor costs no more than its own tasks.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/steps/{run_token()}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def create_layers(spark: SparkSession, layout) -> None:
     """Create the layer schemas if they are missing (idempotent)."""
     for schema in layout.schemas:
