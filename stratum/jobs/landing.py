@@ -24,6 +24,7 @@ from stratum.jobs.common import (
 )
 from stratum.jobs.quality_reports import REJECT_REASON_SQL
 from stratum.operators.cleaning import recode_columns
+from stratum.operators.deliveries import missing_deliveries
 from stratum.operators.marts import mean_by, shape
 from stratum.operators.quality import domain_ok, rejects, required_ok
 from stratum.plans.layers import bronze_from_lines
@@ -129,6 +130,13 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_files(lines(spark, data_dir), max_days=2)
 
 
+def missing_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts that a district's own rhythm leads one to expect but that never landed."""
+    files = lines(spark, data_dir).select("file_path").distinct()
+    files = files.select(district().alias("district"), extract_date().alias("extract_date"))
+    return missing_deliveries(files, "district", "extract_date")
+
+
 def csv_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines that do not bind cleanly to the 20-column schema."""
     return parse_errors(lines(spark, data_dir), SOURCE_SCHEMA)

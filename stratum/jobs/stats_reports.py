@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.jobs.common import SILVER_RECORDS_CTE_SQL, silver_records
+from stratum.operators.intervals import mean_intervals
 from stratum.operators.marts import (
     approx_distinct,
     approx_quantiles,
@@ -20,7 +21,7 @@ from stratum.operators.marts import (
     risk_rate,
     sample_stratified,
 )
-from stratum.presets.students import CORR_FEATURES, MEASURE, SOURCE_COLUMNS
+from stratum.presets.students import AGGREGATES, CORR_FEATURES, MEASURE, SOURCE_COLUMNS
 
 QUANTILES = (("p10", 0.1), ("median", 0.5), ("p90", 0.9))
 CUBE_KEYS = ("Gender", "hours_bucket", "attendance_bucket")
@@ -90,6 +91,11 @@ def sample_by_gender(spark: SparkSession, data_dir: str, fraction: float = 0.1,
     return sample_stratified(s, "Gender", fraction, seed)
 
 
+def exam_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means of the five Gold aggregates with 95% confidence intervals."""
+    return mean_intervals(silver_records(spark, data_dir), AGGREGATES, MEASURE)
+
+
 # ------------------------------------------------------ DuckDB text
 
 MEAN_EXAM_CUBE_SQL = (
