@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ MOST_OUTPUT, MOST_FIT = 4.0, 80.0  # bounds of output weights and attention
 LN10 = math.log(10)
 END = b"\n"  # stands for the end of a text; no word contains it
 REMEMBERED = 400_000
+NOISE = 1 << 21  # places where a stretch of noise may begin
 
 
 class Subwords:
@@ -118,80 +120,106 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def choices_made(
-    model: AttentionModel, blocks: tuple[np.ndarray, ...], at_once: int = 256
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For some blocks at a time: the first one's number and two values per token.
+class Reader:
+    """Applies a model to texts; made once per task, as its tables and arrays are used again.
 
-    These are how much each token distribution is chosen, in any unit, and the
-    chance of the token in it.
+    Filling the same arrays costs less than having new ones made, and products of
+    the inputs are looked up instead of being computed for each token.
     """
-    start = len(model.inputs) - 1
-    given, wanted, _, before = blocks
-    query, key, value, direct = (
-        model.inputs @ w for w in (model.query, model.key, model.value, model.direct)
-    )
-    allowed = np.exp(CAUSAL)
-    for low in range(1, len(given), at_once):
-        now, first = given[low : low + at_once], before[low : low + at_once] == 0
-
-        def window(table):
-            """Values for each block and the one before it."""
-            own = table.take(now, axis=0)
-            both = np.empty((len(now), 2 * BLOCK, own.shape[-1]), np.float32)
-            both[:, BLOCK:] = own
-            both[1:, :BLOCK] = own[:-1]
-            both[0, :BLOCK] = table[given[low - 1]]
-            both[first, :BLOCK] = table[start]
-            return both
-
-        # Matrix products add rows up faster than sums do.
-        fits = query.take(now, axis=0) @ np.ascontiguousarray(window(key).transpose(0, 2, 1))
-        fits += model.places
-        np.clip(fits, -MOST_FIT, MOST_FIT, out=fits)
-        np.exp(fits, out=fits)
-        fits *= allowed
-        mixed = fits @ window(value)
-        mixed /= (fits @ np.ones(2 * BLOCK, np.float32))[..., None]
-        mixed += direct.take(now, axis=0)
-        np.tanh(mixed, out=mixed)
-        # Hidden values lie in -1 to 1 and output weights are bounded: no overflow.
-        chosen = mixed.reshape(-1, mixed.shape[-1]) @ model.output
-        np.exp(chosen, out=chosen)
-        yield low, chosen, model.choices.take(wanted[low : low + at_once].ravel(), axis=0)
-
-
-def known_windows(model: AttentionModel, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Blocks whose tokens all have a place in the token distributions."""
-    start = len(model.inputs) - 1
-    given, wanted, there, before = windows(texts, start)
-    return given, np.minimum(wanted, start - 1), there, before
-
-
-def log_chances(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
-    """The log10 probability of every id of the texts, each given what precedes it."""
-    blocks = known_windows(model, texts)
-    there = blocks[2]
-    every = np.ones(model.choices.shape[1], np.float32)
-    logs = np.zeros(there.size, np.float32)
-    for low, chosen, shares in choices_made(model, blocks):
-        chances = np.einsum("nk,nk->n", chosen, shares) / (chosen @ every)
-        logs[low * BLOCK : low * BLOCK + len(chances)] = np.log10(chances)
-    return logs[there.ravel()].astype(np.float64)
-
-
-def add_choices(model: AttentionModel, texts: list[np.ndarray], totals: np.ndarray) -> None:
-    """Add each token of the texts to ``totals``, split by what it was likely chosen from."""
-    blocks = known_windows(model, texts)
-    wanted, there = blocks[1].ravel(), blocks[2].ravel()
-    every = np.ones(model.choices.shape[1], np.float32)
-    for low, chosen, shares in choices_made(model, blocks):
-        tokens = slice(low * BLOCK, low * BLOCK + len(chosen))
-        shares *= chosen
-        shares *= (there[tokens] / (shares @ every))[:, None]
-        order = np.argsort(wanted[tokens])
-        ids, starts = np.unique(wanted[tokens][order], return_index=True)
-        totals[ids] += np.add.reduceat(shares[order], starts, axis=0)
+
+    def __init__(self, model: AttentionModel, at_once: int = 64):
+        self.model, self.at_once = model, at_once
+        self.start = len(model.inputs) - 1
+        self.query, self.key, self.value, self.direct = (
+            model.inputs @ w for w in (model.query, model.key, model.value, model.direct)
+        )
+        self.places = np.exp(model.places + CAUSAL)
+        width, self.choices = model.output.shape
+        self.every = np.ones((self.choices, 1), np.float32)
+        noise = np.random.default_rng(3).exponential(size=at_once * BLOCK * self.choices + NOISE)
+        self.noise = (1 / np.maximum(noise, 1e-9)).astype(np.float32)
+
+        def space(*shape: int) -> np.ndarray:
+            return np.empty((at_once, *shape), np.float32)
+
+        self.spaces = (
+            space(BLOCK, width),
+            space(2 * BLOCK, width),
+            space(width, 2 * BLOCK),
+            space(BLOCK, 2 * BLOCK),
+            space(BLOCK, width),
+            space(BLOCK, self.choices),
+            space(BLOCK, self.choices),
+        )
+
+    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Blocks whose tokens all have a place in the token distributions."""
+        given, wanted, there, before = windows(texts, self.start)
+        return given, np.minimum(wanted, self.start - 1), there, before
+
+    def choices_made(self, blocks: tuple[np.ndarray, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some blocks at a time: the first one's number and two values per token.
+
+        These are how much each token distribution is chosen, in any unit, and the
+        chance of the token in it.  The next values take the place of these.
+        """
+        given, wanted, _, before = blocks
+        for low in range(1, len(given), self.at_once):
+            now = given[low : low + self.at_once]
+            n = len(now)
+            own, window, turned, fits, mixed, chosen, shares = (array[:n] for array in self.spaces)
+            seen = np.concatenate([given[before[low : low + n]], now], axis=1)
+            # No index is out of bounds; with this mode numpy writes to the array at once.
+            np.take(self.query, now, axis=0, out=own, mode="clip")
+            np.take(self.key, seen, axis=0, out=window, mode="clip")
+            np.copyto(turned, window.transpose(0, 2, 1))
+            np.matmul(own, turned, out=fits)
+            np.clip(fits, -MOST_FIT, MOST_FIT, out=fits)
+            np.exp(fits, out=fits)
+            np.multiply(fits, self.places, out=fits)
+            np.take(self.value, seen, axis=0, out=window, mode="clip")
+            np.matmul(fits, window, out=mixed)
+            # Matrix products add rows up faster than sums do.
+            mixed /= (fits.reshape(-1, 2 * BLOCK) @ self.every[: 2 * BLOCK]).reshape(n, BLOCK, 1)
+            np.take(self.direct, now, axis=0, out=own, mode="clip")
+            np.add(mixed, own, out=mixed)
+            np.tanh(mixed, out=mixed)
+            # Hidden values lie in -1 to 1 and output weights are bounded: no overflow.
+            flat, likely = chosen.reshape(n * BLOCK, -1), shares.reshape(n * BLOCK, -1)
+            np.matmul(mixed.reshape(n * BLOCK, -1), self.model.output, out=flat)
+            np.exp(flat, out=flat)
+            np.take(self.model.choices, wanted[low : low + n].ravel(), axis=0, out=likely, mode="clip")
+            yield low, flat, likely
+
+    def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The log10 probability of every id of the texts, each given what precedes it."""
+        blocks = self.windows(texts)
+        there = blocks[2]
+        chances = np.ones(there.size, np.float32)
+        for low, chosen, shares in self.choices_made(blocks):
+            own = np.einsum("nk,nk->n", chosen, shares) / (chosen @ self.every).ravel()
+            chances[low * BLOCK : low * BLOCK + len(own)] = own
+        return np.log10(chances[there.ravel()]).astype(np.float64)
+
+    def add_choices(self, texts: list[np.ndarray], totals: np.ndarray) -> None:
+        """Add each token of the texts to ``totals``, under one distribution.
+
+        It is drawn by how likely the token was chosen from each, so sums over many
+        tokens are as if every token had been split.  Weights divided by exponential
+        noise are greatest as often as their share says.  The same texts give the
+        same draws.
+        """
+        blocks = self.windows(texts)
+        wanted, there = blocks[1].ravel(), blocks[2].ravel()
+        dice = np.random.default_rng(len(wanted))
+        cells = []
+        for low, chosen, shares in self.choices_made(blocks):
+            tokens = slice(low * BLOCK, low * BLOCK + len(chosen))
+            shares *= chosen
+            at = dice.integers(NOISE)
+            shares *= self.noise[at : at + shares.size].reshape(shares.shape)
+            cells.append((wanted[tokens] * self.choices + shares.argmax(1))[there[tokens]])
+        np.add.at(totals.reshape(-1), np.concatenate(cells), 1.0)
 
 
 def train_attention(
@@ -358,15 +386,15 @@ def chosen_tokens(
 ) -> np.ndarray:
     """How many tokens of all texts each distribution was likely chosen for, by id.
 
-    Every task adds up its own texts; Spark adds up the tasks' sums, in parts that
-    each hold some of the ids.
+    Every task adds up its own texts; Spark adds up the tasks' sums in two rounds, in
+    parts that each hold some of the ids.
     """
     shared = texts.sparkSession.sparkContext.broadcast((ranks, tuple(model)))
     shape, parts = model.choices.shape, 64
 
     def count(batches):
         ranks, arrays = shared.value
-        subwords, model = Subwords(ranks), AttentionModel(*arrays)
+        subwords, reader = Subwords(ranks), Reader(AttentionModel(*arrays))
         totals, group, size = np.zeros(shape), [], 0
         for batch in batches:
             for text in batch.column(0):
@@ -374,19 +402,21 @@ def chosen_tokens(
                 group.append(subwords.of(lower_words(text))[0])
                 size += len(text or "")
                 if size >= characters:
-                    add_choices(model, group, totals)
+                    reader.add_choices(group, totals)
                     group, size = [], 0
         if group:
-            add_choices(model, group, totals)
-        yield from packed((part, totals[part::parts]) for part in range(parts))
+            reader.add_choices(group, totals)
+        lane = TaskContext.get().partitionId() % parts
+        yield from packed(((part, totals[part::parts]) for part in range(parts)), lane)
 
-    def packed(sums):
+    def packed(sums, lane=0):
         for part, values in sums:
             seen = np.flatnonzero(values.any(1)).astype(np.int32)
             if len(seen):
                 yield pa.RecordBatch.from_pydict(
                     {
                         "part": pa.array([part], pa.int32()),
+                        "lane": pa.array([lane], pa.int32()),
                         "ids": [seen.tobytes()],
                         "sums": [values[seen].astype(np.float32).tobytes()],
                     }
@@ -395,7 +425,7 @@ def chosen_tokens(
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, ids, sums in zip(*batch.columns, strict=True):
+            for part, _, ids, sums in zip(*batch.columns, strict=True):
                 part = part.as_py()
                 if part not in totals:
                     totals[part] = np.zeros((len(range(part, shape[0], parts)), shape[1]))
@@ -403,9 +433,11 @@ def chosen_tokens(
                 totals[part][np.frombuffer(ids.as_py(), np.int32)] += values
         yield from packed(totals.items())
 
-    kind = "part int, ids binary, sums binary"
+    kind = "part int, lane int, ids binary, sums binary"
     small_batches()
-    sums = texts.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind)
+    sums = texts.select("text").mapInArrow(count, kind)
+    for keys in (("part", "lane"), ("part",)):
+        sums = sums.repartition(*keys).mapInArrow(add, kind)
     totals = np.zeros(shape)
     for row in sums.collect():
         ids = np.frombuffer(row["ids"], np.int32) * parts + row["part"]
@@ -425,14 +457,18 @@ def learn(
 ) -> Knowledge:
     """Train on all texts; ``counts`` are their word counts.
 
-    The weights come from about ``sample`` texts of up to ``longest`` characters,
-    the token distributions from all texts, whole, on top of ``prior`` tokens spread
-    as usual and half a token for every id.  Words making up
+    The weights come from about ``sample`` texts, of longer ones from ``longest``
+    characters that begin anywhere; the token distributions come from all texts,
+    whole, on top of ``prior`` tokens spread as usual and half a token for every id.  Words making up
     ``share`` of them or more, so at most 1 / share, are kept at hand.
     """
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= max(totals[0] * share, 2)).collect()
-    some = sampled(texts.where(F.length("text") <= longest), "doc_id", sample)
+    spare = F.greatest(F.length("text") - longest, F.lit(0)) + 1
+    start = (1 + F.pmod(F.xxhash64("doc_id", "text"), spare)).cast("int")
+    some = sampled(texts.where("text IS NOT NULL"), "doc_id", sample).select(
+        "doc_id", F.substring("text", start, longest).alias("text")
+    )
     subwords = Subwords(ranks)
     rows = sorted(some.select("doc_id", "text").collect(), key=lambda r: (str(r[0]), r[1]))
     usual = subword_shares(counts, ranks)
@@ -476,7 +512,7 @@ def score_texts(
 
     def prepare():
         ranks, arrays, frequent = shared.value
-        subwords, model = Subwords(ranks), AttentionModel(*arrays)
+        subwords, reader = Subwords(ranks), Reader(AttentionModel(*arrays))
         base = {w: math.log10((n + 0.5) / floor) for w, n in frequent.items()}
 
         def of(texts):
@@ -491,7 +527,7 @@ def score_texts(
                 own.append(END)
                 words.append(own)
                 ends.append(len(own))
-            logs = np.add.reduceat(log_chances(model, ids), np.concatenate(starts))
+            logs = np.add.reduceat(reader.log_chances(ids), np.concatenate(starts))
             low = 0
             for own, n in zip(words, ends, strict=True):
                 counted = np.fromiter(map(base.get, own, repeat(-math.inf)), float, n)

@@ -203,7 +203,7 @@ def test_token_distributions_learn_from_texts_outside_the_sample(spark):
     texts = [(i, CLEAN * (1 + i % 3)) for i in range(30)] + [(99, None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     counts = attention_lm.word_counts(docs)
-    # No text is short enough for the sample, so only the pass over all texts can teach.
+    # The sample holds a few letters of each text, so only the pass over all texts can teach.
     model = attention_lm.learn(docs, counts, ranks, longest=5).model
     assert np.ptp(model.choices, axis=1).max() > 0.001
     subwords = attention_lm.Subwords(ranks)
@@ -212,6 +212,15 @@ def test_token_distributions_learn_from_texts_outside_the_sample(spark):
     assert sums == pytest.approx(np.bincount(ids, minlength=len(sums)), rel=1e-4)
 
 
+def test_long_texts_teach_the_weights(spark):
+    ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    fitted = []
+    for word in ("apple ", "melon "):  # the only difference lies in a text of a million letters
+        docs = spark.createDataFrame([(1, CLEAN), (2, word * 170_000)], "doc_id long, text string")
+        fitted.append(attention_lm.learn(docs, attention_lm.word_counts(docs), ranks).model.output)
+    assert np.abs(fitted[0] - fitted[1]).max() > 0.01
+
+
 def test_languages_and_texts_without_letters(spark, odd):
     words = {"aa": "kalo miru sato neka", "bb": "xwyz qprt vvgh zzkx"}
     rows = [(i, " ".join(random.Random(i).choices(words[k].split(), k=30)), k) for i in range(60) for k in words]
