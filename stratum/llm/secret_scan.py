@@ -28,20 +28,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
-# Alphabets an encoding may use, smallest first, with their sizes.
+# Alphabets an encoding may use, smallest first, with their sizes; separators apart.
 ENCODINGS = (
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
     (re.compile(r"[a-z]+|[A-Z]+"), 26),
-    (re.compile(r"[A-Z2-7]+"), 32),
+    (re.compile(r"[A-Z2-7]+|[a-z2-7]+"), 32),
     (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36),
     (re.compile(r"[A-Za-z0-9]+"), 62),
-    (re.compile(r"[A-Za-z0-9+/_-]+"), 64),
 )
-# Of ordinary writing: the chance that two letters are equal, the share of
-# neighbours of different character classes, and the correlation of neighbours.
-EQUAL_LETTERS, CLASS_CHANGES, NEIGHBOURS = 0.066, 0.08, 0.5
-CLASSES = np.zeros(128, np.int8)
-CLASSES[48:58], CLASSES[65:91], CLASSES[97:123] = 1, 2, 3
+SEPARATORS = re.compile(r"[^A-Za-z0-9]")
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+# Of ordinary names: the chance that two letters are equal, that a new word begins at
+# a letter, and how vowels go with the next letter's (they mostly alternate).
+EQUAL_LETTERS, NEW_WORDS, VOWEL_TURNS = 0.066, 0.15, -0.3
+VOWELS = np.isin(np.arange(128), np.frombuffer(b"aeiouyAEIOUY", np.uint8)).astype(float)
+LEAST_LETTERS = 16
 
 RESULT = (
     "n_assign long, n_access long, n_hex long, base_sha256 string, "
@@ -59,24 +60,26 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def randomness(key: str) -> float:
-    """Evidence against ordinary writing, as a standard normal score (high: random)."""
-    codes = np.frombuffer(key.rstrip("=").encode(), np.uint8)
-    n = len(codes)
-    size = next(size for form, size in ENCODINGS if form.fullmatch(key.rstrip("=")))
-    counts = np.bincount(codes)
-    uneven = float((counts.astype(float) ** 2).sum()) * size / n - n
-    surplus = size * EQUAL_LETTERS - 1
-    expected = size - 1 + (n - 1) * max(surplus, 0.05)
-    even = (expected - uneven) / math.sqrt(2 * (size - 1) + 4 * n * max(surplus, 0.05))
-    kinds = CLASSES[codes]
-    changes = int((kinds[1:] != kinds[:-1]).sum())
-    usual = (n - 1) * CLASS_CHANGES
-    runs = (changes - usual) / math.sqrt(usual * (1 - CLASS_CHANGES))
-    centered = codes - codes.mean()
+    """Evidence against an ordinary name, as a standard normal score (high: random).
+
+    The constants leave ordinary names at about -1 on average.
+    """
+    key = SEPARATORS.sub("", key)
+    n = len(key)
+    if n < LEAST_LETTERS:
+        return -5.0
+    codes = np.frombuffer(key.encode(), np.uint8)
+    size = next(size for form, size in ENCODINGS if form.fullmatch(key))
+    uneven = float((np.bincount(codes).astype(float) ** 2).sum()) * size / n - n
+    surplus = max(size * EQUAL_LETTERS - 1, 0.05)
+    expected = size - 1 + (n - 1) * surplus
+    even = (expected - uneven) / math.sqrt(2 * (size - 1) + 4 * n * surplus)
+    usual = (n - 1) * NEW_WORDS
+    runs = (len(WORDS.findall(key)) - 1 - usual) / math.sqrt(usual * (1 - NEW_WORDS))
+    centered = VOWELS[codes] - VOWELS[codes].mean()
     spread = float((centered**2).sum())
-    serial = float((centered[1:] * centered[:-1]).sum()) / spread if spread else 1.0
-    apart = (NEIGHBOURS - serial) * math.sqrt(n)
-    return (even + runs + apart) / math.sqrt(3)
+    serial = float((centered[1:] * centered[:-1]).sum()) / spread if spread else 0.0
+    return (even + runs + (serial - VOWEL_TURNS) * math.sqrt(n)) / math.sqrt(3)
 
 
 def scan_text(text: str | None) -> tuple:

@@ -173,6 +173,36 @@ def test_piece_ids_equal_the_models_own(spark, odd, pieces):
     assert all(r["round_trip"] for r in piece_codes.encode_documents(odd, model).collect())
 
 
+def test_random_keys_are_told_from_names(spark):
+    names = ["org/news/this-is-a-long-article-slug-about-cats", "src/main/java/com/example/Foo"]
+    names += ["getUserAccountSettingsFromDatabase", "MAX_CONNECTION_RETRY_COUNT", "landing/students/2026-03-02/extract"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    dice = random.Random(8)
+    # Made up for the test: keys drawn at random, among ordinary names and alone.
+    keys = ["".join(dice.choices(letters, k=dice.randint(32, 60))) for _ in range(40)]
+    rows = [(i, f"See {name} for more.") for i, name in enumerate(names * 20)]
+    rows += [(1000 + i, f"{names[i % 5]} then {key} and {names[0]}") for i, key in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.find_secrets(docs).collect()}
+    assert not any(found[i] for i in range(100))
+    starts = {1000 + i: len(names[i % 5]) + 6 for i in range(40)}
+    spans = {1000 + i: f"random:{starts[1000 + i]}:{starts[1000 + i] + len(key)}" for i, key in enumerate(keys)}
+    assert sum(found[i] == span for i, span in spans.items()) >= 38
+    assert all(found[i] in ("", span) for i, span in spans.items())
+    one = spark.createDataFrame([(1, " ".join(names))], "doc_id long, text string")
+    assert secret_scan.find_secrets(one).first()["spans"] == ""
+    assert secret_scan.find_secrets(docs.limit(0)).isEmpty()
+
+
+def test_documents_of_many_lines_teach_the_labels(spark):
+    fitted = []
+    for line in ("Home | About | Login", CLEAN):  # the only difference lies in a text of 500 lines
+        rows = [(1, CLEAN, 1), (2, "\n".join(f"{line} {i}" for i in range(500)), 0)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+        fitted.append(line_rules.fit_line_model(docs.drop("quality"), docs.drop("text"))[0])
+    assert np.abs(fitted[0] - fitted[1]).max() > 0.01
+
+
 def test_text_scores_match_plain_counts(spark, odd):
     ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = odd.where("doc_id < 7")
@@ -229,6 +259,8 @@ def test_languages_and_texts_without_letters(spark, odd):
     found = language_id.identify_language(docs.where("doc_id >= 40"), model)
     assert found.where("language.lang_pred != lang or language.rejected").count() == 0
     odd_rows = {r["doc_id"]: r for r in language_id.predicted_languages(odd, model).collect()}
+    digits = spark.createDataFrame([(1, "½ ² ③")], "doc_id long, text string")
+    assert language_id.predicted_languages(digits, model).first()["lang_pred"] == "und"
     assert odd_rows[0]["lang_pred"] == odd_rows[2]["lang_pred"] == "und"
     none = language_id.fit_languages(docs.limit(0))
     assert language_id.predicted_languages(docs, none).where("lang_pred != 'und'").count() == 0
