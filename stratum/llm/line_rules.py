@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ UPPER = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-RESULT = COUNTS + ", n_lines long, content_share double, base_failed boolean, kept boolean"
+RESULT = COUNTS + ", base_failed boolean, kept boolean, n_lines long, content_share double"
 
 
 def repeated_window_words(words: list, window: int = 3) -> int:
@@ -211,8 +212,9 @@ def fit_line_model(
 
     No line carries a mark of its own.  A line is boilerplate if it is clearly more
     common in bad documents than in good ones, so a document can hold both kinds and
-    a line found nowhere else takes its document's mark.  The chains are at most
-    about ``sample`` marked documents, of ``longest`` lines at most.
+    a line found nowhere else takes its document's mark.  The chains come from at most
+    about ``sample`` marked documents; of one with more than ``longest`` lines, so many
+    that begin anywhere.
     """
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
     # Good documents are many times as common; both kinds get half of the sample.
@@ -224,7 +226,9 @@ def fit_line_model(
         def of(text):
             raw = (text or "").encode()
             features, _, _ = described_lines(raw)
-            return (features.ravel().tolist(), line_keys(raw)) if len(features) <= longest else ([], [])
+            start = zlib.crc32(raw) % max(len(features) - longest + 1, 1)
+            part = slice(start, start + longest)
+            return features[part].ravel().tolist(), line_keys(raw)[part]
 
         return of
 
@@ -280,7 +284,7 @@ def label_documents(
             symbols = len(raw) - len(raw.translate(None, SYMBOLS))
             return (
                 n, len(text or "") - spaces, symbols, again, repeats,
-                len(sizes), share, failed, not failed and share >= least_share,
+                failed, not failed and share >= least_share, len(sizes), share,
             )
 
         return of
