@@ -2,7 +2,7 @@
 
 A turn becomes ``<|im_start|>role<|im_sep|>text<|im_end|>``.  Texts may contain
 such marks themselves: each turn is rendered, parsed again and compared with its
-source, and where they differ its content is escaped.  All steps are Spark's own
+source, and where they differ its content is escaped and compared again.  All steps are Spark's own
 functions, so no row leaves the JVM.
 
 Escaping puts a backslash between ``<`` and ``|``; the reader takes one out of
@@ -56,23 +56,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     of their own.
     """
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
-    plain = rendered_turn(role, text)
-    back = parsed_turns(plain)
-    same = (F.size(back) == 1) & (back[0]["role"] == role) & (back[0]["text"] == text)
-    # A text can hold neither mark nor escape unless it has one of these two.
-    safe = ~(F.contains(F.concat(role, text), F.lit("<|"))) & ~F.contains(
-        F.concat(role, text), F.lit("<\\")
-    )
-    sound = F.when(safe, F.lit(True)).otherwise(same)
+
+    def same(turn: Column) -> Column:
+        back = parsed_turns(turn)
+        return (F.size(back) == 1) & (back[0]["role"] == role) & (back[0]["text"] == text)
+
+    plain, safe = rendered_turn(role, text), rendered_turn(escaped(role), escaped(text))
+    lost = F.raise_error(F.lit("A turn can't be read back from its formatted text")).cast("string")
+    out = F.when(same(plain), plain).when(same(safe), safe).otherwise(lost)
     return (
         turns.select(
             "conv_id",
-            F.struct(
-                "turn",
-                F.when(sound, plain)
-                .otherwise(rendered_turn(escaped(role), escaped(text)))
-                .alias("out"),
-            ).alias("t"),
+            F.struct("turn", out.alias("out")).alias("t"),
         )
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list("t")).alias("turns"))

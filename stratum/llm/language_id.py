@@ -9,7 +9,6 @@ nearly all sample texts of like size is rejected.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,6 @@ WIDTH = 4096
 PIECE = 1 << 20
 # ASCII other than letters becomes a space; A-Z becomes a-z.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
-ANY_LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 RESULT = "lang_pred string, score double, rejected boolean"
 
@@ -164,7 +162,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def prepare():
         def of(text):
-            if not text or not len(model.languages) or not ANY_LETTER.search(text):
+            if not text or not len(model.languages) or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0, True
             counts = gram_counts(text)
             cosines = model.centroids @ model.vector(counts)
