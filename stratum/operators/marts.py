@@ -433,6 +433,22 @@ def sample_stratified(
         rate = F.lit(float(fraction))
     identity = list(identity or df.columns)
     copies = df.select(*df.columns).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *identity), F.lit(1 << 53)) / float(1 << 53)
-    return rows.where(draw < rate).select(*df.columns)
+    # Copies are drawn in blocks.  Those of a row with many are dealt out first, so a
+    # row that fills most of the table keeps no task to itself; the others stay put.
+    few = copies.where(F.col("_copies") <= COPIES_AT_ONCE).withColumn("_first", F.lit(1).cast("bigint"))
+    many = copies.where(F.col("_copies") > COPIES_AT_ONCE).withColumn(
+        "_first", F.explode(F.expr(f"sequence(1L, _copies, {COPIES_AT_ONCE}L)"))
+    )
+    # A set number of parts, as adaptive execution would join these small ones up again.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = few.unionByName(many.repartition(parts, "_first", *identity))
+    numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_AT_ONCE - 1, "_copies"))
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy, *identity), F.lit(1 << 53)) / float(1 << 53) < rate
+
+    kept = blocks.withColumn("_kept", F.size(F.filter(numbers, drawn))).where("_kept > 0")
+    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_kept"))).select(*df.columns)
+
+
+COPIES_AT_ONCE = 1000

@@ -157,29 +157,36 @@ def start_snapshot(
 
 
 def start_upsert(
-    df: DataFrame,
-    table: str,
-    checkpoint: str,
-    keys: Sequence[str],
-    available_now: bool = True,
-    name: str | None = None,
+    df: DataFrame, table: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
     """Keep a table up to date with the groups that each micro-batch changes.
 
-    Open windows are served too, and late rows stay dropped by the watermark.
+    Only the changed groups are written, to a folder for each micro-batch in shared
+    storage; ``latest_rows`` reads the current ones.  A restarted driver goes on where
+    the last one stopped, and a micro-batch that runs again replaces its own rows.
+    Open windows are served too, and late rows stay dropped by the watermark.  A new
+    checkpoint needs a new table.
     """
+    folder = f"{table_folder(df.sparkSession, table)}/changes"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch
-        if spark.catalog.tableExists(table):
-            changed = batch.unionByName(spark.table(table).join(batch, list(keys), "left_anti"))
-        write_table(changed, table)
+        batch.write.mode("overwrite").parquet(f"{folder}/{EPOCH}={epoch_id}")
 
     writer = df.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now, name)
 
 
+EPOCH = "_epoch_"
+
+
+def latest_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of each group that ``start_upsert`` has served, in any session."""
+    changes = spark.read.parquet(f"{table_folder(spark, table)}/changes")
+    columns = [c for c in changes.columns if c != EPOCH]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), EPOCH).alias("row"))
+    return latest.select("row.*")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process what has landed, then stop."""
     query.awaitTermination()
@@ -200,6 +207,7 @@ __all__ = [
     "start_append",
     "start_snapshot",
     "start_upsert",
+    "latest_rows",
     "streamed_rows",
     "run_to_end",
 ]
