@@ -443,12 +443,9 @@ def sample_stratified(
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = few.unionByName(many.repartition(parts, "_first", *identity))
     numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_AT_ONCE - 1, "_copies"))
-
-    def drawn(copy: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), copy, *identity), F.lit(1 << 53)) / float(1 << 53) < rate
-
-    kept = blocks.withColumn("_kept", F.size(F.filter(numbers, drawn))).where("_kept > 0")
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_kept"))).select(*df.columns)
+    rows = blocks.withColumn("_copy", F.explode(numbers))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *identity), F.lit(1 << 53)) / float(1 << 53)
+    return rows.where(draw < rate).select(*df.columns)
 
 
 COPIES_AT_ONCE = 1000
