@@ -2,8 +2,9 @@
 
 Texts are compared by lower-cased words.  Every run of ten benchmark words is a
 window; a document word inside any occurrence of a window is hit.  The windows
-are broadcast as a hash set in blocks of bounded size, so a benchmark of any
-size works: each block adds one look at the same words of each document.
+are broadcast as a hash set in blocks of bounded size, one after the other, so a
+benchmark of any size works: each block adds one look at the same words of each
+document, and is released before the next is gathered.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.texts import per_text
+from stratum.llm.texts import per_text, stored
 
 # ASCII besides digits and letters becomes a space; A-Z becomes a-z.
 WORD_BYTES = bytes(
@@ -80,15 +81,17 @@ def find_benchmark_text(
     once.  At most about ``block`` windows are broadcast at a time.  Columns of
     these names are replaced; others pass through.
     """
-    windows = benchmark_windows(items, window)
-    blocks = -(-windows.count() // block)
+    windows = stored(benchmark_windows(items, window))
+    blocks = max(-(-windows.count() // block), 1)
+    part = F.pmod(F.xxhash64("words", "item_id"), F.lit(blocks))
 
-    def matcher(rows):
+    def shared_block(i):
         found: dict[bytes, list[str]] = {}
-        for row in rows:
+        for row in windows.where(part == i).toLocalIterator():
             found.setdefault(bytes(row["words"]), []).append(row["item_id"])
-        shared = docs.sparkSession.sparkContext.broadcast(found)
+        return docs.sparkSession.sparkContext.broadcast(found)
 
+    def matcher(shared):
         def prepare():
             windows = shared.value
             known = {word: 0 for text in windows for word in text.split(b" ")}
@@ -103,10 +106,13 @@ def find_benchmark_text(
 
         return per_text(prepare, "n_words long, hit_words array<int>, hit_items array<string>")
 
-    part = F.pmod(F.xxhash64("words", "item_id"), F.lit(max(blocks, 1)))
-    looks = [f"_hits_{i}" for i in range(max(blocks, 1))]
+    looks = [f"_hits_{i}" for i in range(blocks)]
     for i, name in enumerate(looks):
-        docs = docs.withColumn(name, matcher(windows.where(part == i).collect())("text"))
+        shared = shared_block(i)
+        docs = docs.withColumn(name, matcher(shared)("text"))
+        if i + 1 < blocks:
+            docs = stored(docs)
+            shared.destroy()
 
     def merged(field):
         return F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(f"{n}.{field}") for n in looks)))))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -113,14 +115,42 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps read the files, so nothing is computed twice and a lost
-    executor costs no more than its own tasks.
+    executor costs no more than its own tasks.  The files stay, as the result may be
+    read at any time; inside ``released_results`` they go once they are not needed.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/stored_{run_token()}"
     df.write.parquet(path)
+    folders = _folders.get()
+    if folders is not None:
+        folders.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Folders that ``stored`` wrote inside the current ``released_results`` block.
+_folders: ContextVar[list[str] | None] = ContextVar("stored_folders", default=None)
+
+
+@contextmanager
+def released_results(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a function that deletes what ``stored`` wrote in this block, but for the last.
+
+    For chains of steps: after each step only its stored result is still needed.
+    """
+    folders: list[str] = []
+    before = _folders.set(folders)
+
+    def release() -> None:
+        while len(folders) > 1:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    try:
+        yield release
+    finally:
+        _folders.reset(before)
+
+
 def summed_vectors(df: DataFrame, column: str, size: int) -> np.ndarray:
     """The element-wise sum of an array column of ``size`` numbers.
 

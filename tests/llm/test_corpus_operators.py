@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from stratum.llm import (
@@ -326,3 +328,73 @@ def test_personal_data_equals_a_pattern_search(spark):
     docs = spark.createDataFrame([("mail ann@example.org or +49 30 1234567.",), (None,)], "text string")
     masked = [r["text"] for r in personal_data.mask_personal_data(docs).collect()]
     assert masked == ["mail [EMAIL] or [PHONE].", None]
+
+
+def test_benchmark_hits_equal_a_plain_search(spark):
+    dice = random.Random(9)
+
+    def text(most):
+        return dice.choice([" ", ", ", "-"]).join(dice.choices(["a", "B", "c1", "é"], k=dice.randint(0, most)))
+
+    items = [(i % 25, text(6)) for i in range(30)] + [(None, "a a a a"), (99, None), (7, "...")]
+    docs = [(i, text(60), "own") for i in range(150)] + [(0, None, "own"), (1, "a B é " * 20_000, "own")]
+
+    def words(value):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").replace("B", "b"))
+
+    def plain(value, window=4):
+        own, hit, found = words(value), set(), set()
+        for item, passage in items:
+            theirs = words(passage)
+            size = min(window, len(theirs))
+            runs = {tuple(theirs[i : i + size]) for i in range(len(theirs) - size + 1)} if theirs else set()
+            for i in range(len(own) - size + 1):
+                if tuple(own[i : i + size]) in runs:
+                    hit.update(range(i, i + size))
+                    found.add("" if item is None else str(item))
+        return len(own), sorted(hit), sorted(found)
+
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    # A column named like a result is replaced.
+    table = spark.createDataFrame(docs, "doc_id long, text string, hit_items string")
+    for block in (20, 1000):
+        found = decontaminate.find_benchmark_text(table, benchmark, window=4, block=block).collect()
+        assert len(found) == len(docs)
+        assert all((r["n_words"], r["hit_words"], r["hit_items"]) == plain(r["text"]) for r in found)
+    none = decontaminate.contamination(table, benchmark.limit(0)).collect()
+    assert len(none) == len(docs) and not any(r["contaminated"] for r in none)
+    assert decontaminate.contamination(table.limit(0), benchmark).count() == 0
+
+
+def test_fingerprints_equal_a_plain_majority_of_bits():
+    dice = random.Random(10)
+    for size in [0, 1, 2, 3, 4, 5, 9, 200]:
+        text = " \n".join(dice.choices(["Ab", "c", "é", "DD"], k=size))
+        words = "".join(c.lower() if c.isascii() else c for c in text).split()
+        runs = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run, seed=42) for run in runs]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.fingerprint(text) % (1 << 64) == want
+    assert near_duplicates.fingerprint(None) == 0
+
+
+def test_line_rule_counts_equal_a_plain_count(spark):
+    dice = random.Random(11)
+    texts = ["".join(dice.choices(["ab", "c#", "|", " ", " ", "\n", "\t", "é"], k=dice.randint(0, 250))) for _ in range(80)]
+    texts += [None, "", "x\n" * 100_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    marks = spark.createDataFrame([], "doc_id long, quality int")
+    untaught = line_rules.fit_line_model(docs, marks)
+    for row in line_rules.label_documents(docs, untaught).collect():
+        text = texts[row["doc_id"]] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        inside = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if line.strip(" \t\n\r\v\f")]
+        failed = len(words) < 50 or 100 * len(inside) > 50 * len(words)
+        assert (row["n_words"], row["word_chars"]) == (len(words), sum(map(len, words)))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
+        assert row["n_repeat_words"] == len(inside) and row["base_failed"] == failed
+        assert not (failed and row["kept"])

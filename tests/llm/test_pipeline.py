@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
+from stratum.llm.texts import released_results, stored
+from stratum.session import checkpoint_root
 
 PROSE = "The {} boat left the harbour at noon while {} gulls circled over the {} pier and nobody waved back."
 
@@ -29,3 +33,16 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert "lanterns" not in found[23]["text"] and "[EMAIL]" in found[24]["text"]
     ids = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
     assert ids.where("round_trip and n_ids > 0").count() == len(found)
+
+
+def test_only_the_last_stored_result_stays(spark):
+    folder = checkpoint_root(spark)
+    earlier = stored(spark.range(3))
+    before = set(os.listdir(folder))
+    with released_results(spark) as release:
+        rows = spark.range(10)
+        for _ in range(3):
+            rows = stored(stored(rows).where("id > 0"))
+            release()
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert rows.count() == 9 and earlier.count() == 3
