@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import decontaminate, jobs, language_id, near_duplicates, personal_data, piece_codes
-from stratum.llm.texts import stored
+from stratum.llm.texts import released_results, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    Only the result of the last stage stays in the checkpoint folder.
+    """
     docs = jobs.table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
+    with released_results(spark) as release:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir))
+            release()
     return docs
