@@ -26,7 +26,6 @@ from stratum.plans.refresh import (
     ingest_new_lines,
     merge_files,
     merged_means,
-    refresh_with_origin,
     source_tag,
     withdraw_file,
     write_bronze_from_records,
@@ -136,7 +135,7 @@ def withdraw_landed_file(spark: SparkSession, data_dir: str, file_path: str = WI
 
     Equal rows that other files delivered stay.  One row per table and group.
     """
-    refresh_with_origin(spark, lines(spark, data_dir), LAYOUT, STUDENTS)
+    full_refresh(spark, lines(spark, data_dir), LAYOUT, STUDENTS)
     stored = withdraw_file(spark, file_path, LAYOUT, STUDENTS)
     parts = [
         stored[name].select(

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratum.operators.changes import repeated_files
 from stratum.plans.layers import bronze, bronze_from_lines, gold, silver, source_columns
@@ -25,6 +26,7 @@ from stratum.sources.tables import (
     append_rows,
     create_layers,
     read_table,
+    read_unlisted,
     stored_rows,
     write_table,
 )
@@ -37,9 +39,13 @@ def _count(df: DataFrame) -> int:
 def write_bronze_from_lines(
     spark: SparkSession, lines: DataFrame, layout: Layout, spec=STUDENTS, at: dt.datetime | None = None
 ) -> DataFrame:
-    """Overwrite the Bronze table from landed lines; return the stored table."""
+    """Overwrite the Bronze table from landed lines; return the stored table.
+
+    Its files also hold each row's ``file_path``, see ``withdraw_file``.
+    """
     create_layers(spark, layout)
-    write_table(bronze_from_lines(lines, spec, at), layout.bronze, layout.table_format)
+    keep = _origin(layout)
+    write_table(bronze_from_lines(lines, spec, at, keep), layout.bronze, layout.table_format, keep)
     return read_table(spark, layout.bronze)
 
 
@@ -55,9 +61,13 @@ def write_bronze_from_records(
 def write_silver(
     spark: SparkSession, bronze_df: DataFrame, layout: Layout, spec=STUDENTS, at: dt.datetime | None = None
 ) -> DataFrame:
-    """Overwrite the Silver table from Bronze; return the stored table."""
+    """Overwrite the Silver table from Bronze; return the stored table.
+
+    A ``file_path`` of the rows goes to the table's files only.
+    """
     create_layers(spark, layout)
-    write_table(silver(bronze_df, spec, at), layout.silver, layout.table_format)
+    keep = [c for c in _origin(layout) if c in bronze_df.columns]
+    write_table(silver(bronze_df, spec, at, keep), layout.silver, layout.table_format, keep)
     return read_table(spark, layout.silver)
 
 
@@ -105,7 +115,8 @@ def full_refresh(
     """
     create_layers(spark, layout)
     b = write_bronze_from_lines(spark, lines, layout, spec, at)
-    s = write_silver(spark, b, layout, spec, at)
+    traced = read_unlisted(spark, layout.bronze, ORIGIN) if _origin(layout) else b
+    s = write_silver(spark, traced, layout, spec, at)
     g = write_gold(spark, s, layout, spec)
     if export is not None:
         export(g)
@@ -162,23 +173,13 @@ def refresh_from_csv(
     )
 
 
-def refresh_with_origin(
-    spark: SparkSession, lines: DataFrame, layout: Layout = Layout(), spec=STUDENTS, at: dt.datetime | None = None
-) -> dict[str, DataFrame]:
-    """A full refresh whose Bronze and Silver rows also carry their ``file_path``.
-
-    With it, ``withdraw_file`` can tell a file's rows from equal rows of others.
-    Returns the stored Gold tables.
-    """
-    create_layers(spark, layout)
-    write_table(bronze_from_lines(lines, spec, at, keep=ORIGIN), layout.bronze, layout.table_format)
-    rows = silver(read_table(spark, layout.bronze), spec, at, keep=ORIGIN)
-    write_table(rows, layout.silver, layout.table_format)
-    return write_gold(spark, read_table(spark, layout.silver), layout, spec)
+# What the files of Bronze and Silver hold, besides the tables' columns, to trace a row.
+ORIGIN = StructType().add("file_path", "string")
 
 
-# What Bronze and Silver keep to trace a row to its file.
-ORIGIN = ("file_path",)
+def _origin(layout: Layout) -> list[str]:
+    # Other formats than Parquet admit no columns besides the table's own.
+    return ORIGIN.names if layout.table_format == "parquet" else []
 
 
 def withdraw_file(
@@ -186,14 +187,16 @@ def withdraw_file(
 ) -> dict[str, DataFrame]:
     """Take one landed file's rows out of Bronze, Silver and all Gold tables.
 
-    The tables must come from ``refresh_with_origin``.  Every step runs each time,
-    so a rerun after a stop completes the withdrawal, and withdrawing a file again
-    or one that never landed leaves the same rows.  Rows of unknown origin stay.
-    Returns the stored Gold tables.
+    For Parquet tables made from landed lines, by a refresh or a stream that keeps
+    ``file_path``.  Every step runs each time, so a rerun after a stop completes the
+    withdrawal, and withdrawing a file again or one that never landed leaves the same
+    rows.  Rows of unknown origin stay.  Returns the stored Gold tables.
     """
+    if layout.table_format != "parquet":
+        raise ValueError(f"{layout.table_format} tables don't record the file of a row")
     for name in (layout.bronze, layout.silver):
-        others = read_table(spark, name).where(~F.col("file_path").eqNullSafe(file_path))
-        write_table(others, name, layout.table_format)
+        others = read_unlisted(spark, name, ORIGIN).where(~F.col("file_path").eqNullSafe(file_path))
+        write_table(others, name, layout.table_format, ORIGIN.names)
     return write_gold(spark, read_table(spark, layout.silver), layout, spec)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stratum.session import checkpoint_root, run_token, shared_root
 
@@ -29,22 +30,65 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/_tables/{'.'.join(schema_and_table)}"
 
 
-def write_table(df: DataFrame, name: str, table_format: str = "parquet") -> None:
+def write_table(
+    df: DataFrame, name: str, table_format: str = "parquet", unlisted: Sequence[str] = ()
+) -> None:
     """Create or fully replace a table, its schema included.
 
     The rows go to a new folder, and only then does the name point to it.  So a
     table can be rebuilt from itself, readers of the old version keep their rows,
-    a stop leaves the old version in place, and sessions that know nothing of each
-    other never meet in one folder.  ``remove_old_versions`` frees the space.
+    a stop while rows are written leaves the old version in place, and sessions that
+    know nothing of each other never meet in one folder.  A stop in the moment when
+    the name changes over can leave no table; a rerun mends it.
+    ``remove_old_versions`` frees the space.
+
+    ``unlisted`` columns are stored with the rows without being columns of the table;
+    ``read_unlisted`` reads them.  They need a format that finds columns by name in
+    each file, as Parquet does.
     """
     spark = df.sparkSession
     folder = f"{table_folder(spark, name)}/{run_token()}"
     df.write.format(table_format).save(folder)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=folder, source=table_format, schema=df.schema)
+    _point_to(folder, name, df.drop(*unlisted).schema, spark, table_format)
     _versions.setdefault(name, []).append(folder)
 
 
+def _point_to(folder: str, name: str, schema: StructType, spark: SparkSession, table_format: str = "parquet") -> None:
+    # Parts that add_part puts into folders of their own belong to the table too.
+    nested = {"recursiveFileLookup": "true"} if table_format == "parquet" else {}
+    spark.catalog.createTable(name, path=folder, source=table_format, schema=schema, **nested)
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    return about.where("col_name = 'Location'").first()["data_type"]
+
+
+def read_unlisted(spark: SparkSession, name: str, unlisted: StructType) -> DataFrame:
+    """A Parquet table with columns that only its files hold; NULL in files without them."""
+    listed = [f for f in spark.table(name).schema if f.name not in unlisted.names]
+    reader = spark.read.schema(StructType([*unlisted, *listed])).option("recursiveFileLookup", "true")
+    return reader.parquet(_location(spark, name))
+
+
+def open_table(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Make a Parquet table if there is none, in a folder that any session finds again."""
+    if not table_exists(spark, name):
+        _point_to(f"{table_folder(spark, name)}/rows", name, schema, spark)
+
+
+def add_part(df: DataFrame, name: str, part: str) -> None:
+    """Add rows to a Parquet table as a named part; adding a part again replaces it.
+
+    Columns that the table does not have stay unlisted.  Sessions that have read the
+    table see the new rows after ``REFRESH TABLE``.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{_location(spark, name)}/{part}")
+    spark.catalog.refreshTable(name)
+
+
 def remove_old_versions(spark: SparkSession, name: str, keep: int = 1) -> None:
     """Delete all but the last ``keep`` versions of a table that this process wrote."""
     written = _versions.get(name, [])

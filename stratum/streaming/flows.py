@@ -4,9 +4,9 @@ A stream of landed lines (``file_path``, ``line_no``, ``line``,
 ``landed_at``) flows through the same binding, normalization and Silver
 rules as the batch jobs; only the sinks differ:
 
-* row streams (Bronze, Silver, quarantined lines) go to file sinks, whose
-  metadata log and checkpoint make every row land exactly once, also across
-  restarts;
+* row streams (Bronze, Silver, quarantined lines) append to tables, those of
+  the batch jobs included; every micro-batch is a part that a rerun replaces,
+  so each row lands exactly once, also across restarts;
 * aggregate streams keep their groups in the checkpointed state store and
   publish the full, current result each micro-batch, replacing the served
   copy, so a restart neither loses nor double-counts rows.
@@ -17,6 +17,7 @@ shared checkpoint directory (``stratum.session.checkpoint_location``).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from stratum.operators.marts import mean_by
 from stratum.plans.layers import bronze_from_lines, silver
 from stratum.presets.students import INGESTION_COLUMN, MEASURE, STUDENTS
 from stratum.sources.landed import LINE_SCHEMA, extract_date, parse_errors
-from stratum.sources.tables import table_folder, write_table
+from stratum.sources.tables import add_part, open_table, table_folder, write_table
 
 # ----------------------------------------------------------- sources
 
@@ -126,17 +127,26 @@ def _start(writer, checkpoint: str, available_now: bool, name: str | None) -> St
 def start_append(
     df: DataFrame, table: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Append a row stream to a table, exactly once; read it with ``streamed_rows``."""
-    folder = f"{table_folder(df.sparkSession, table)}/rows"
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", folder)
-    return _start(writer, checkpoint, available_now, name)
+    """Append a row stream to a table, each row once; read it with ``streamed_rows``.
+
+    The table may be one that a batch job has written, such as Bronze; a missing one is
+    made.  Each micro-batch is a part of its own, which replaces itself if it runs again
+    after a restart.  A batch job that replaces the table drops the streamed rows: run it
+    while the stream is stopped, over all lines that the stream has read.
+    """
+    open_table(df.sparkSession, table, df.schema)
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        add_part(batch, table, f"stream_{stream}_{epoch_id}")
+
+    return _start(df.writeStream.foreachBatch(publish), checkpoint, available_now, name)
 
 
 def streamed_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The rows a stream has appended so far; also registers the table."""
-    folder = f"{table_folder(spark, table)}/rows"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.catalog.createTable(table, path=folder, source="parquet")
+    """The rows of a table that a stream appends to, as far as it has come."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def start_snapshot(

@@ -9,14 +9,15 @@ import sys
 from pathlib import Path
 
 from stratum.plans.refresh import (
+    full_refresh,
     ingest_new_lines,
     merge_files,
     merged_means,
-    refresh_with_origin,
     withdraw_file,
 )
-from stratum.presets.students import Layout
+from stratum.presets.students import SILVER_COLUMNS, Layout
 from stratum.sources.tables import table_folder, write_table
+from stratum.streaming import flows
 
 ROOT = Path(__file__).resolve().parents[1]
 JOB = """
@@ -94,7 +95,7 @@ def test_lines_that_come_later_are_loaded_alone(spark):
 def test_a_withdrawn_file_leaves_equal_rows_of_others(spark):
     layout = Layout(bronze_schema="back_bronze", silver_schema="back_silver", gold_schema="back_gold")
     # Both files hold the same three rows; b.csv has two more.
-    refresh_with_origin(spark, landed(spark, {"a.csv": 5, "b.csv": 7}), layout)
+    full_refresh(spark, landed(spark, {"a.csv": 5, "b.csv": 7}), layout)
     for file, left in (("never.csv", 8), ("a.csv", 5), ("a.csv", 5)):
         gold = withdraw_file(spark, file, layout)
         assert spark.table(layout.bronze).count() == spark.table(layout.silver).count() == left
@@ -102,3 +103,26 @@ def test_a_withdrawn_file_leaves_equal_rows_of_others(spark):
         assert [r["n"] for r in gold["agg_exam_by_gender"].collect()] == [left]
     # Exam scores 62 to 66 remain.
     assert gold["agg_exam_by_gender"].first()["avg_exam"] == 64.0
+
+
+def test_streams_append_to_the_tables_of_batch_jobs(spark, tmp_path):
+    layout = Layout(bronze_schema="mix_bronze", silver_schema="mix_silver", gold_schema="mix_gold")
+    full_refresh(spark, landed(spark, {"a.csv": 5}), layout)
+    landing = str(tmp_path / "landing")
+    sinks = {layout.bronze: flows.bronze_stream, layout.silver: flows.silver_stream}
+
+    def stream():
+        for name, build in sinks.items():
+            rows = build(flows.read_landed_lines(spark, landing), keep=("file_path",))
+            flows.run_to_end(flows.start_append(rows, name, str(tmp_path / name)))
+        return [sorted(r["Exam_Score"] for r in flows.streamed_rows(spark, name).collect()) for name in sinks]
+
+    landed(spark, {"b.csv": 7}).coalesce(1).write.parquet(landing)
+    both = sorted([62, 63, 64] + [62, 63, 64, 65, 66])
+    assert stream() == stream() == [both, both]
+    landed(spark, {"c.csv": 3}).coalesce(1).write.mode("append").parquet(landing)
+    assert stream() == [sorted([*both, 62])] * 2
+    assert spark.table(layout.silver).columns == list(SILVER_COLUMNS)
+    withdraw_file(spark, "b.csv", layout)
+    left = [sorted(r["Exam_Score"] for r in spark.table(name).collect()) for name in sinks]
+    assert left == [[62, 62, 63, 64]] * 2
