@@ -21,6 +21,7 @@ from stratum.operators.marts import (
     risk_rate,
     sample_stratified,
 )
+from stratum.operators.release import coarsened
 from stratum.presets.students import AGGREGATES, CORR_FEATURES, MEASURE, SOURCE_COLUMNS
 
 QUANTILES = (("p10", 0.1), ("median", 0.5), ("p90", 0.9))
@@ -96,6 +97,24 @@ def exam_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_intervals(silver_records(spark, data_dir), AGGREGATES, MEASURE)
 
 
+# What others may know about a student.
+IDENTIFYING = (
+    "Gender",
+    "School_Type",
+    "Family_Income",
+    "Parental_Education_Level",
+    "Distance_from_Home",
+    "Learning_Disabilities",
+    "Previous_Scores",
+)
+
+
+def anonymous_release(spark: SparkSession, data_dir: str, least: int = 10) -> DataFrame:
+    """Student rows for research, in which every student looks like nine others or more."""
+    rows = silver_records(spark, data_dir).select(*IDENTIFYING, "Hours_Studied", "Attendance", "Exam_Score")
+    return coarsened(rows, IDENTIFYING, least)
+
+
 # ------------------------------------------------------ DuckDB text
 
 MEAN_EXAM_CUBE_SQL = (
