@@ -5,9 +5,10 @@ the one it predicts, and the block before it; so windows overlap, but every toke
 is scored once.  Attention mixes what came before into a choice among a few
 token distributions, whose mixture is the prediction.
 
-The weights follow the gradient in numpy on a bounded sample of texts.  The token
-distributions are then estimated from every token of all training texts, and so
-is how often each word occurs.
+All training texts teach it, whole.  The weights get their starting values on the
+driver from a few texts.  Then every task follows the gradient over all of its own
+texts, and the mean of what the tasks learned is kept.  The token distributions are
+estimated from every token on the way, and so is how often each word occurs.
 """
 
 from __future__ import annotations
@@ -90,6 +91,11 @@ class AttentionModel(NamedTuple):
     choices: np.ndarray  # per id, its chance in each of the token distributions
 
 
+def in_rows(model: AttentionModel) -> np.ndarray:
+    """All weights as rows as wide as an input vector; the input vectors come first."""
+    return np.concatenate([w.reshape(-1, model.inputs.shape[1]) for w in model[:-1]])
+
+
 def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, ...]:
     """Blocks of (previous tokens, tokens, whether there is one, the block before)."""
     counts = np.array([-(-len(ids) // BLOCK) for ids in texts])
@@ -107,6 +113,8 @@ def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, ...]:
         there[low : low + len(ids)] = True
         at += blocks
     shape = (total, BLOCK)
+    # Where there is no token, any that has a place in the token distributions will do.
+    wanted = np.minimum(wanted, start - 1)
     return given.reshape(shape), wanted.reshape(shape), there.reshape(shape), before
 
 
@@ -115,9 +123,12 @@ CAUSAL = np.concatenate(
 ).astype(np.float32)
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+def flat(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
+def turned(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
 
 
 class Reader:
@@ -136,8 +147,6 @@ class Reader:
         self.places = np.exp(model.places + CAUSAL)
         width, self.choices = model.output.shape
         self.every = np.ones((self.choices, 1), np.float32)
-        noise = np.random.default_rng(3).exponential(size=at_once * BLOCK * self.choices + NOISE)
-        self.noise = (1 / np.maximum(noise, 1e-9)).astype(np.float32)
 
         def space(*shape: int) -> np.ndarray:
             return np.empty((at_once, *shape), np.float32)
@@ -152,11 +161,6 @@ class Reader:
             space(BLOCK, self.choices),
         )
 
-    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Blocks whose tokens all have a place in the token distributions."""
-        given, wanted, there, before = windows(texts, self.start)
-        return given, np.minimum(wanted, self.start - 1), there, before
-
     def choices_made(self, blocks: tuple[np.ndarray, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For some blocks at a time: the first one's number and two values per token.
 
@@ -193,7 +197,7 @@ class Reader:
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of every id of the texts, each given what precedes it."""
-        blocks = self.windows(texts)
+        blocks = windows(texts, self.start)
         there = blocks[2]
         chances = np.ones(there.size, np.float32)
         for low, chosen, shares in self.choices_made(blocks):
@@ -201,25 +205,111 @@ class Reader:
             chances[low * BLOCK : low * BLOCK + len(own)] = own
         return np.log10(chances[there.ravel()]).astype(np.float64)
 
-    def add_choices(self, texts: list[np.ndarray], totals: np.ndarray) -> None:
-        """Add each token of the texts to ``totals``, under one distribution.
 
-        It is drawn by how likely the token was chosen from each, so sums over many
-        tokens are as if every token had been split.  Weights divided by exponential
-        noise are greatest as often as their share says.  The same texts give the
-        same draws.
+class Learner:
+    """Improves a model's weights step by step along the gradient (Adam)."""
+
+    def __init__(self, weights: dict[str, np.ndarray], rate: float = 0.02):
+        self.weights, self.rate = weights, rate
+        self.first = {k: np.zeros_like(w) for k, w in weights.items()}
+        self.second = {k: np.zeros_like(w) for k, w in weights.items()}
+        self.steps = 0
+        self.drawn = np.empty(0, np.float32)
+
+    def step(self, table: np.ndarray, blocks: tuple[np.ndarray, ...], rows: np.ndarray, slower: float) -> np.ndarray:
+        """Follow the gradient of some blocks, at ``slower`` times the rate.
+
+        Returns, for each of their tokens, how likely it came from each of the token
+        distributions in ``table``; zeros where there is no token.
+        """
+        w, n = self.weights, len(rows)
+        given, wanted, there, before = blocks
+        seen = np.concatenate([given[before[rows]], given[rows]], axis=1)
+        x = w["inputs"].take(seen, axis=0)
+        all_x, now = flat(x), flat(x[:, BLOCK:])
+        q, k, v = ((y @ w[name]).reshape(n, -1, y.shape[1]) for y, name in ((now, "query"), (all_x, "key"), (all_x, "value")))
+        # Attention and hidden values are bounded, so their exponentials don't overflow.
+        a = q @ turned(k) + w["places"]
+        a = np.exp(np.clip(a, -MOST_FIT, MOST_FIT, out=a) + CAUSAL)
+        a /= np.einsum("nij->ni", a)[..., None]
+        h = np.tanh(flat(a @ v) + now @ w["direct"])
+        g = np.exp(h @ w["output"])
+        every = np.ones((g.shape[1], 1), np.float32)
+        g *= there[rows].reshape(-1, 1) / (g @ every)
+        fit = table.take(wanted[rows].ravel(), axis=0) * g
+        fit /= np.maximum(fit @ every, 1e-30)
+
+        dz = (fit - g) / n
+        du = dz @ w["output"].T * (1 - h * h)
+        dh = du.reshape(n, BLOCK, -1)
+        da = dh @ turned(v)
+        ds = a * (da - np.einsum("nij,nij->ni", a, da)[..., None])
+        dq, dk, dv = flat(ds @ k), flat(turned(ds) @ q), flat(turned(a) @ dh)
+        dx = (dk @ w["key"].T + dv @ w["value"].T).reshape(x.shape)
+        dx[:, BLOCK:] += (dq @ w["query"].T + du @ w["direct"].T).reshape(n, BLOCK, -1)
+        # Sorted by id, the parts of each input vector's gradient are added up in runs.
+        order = np.argsort(seen, axis=None, kind="stable")
+        ids = seen.ravel()[order]
+        runs = np.flatnonzero(np.diff(ids, prepend=-1))
+        self.move(
+            {
+                "query": now.T @ dq,
+                "key": all_x.T @ dk,
+                "value": all_x.T @ dv,
+                "direct": now.T @ du,
+                "output": h.T @ dz,
+                "places": ds.sum(0),
+                "inputs": np.add.reduceat(flat(dx).take(order, axis=0), runs, axis=0),
+            },
+            ids[runs],
+            slower,
+        )
+        return fit
+
+    def move(self, gradients: dict[str, np.ndarray], touched: np.ndarray, slower: float) -> None:
+        """Take a step; of the input vectors, only those ``touched`` have a gradient."""
+        self.steps += 1
+        speed = self.rate * min(1, self.steps / 100) * slower
+        for name, gradient in gradients.items():
+            at = touched if name == "inputs" else slice(None)
+            first = self.first[name][at] = 0.9 * self.first[name][at] + 0.1 * gradient
+            second = self.second[name][at] = 0.99 * self.second[name][at] + 0.01 * gradient**2
+            self.weights[name][at] += speed * first / (np.sqrt(second) + 1e-6)
+        np.clip(self.weights["output"], -MOST_OUTPUT, MOST_OUTPUT, out=self.weights["output"])
+
+    def read(
+        self, texts: list[np.ndarray], table: np.ndarray, counted: np.ndarray, uses: np.ndarray, batch: int = 64
+    ) -> None:
+        """Learn from some texts; steps get smaller the more there have been.
+
+        Adds each token to ``counted``, under one distribution.  It is drawn by how
+        likely the token came from each, so sums over many tokens are as if every
+        token had been split.  Shares times inverse exponential noise are greatest as
+        often as the share says.  Adds to ``uses`` how often each row of weights, see
+        ``in_rows``, was used.  The same texts in the same order give the same results.
         """
-        blocks = self.windows(texts)
-        wanted, there = blocks[1].ravel(), blocks[2].ravel()
-        dice = np.random.default_rng(len(wanted))
+        ids, choices = table.shape
+        blocks = windows(texts, ids)
+        given, wanted, there, _ = blocks
+        dice = np.random.default_rng(self.steps)
+        order = dice.permutation(np.arange(1, len(given)))
         cells = []
-        for low, chosen, shares in self.choices_made(blocks):
-            tokens = slice(low * BLOCK, low * BLOCK + len(chosen))
-            shares *= chosen
+        for low in range(0, len(order), batch):
+            rows = order[low : low + batch]
+            fit = self.step(table, blocks, rows, 1 / math.sqrt(max(1, self.steps / 100)))
             at = dice.integers(NOISE)
-            shares *= self.noise[at : at + shares.size].reshape(shares.shape)
-            cells.append((wanted[tokens] * self.choices + shares.argmax(1))[there[tokens]])
-        np.add.at(totals.reshape(-1), np.concatenate(cells), 1.0)
+            fit *= self.noise(fit.size)[at : at + fit.size].reshape(fit.shape)
+            cells.append((wanted[rows].ravel() * choices + fit.argmax(1))[there[rows].ravel()])
+        np.add.at(counted.reshape(-1), np.concatenate(cells), 1.0)
+        uses[: ids + 1] += np.bincount(given[there], minlength=ids + 1)
+        uses[ids + 1 :] += there.sum()
+
+    def noise(self, size: int) -> np.ndarray:
+        """Inverse exponential noise, in which stretches of ``size`` may begin at NOISE places."""
+        if len(self.drawn) < size + NOISE:
+            drawn = np.random.default_rng(3).exponential(size=size + NOISE)
+            self.drawn = (1 / np.maximum(drawn, 1e-9)).astype(np.float32)
+        return self.drawn
 
 
 def train_attention(
@@ -233,9 +323,9 @@ def train_attention(
     prior: float = 200.0,
     seed: int = 5,
 ) -> AttentionModel:
-    """Fit the model to sample texts; ``usual`` is each id's share of all tokens.
+    """Fit a model to a few texts; ``usual`` is each id's share of all tokens.
 
-    Weights follow the gradient (Adam).  The token distributions are re-estimated
+    ``width`` is a power of two.  Weights follow the gradient (Adam).  The token distributions are re-estimated
     from the tokens each was chosen for, on top of ``prior`` tokens spread as usual.
     """
     random = np.random.default_rng(seed)
@@ -257,59 +347,16 @@ def train_attention(
     table = (table / table.sum(0)).astype(np.float32)
     if not texts:
         return AttentionModel(**weights, choices=np.repeat(usual[:, None], choices, 1).astype(np.float32))
-    given, wanted, there, before = windows(texts, ids)
-    wanted = np.minimum(wanted, ids - 1)
-    first = {k: np.zeros_like(w) for k, w in weights.items()}
-    second = {k: np.zeros_like(w) for k, w in weights.items()}
-    step, last = 0, rounds * -(-(len(given) - 1) // batch)
+    blocks = windows(texts, ids)
+    learner = Learner(weights, rate)
+    last = rounds * -(-(len(blocks[0]) - 1) // batch)
     for _ in range(rounds):
         counted = np.zeros((ids, choices), np.float32)
-        order = random.permutation(np.arange(1, len(given)))
+        order = random.permutation(np.arange(1, len(blocks[0])))
         for low in range(0, len(order), batch):
             rows = order[low : low + batch]
-            w = weights
-            seen = np.concatenate([given[before[rows]], given[rows]], axis=1)
-            x = w["inputs"][seen]
-            now = x[:, BLOCK:]
-            q, k, v = now @ w["query"], x @ w["key"], x @ w["value"]
-            fits = q @ k.transpose(0, 2, 1) + w["places"]
-            a = softmax(np.clip(fits, -MOST_FIT, MOST_FIT) + CAUSAL)
-            h = np.tanh(a @ v + now @ w["direct"])
-            g = softmax(h @ w["output"])
-            fit = g * table[wanted[rows]]
-            fit = fit / fit.sum(-1, keepdims=True) * there[rows][..., None]
-            np.add.at(counted, wanted[rows], fit)
-            dz = (fit - g * there[rows][..., None]) / len(rows)
-            du = dz @ w["output"].T * (1 - h * h)
-            da = du @ v.transpose(0, 2, 1)
-            ds = a * (da - (a * da).sum(-1, keepdims=True))
-            dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ du
-            dx = dk @ w["key"].T + dv @ w["value"].T
-            dx[:, BLOCK:] += dq @ w["query"].T + du @ w["direct"].T
-
-            def outer(left, right):
-                return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-
-            touched, where = np.unique(seen, return_inverse=True)
-            inputs = np.zeros((len(touched), width), np.float32)
-            np.add.at(inputs, where.ravel(), dx.reshape(-1, width))
-            up = {
-                "query": outer(now, dq),
-                "key": outer(x, dk),
-                "value": outer(x, dv),
-                "direct": outer(now, du),
-                "output": outer(h, dz),
-                "places": ds.sum(0),
-                "inputs": inputs,
-            }
-            step += 1
-            for name, gradient in up.items():
-                at = touched if name == "inputs" else slice(None)
-                first[name][at] = 0.9 * first[name][at] + 0.1 * gradient
-                second[name][at] = 0.99 * second[name][at] + 0.01 * gradient**2
-                speed = rate * min(1, step / 100) * (1 - step / (last + 1))
-                weights[name][at] += speed * first[name][at] / (np.sqrt(second[name][at]) + 1e-6)
-            np.clip(weights["output"], -MOST_OUTPUT, MOST_OUTPUT, out=weights["output"])
+            fit = learner.step(table, blocks, rows, 1 - (learner.steps + 1) / (last + 1))
+            np.add.at(counted, blocks[1][rows].ravel(), fit)
         table = counted + prior * usual[:, None]
         table = (table / table.sum(0)).astype(np.float32)
     return AttentionModel(**weights, choices=table)
@@ -386,26 +433,39 @@ def chosen_tokens(
 ) -> np.ndarray:
     """How many tokens of all texts each distribution was likely chosen for, by id.
 
+    The same pass teaches ``model``, whose weights change in place: every task follows
+    the gradient over its own texts, and the changes are averaged by how many tokens
+    used a weight.  So an id's vector learns wherever the id occurs.
+
     Every task adds up its own texts; Spark adds up the tasks' sums in two rounds, in
-    parts that each hold some of the ids.
+    parts that each hold some of the rows.  A row has an id's tokens by distribution,
+    then some weights' changes times their uses, then these uses.
     """
     shared = texts.sparkSession.sparkContext.broadcast((ranks, tuple(model)))
-    shape, parts = model.choices.shape, 64
+    ids, choices = model.choices.shape
+    start = in_rows(model)
+    shape, parts = (len(start), choices + start.shape[1] + 1), 64
 
     def count(batches):
         ranks, arrays = shared.value
-        subwords, reader = Subwords(ranks), Reader(AttentionModel(*arrays))
-        totals, group, size = np.zeros(shape), [], 0
+        # Tasks may share the broadcast arrays, so each learns on copies.
+        own = AttentionModel(*map(np.copy, arrays))
+        subwords, learner = Subwords(ranks), Learner(dict(zip(own._fields[:-1], own, strict=False)))
+        totals = np.zeros(shape)
+        counted, uses = np.zeros(own.choices.shape), totals[:, -1]
+        group, size = [], 0
         for batch in batches:
             for text in batch.column(0):
                 text = text.as_py()
                 group.append(subwords.of(lower_words(text))[0])
                 size += len(text or "")
                 if size >= characters:
-                    reader.add_choices(group, totals)
+                    learner.read(group, own.choices, counted, uses)
                     group, size = [], 0
         if group:
-            reader.add_choices(group, totals)
+            learner.read(group, own.choices, counted, uses)
+        totals[:ids, :choices] = counted
+        totals[:, choices:-1] = (in_rows(own) - in_rows(AttentionModel(*arrays))) * uses[:, None]
         lane = TaskContext.get().partitionId() % parts
         yield from packed(((part, totals[part::parts]) for part in range(parts)), lane)
 
@@ -440,10 +500,16 @@ def chosen_tokens(
         sums = sums.repartition(*keys).mapInArrow(add, kind)
     totals = np.zeros(shape)
     for row in sums.collect():
-        ids = np.frombuffer(row["ids"], np.int32) * parts + row["part"]
-        totals[ids] = np.frombuffer(row["sums"], np.float32).reshape(-1, shape[1])
+        at = np.frombuffer(row["ids"], np.int32) * parts + row["part"]
+        totals[at] = np.frombuffer(row["sums"], np.float32).reshape(-1, shape[1])
     shared.unpersist()
-    return totals
+    changed = start + totals[:, choices:-1] / np.maximum(totals[:, -1:], 1)
+    low = 0
+    for weights in model[:-1]:
+        high = low + weights.size // start.shape[1]
+        weights[...] = changed[low:high].reshape(weights.shape)
+        low = high
+    return totals[:ids, :choices]
 
 
 def learn(
@@ -457,10 +523,11 @@ def learn(
 ) -> Knowledge:
     """Train on all texts; ``counts`` are their word counts.
 
-    The weights come from about ``sample`` texts, of longer ones from ``longest``
-    characters that begin anywhere; the token distributions come from all texts,
-    whole, on top of ``prior`` tokens spread as usual and half a token for every id.  Words making up
-    ``share`` of them or more, so at most 1 / share, are kept at hand.
+    The weights start from about ``sample`` texts, of longer ones from ``longest``
+    characters that begin anywhere.  Then they learn from all texts, whole, as do the
+    token distributions, on top of ``prior`` tokens spread as usual and half a token for
+    every id.  Words making up ``share`` of all or more, so at most 1 / share, are kept
+    at hand.
     """
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= max(totals[0] * share, 2)).collect()

@@ -253,6 +253,17 @@ def test_long_texts_teach_the_weights(spark):
     assert np.abs(fitted[0] - fitted[1]).max() > 0.01
 
 
+def test_all_texts_teach_the_weights(spark):
+    ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    fitted = []
+    # Both have the same words, and the starting values see none of them: only their order differs.
+    for text in ("apple melon " * 3000, "apple " * 3000 + "melon " * 3000):
+        docs = spark.createDataFrame([(i, text) for i in range(4)], "doc_id long, text string")
+        model = attention_lm.learn(docs, attention_lm.word_counts(docs), ranks, longest=0).model
+        fitted.append(np.concatenate([model.inputs.ravel(), model.key.ravel(), model.output.ravel()]))
+    assert np.isfinite(fitted).all() and np.abs(fitted[0] - fitted[1]).max() > 0.01
+
+
 def test_languages_and_texts_without_letters(spark, odd):
     words = {"aa": "kalo miru sato neka", "bb": "xwyz qprt vvgh zzkx"}
     rows = [(i, " ".join(random.Random(i).choices(words[k].split(), k=30)), k) for i in range(60) for k in words]
