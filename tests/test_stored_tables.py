@@ -8,6 +8,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+from stratum.plans import refresh
 from stratum.plans.refresh import (
     full_refresh,
     ingest_new_lines,
@@ -16,7 +17,7 @@ from stratum.plans.refresh import (
     withdraw_file,
 )
 from stratum.presets.students import SILVER_COLUMNS, Layout
-from stratum.sources.tables import table_folder, write_table
+from stratum.sources.tables import append_rows, table_folder, write_table
 from stratum.streaming import flows
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -92,6 +93,28 @@ def test_lines_that_come_later_are_loaded_alone(spark):
     assert sorted(r["line_no"] for r in stored.collect()) == [2, 3, 4, 5, 6, 7]
 
 
+def test_only_files_stored_in_part_are_compared_line_by_line(spark, monkeypatch):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS merges")
+    table, plans = "spark_catalog.merges.compared", []
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as if the tables were large
+
+    def append(df, *others):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        append_rows(df, *others)
+
+    monkeypatch.setattr(refresh, "append_rows", append)
+    try:
+        for files in ({"a.csv": 5}, {"a.csv": 5, "b.csv": 4}, {"a.csv": 7, "b.csv": 4, "c.csv": 3}):
+            stored = ingest_new_lines(spark, landed(spark, files), table)
+    finally:
+        spark.conf.set(threshold, before)
+    assert ["SortMergeJoin" in plan for plan in plans] == [False, False, True]
+    found = sorted((r["file_path"], r["line_no"]) for r in stored.collect())
+    assert found == [*(("a.csv", n) for n in range(2, 7)), ("b.csv", 2), ("b.csv", 3), ("c.csv", 2)]
+
+
 def test_a_withdrawn_file_leaves_equal_rows_of_others(spark):
     layout = Layout(bronze_schema="back_bronze", silver_schema="back_silver", gold_schema="back_gold")
     # Both files hold the same three rows; b.csv has two more.
