@@ -33,8 +33,10 @@ def changed_rows(old: DataFrame, new: DataFrame, columns: Sequence[str], keys: S
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """A digest of a row's values that tells NULL from text and columns from each other."""
-    return F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+    """A digest of 128 bits of a row's values that tells NULL from values and columns from each other."""
+    # Hashes pass over NULL, so whether there is a value is hashed too.
+    values = [part for c in columns for part in (F.isnull(c), F.col(c))]
+    return F.struct(*(F.xxhash64(F.lit(i), *values).alias(f"half{i}") for i in (1, 2)))
 
 
 def repeated_files(rows: DataFrame, columns: Sequence[str], within: str = "district") -> DataFrame:

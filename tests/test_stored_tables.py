@@ -9,6 +9,7 @@ import sys
 from pathlib import Path
 
 from stratum.plans import refresh
+from stratum.plans.layers import bronze_from_lines
 from stratum.plans.refresh import (
     full_refresh,
     ingest_new_lines,
@@ -115,6 +116,24 @@ def test_only_files_stored_in_part_are_compared_line_by_line(spark, monkeypatch)
     assert found == [*(("a.csv", n) for n in range(2, 7)), ("b.csv", 2), ("b.csv", 3), ("c.csv", 2)]
 
 
+def test_lines_are_parsed_once_to_leave_out_redeliveries(spark, monkeypatch):
+    layout = Layout(bronze_schema="once_bronze", silver_schema="once_silver", gold_schema="once_gold")
+    parsed = []
+
+    def parse(*args, **options):
+        parsed.append(args)
+        return bronze_from_lines(*args, **options)
+
+    monkeypatch.setattr(refresh, "bronze_from_lines", parse)
+    # b.csv repeats the first rows of a.csv.
+    found = refresh.refresh_without_redeliveries(spark, landed(spark, {"a.csv": 7, "b.csv": 5}), layout)
+    assert [tuple(r) for r in found.collect()] == [("b.csv", "a.csv", 3)]
+    assert len(parsed) == 1
+    assert spark.table(layout.bronze).count() == spark.table(layout.silver).count() == 5
+    withdraw_file(spark, "a.csv", layout)
+    assert spark.table(layout.bronze).isEmpty()
+
+
 def test_a_withdrawn_file_leaves_equal_rows_of_others(spark):
     layout = Layout(bronze_schema="back_bronze", silver_schema="back_silver", gold_schema="back_gold")
     # Both files hold the same three rows; b.csv has two more.
