@@ -3,7 +3,8 @@
 The model reads a text in blocks.  Each block sees itself, up to the token before
 the one it predicts, and the block before it; so windows overlap, but every token
 is scored once.  Attention mixes what came before into a choice among a few
-token distributions, whose mixture is the prediction.
+token distributions, whose mixture is the prediction.  Frequent words have ids of
+their own, so texts are shorter and the model sees more of them at once.
 
 All training texts teach it, whole.  The weights get their starting values on the
 driver from a few texts.  Then every task follows the gradient over all of its own
@@ -24,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from numpy.lib.stride_tricks import as_strided
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,10 @@ from pyspark.sql import functions as F
 from stratum.llm.texts import lower_words, per_group, sampled, small_batches, stored
 
 BLOCK = 16
+STRETCH = 8  # blocks that are learned from together, as neighbours share their keys and values
 MOST_OUTPUT, MOST_FIT = 4.0, 80.0  # bounds of output weights and attention
+SQUARINGS = 7
+LEAST = np.float32(1e-30)
 LN10 = math.log(10)
 END = b"\n"  # stands for the end of a text; no word contains it
 REMEMBERED = 400_000
@@ -42,8 +47,10 @@ class Subwords:
     """Subword ids of words, remembered; the end of a text has an id of its own."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.coder = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.coder = tiktoken.Encoding("words", pat_str=r" [^ ]+", mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values(), default=-1) + 1
+        self.begins = np.zeros(self.end, bool)  # which ids begin a word, as only these have a space
+        self.begins[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
         self.known: dict[bytes, bytes] = {}
 
     def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +58,10 @@ class Subwords:
 
         Also where the ids of each of these begin.
         """
+        return self.of_all([*words, END])
+
+    def of_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``of``, for words of several texts, each with its own END."""
         known = self.known
         found = list(map(known.get, words))
         try:
@@ -58,20 +69,21 @@ class Subwords:
         except TypeError:  # some are new
             if len(known) > REMEMBERED:
                 known.clear()
-            for i, spelt in enumerate(found):
-                if spelt is None:
-                    word = words[i]
-                    found[i] = known.get(word) or self.spelt(word)
-                    if len(word) <= 64:
-                        known[word] = found[i]
+            new = self.spelt([word for word, ids in zip(words, found, strict=True) if ids is None])
+            known.update((word, ids) for word, ids in new.items() if len(word) <= 64)
+            found = [ids or new[word] for word, ids in zip(words, found, strict=True)]
             ids = b"".join(found)
-        end = array("i", [self.end]).tobytes()
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.concatenate(([0], np.cumsum(sizes)))
-        return np.frombuffer(ids + end, np.int32), starts
+        return np.frombuffer(ids, np.int32), np.cumsum(sizes) - sizes
 
-    def spelt(self, word: bytes) -> bytes:
-        return array("i", self.coder.encode_ordinary(f" {word.decode()}")).tobytes()
+    def spelt(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word; many at once, as a call for each would cost more than the work."""
+        words = [word for word in dict.fromkeys(words) if word != END]
+        ids = np.array(self.coder.encode_ordinary(b" ".join([b"", *words]).decode()), np.int32)
+        starts = (np.flatnonzero(self.begins[ids]) * 4).tolist()
+        ids = ids.tobytes()
+        spelt = (ids[low:high] for low, high in zip(starts, [*starts, len(ids)][1:], strict=True))
+        return {END: array("i", [self.end]).tobytes(), **dict(zip(words, spelt, strict=True))}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -80,6 +92,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def with_words(ranks: dict[bytes, int], counts: dict[bytes, int], most: int = 20_000) -> dict[bytes, int]:
+    """``ranks`` and ids for up to ``most`` whole words, those that shorten the texts most.
+
+    The model then reads more of a text at once, in fewer steps.
+    """
+    subwords = Subwords(ranks)
+    saved = {b" " + word: counts.get(word, 0) * (len(ids) // 4 - 1) for word, ids in subwords.spelt(list(counts)).items()}
+    best = sorted((word for word, n in saved.items() if n > 0), key=lambda word: (-saved[word], word))
+    return ranks | {word: i for i, word in enumerate(best[:most], subwords.end)}
+
+
 class AttentionModel(NamedTuple):
     inputs: np.ndarray  # a vector per id; the last one stands before the first token
     query: np.ndarray
@@ -96,17 +119,26 @@ def in_rows(model: AttentionModel) -> np.ndarray:
     return np.concatenate([w.reshape(-1, model.inputs.shape[1]) for w in model[:-1]])
 
 
+def from_rows(rows: np.ndarray, like: AttentionModel) -> AttentionModel:
+    """A model whose weights are views of ``rows``, with the shapes and choices of another."""
+    ends = np.cumsum([w.size // rows.shape[1] for w in like[:-1]])
+    parts = np.split(rows, ends[:-1])
+    return AttentionModel(*(p.reshape(w.shape) for p, w in zip(parts, like, strict=False)), like.choices)
+
+
 def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, ...]:
-    """Blocks of (previous tokens, tokens, whether there is one, the block before)."""
-    counts = np.array([-(-len(ids) // BLOCK) for ids in texts])
-    total = int(counts.sum()) + 1  # block 0 comes before every text
+    """Blocks of (previous tokens, tokens, whether there is one), and which begin a text.
+
+    Block 0 is empty, so each has one before it; empty ones fill the last stretch up.
+    """
+    counts = [-(-len(ids) // BLOCK) for ids in texts]
+    total = 1 - (-sum(counts) // STRETCH) * STRETCH
     given, wanted = np.full((2, total * BLOCK), start, np.int32)
     there = np.zeros(total * BLOCK, bool)
-    before = np.arange(-1, total - 1)
-    before[0] = 0
+    begins = np.zeros(total, bool)
     at = 1
-    for ids, blocks in zip(texts, counts.tolist(), strict=True):
-        before[at] = 0
+    for ids, blocks in zip(texts, counts, strict=True):
+        begins[at] = True
         low = at * BLOCK
         given[low + 1 : low + len(ids)] = ids[:-1]
         wanted[low : low + len(ids)] = ids
@@ -115,167 +147,158 @@ def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, ...]:
     shape = (total, BLOCK)
     # Where there is no token, any that has a place in the token distributions will do.
     wanted = np.minimum(wanted, start - 1)
-    return given.reshape(shape), wanted.reshape(shape), there.reshape(shape), before
+    return given.reshape(shape), wanted.reshape(shape), there.reshape(shape), begins
+
+
+CAUSAL = np.concatenate([np.ones((BLOCK, BLOCK)), np.tri(BLOCK)], axis=1).astype(np.float32)
+
+
+def row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; matrix products add up faster than sums do."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), np.float32)).reshape(*x.shape[:-1], 1)
+
 
+def projections(model: AttentionModel) -> np.ndarray:
+    """The matrices that inputs are multiplied with, side by side."""
+    return np.concatenate([model.query, model.key, model.value, model.direct], axis=1)
 
-CAUSAL = np.concatenate(
-    [np.zeros((BLOCK, BLOCK)), np.where(np.tri(BLOCK) > 0, 0.0, -1e9)], axis=1
-).astype(np.float32)
 
+def with_before(x: np.ndarray) -> np.ndarray:
+    """Each block of some stretches, but for the first, together with the one before; no copy."""
+    stretch, row, column = x.strides
+    shape = (len(x), x.shape[1] // BLOCK - 1, 2 * BLOCK, x.shape[2])
+    return as_strided(x, shape, (stretch, BLOCK * row, row, column))
 
-def flat(x: np.ndarray) -> np.ndarray:
-    return x.reshape(-1, x.shape[-1])
 
+def attend(projected: np.ndarray, places: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Queries, keys, values, attention and hidden values of stretches of blocks.
 
-def turned(x: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(x.transpose(0, 2, 1))
+    ``projected`` has the inputs of each stretch and of the block before it, times the
+    ``projections``.  Blocks that begin a text don't see the one before.
+    """
+    width = projected.shape[2] // 4
+    query, key, value, direct = (projected[..., low : low + width] for low in range(0, 4 * width, width))
+    query = query[:, BLOCK:].reshape(*begins.shape, BLOCK, width)
+    key, value = with_before(key), with_before(value)
+    fits = query @ key.swapaxes(2, 3)
+    np.exp(np.clip(fits, -MOST_FIT, MOST_FIT, out=fits), out=fits)
+    fits *= places
+    fits[begins, :, :BLOCK] = 0
+    fits /= row_sums(fits)
+    hidden = (fits @ value).reshape(len(projected), -1, width)
+    hidden += direct[:, BLOCK:]
+    return query, key, value, fits, np.tanh(hidden, out=hidden).reshape(-1, width)
+
+
+def chosen(hidden: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much each token distribution is chosen, in any unit, and the root of that.
+
+    This is (1 + x / 128) ** 128, which is close to exp(x), and costs less.
+    """
+    root = hidden @ (output / (1 << SQUARINGS))
+    root += 1
+    much = root * root
+    for _ in range(SQUARINGS - 1):
+        np.multiply(much, much, out=much)
+    return much, root
 
 
 class Reader:
-    """Applies a model to texts; made once per task, as its tables and arrays are used again.
+    """Applies a model to texts; made once per task, as its tables are used again.
 
-    Filling the same arrays costs less than having new ones made, and products of
-    the inputs are looked up instead of being computed for each token.
+    Products of the inputs are looked up instead of being computed for each token.
     """
 
     def __init__(self, model: AttentionModel, at_once: int = 64):
         self.model, self.at_once = model, at_once
-        self.start = len(model.inputs) - 1
-        self.query, self.key, self.value, self.direct = (
-            model.inputs @ w for w in (model.query, model.key, model.value, model.direct)
-        )
-        self.places = np.exp(model.places + CAUSAL)
-        width, self.choices = model.output.shape
-        self.every = np.ones((self.choices, 1), np.float32)
-
-        def space(*shape: int) -> np.ndarray:
-            return np.empty((at_once, *shape), np.float32)
-
-        self.spaces = (
-            space(BLOCK, width),
-            space(2 * BLOCK, width),
-            space(width, 2 * BLOCK),
-            space(BLOCK, 2 * BLOCK),
-            space(BLOCK, width),
-            space(BLOCK, self.choices),
-            space(BLOCK, self.choices),
-        )
-
-    def choices_made(self, blocks: tuple[np.ndarray, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For some blocks at a time: the first one's number and two values per token.
-
-        These are how much each token distribution is chosen, in any unit, and the
-        chance of the token in it.  The next values take the place of these.
-        """
-        given, wanted, _, before = blocks
-        for low in range(1, len(given), self.at_once):
-            now = given[low : low + self.at_once]
-            n = len(now)
-            own, window, turned, fits, mixed, chosen, shares = (array[:n] for array in self.spaces)
-            seen = np.concatenate([given[before[low : low + n]], now], axis=1)
-            # No index is out of bounds; with this mode numpy writes to the array at once.
-            np.take(self.query, now, axis=0, out=own, mode="clip")
-            np.take(self.key, seen, axis=0, out=window, mode="clip")
-            np.copyto(turned, window.transpose(0, 2, 1))
-            np.matmul(own, turned, out=fits)
-            np.clip(fits, -MOST_FIT, MOST_FIT, out=fits)
-            np.exp(fits, out=fits)
-            np.multiply(fits, self.places, out=fits)
-            np.take(self.value, seen, axis=0, out=window, mode="clip")
-            np.matmul(fits, window, out=mixed)
-            # Matrix products add rows up faster than sums do.
-            mixed /= (fits.reshape(-1, 2 * BLOCK) @ self.every[: 2 * BLOCK]).reshape(n, BLOCK, 1)
-            np.take(self.direct, now, axis=0, out=own, mode="clip")
-            np.add(mixed, own, out=mixed)
-            np.tanh(mixed, out=mixed)
-            # Hidden values lie in -1 to 1 and output weights are bounded: no overflow.
-            flat, likely = chosen.reshape(n * BLOCK, -1), shares.reshape(n * BLOCK, -1)
-            np.matmul(mixed.reshape(n * BLOCK, -1), self.model.output, out=flat)
-            np.exp(flat, out=flat)
-            np.take(self.model.choices, wanted[low : low + n].ravel(), axis=0, out=likely, mode="clip")
-            yield low, flat, likely
+        self.projected = model.inputs @ projections(model)
+        self.places = np.exp(model.places) * CAUSAL
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of every id of the texts, each given what precedes it."""
-        blocks = windows(texts, self.start)
-        there = blocks[2]
-        chances = np.ones(there.size, np.float32)
-        for low, chosen, shares in self.choices_made(blocks):
-            own = np.einsum("nk,nk->n", chosen, shares) / (chosen @ self.every).ravel()
-            chances[low * BLOCK : low * BLOCK + len(own)] = own
-        return np.log10(chances[there.ravel()]).astype(np.float64)
+        given, wanted, there, begins = windows(texts, len(self.model.inputs) - 1)
+        chances = np.ones(there.shape, np.float32)
+        for low in range(1, len(given), self.at_once):
+            high = min(low + self.at_once, len(given))
+            projected = self.projected.take(given[low - 1 : high].ravel(), axis=0)[None]
+            hidden = attend(projected, self.places, begins[None, low:high])[-1]
+            much, _ = chosen(hidden, self.model.output)
+            likely = self.model.choices.take(wanted[low:high].ravel(), axis=0)
+            own = np.einsum("nk,nk->n", much, likely) / row_sums(much).ravel()
+            chances[low:high] = own.reshape(-1, BLOCK)
+        return np.log10(np.maximum(chances[there], LEAST)).astype(np.float64)
 
 
 class Learner:
     """Improves a model's weights step by step along the gradient (Adam)."""
 
-    def __init__(self, weights: dict[str, np.ndarray], rate: float = 0.02):
-        self.weights, self.rate = weights, rate
-        self.first = {k: np.zeros_like(w) for k, w in weights.items()}
-        self.second = {k: np.zeros_like(w) for k, w in weights.items()}
+    def __init__(self, model: AttentionModel, rate: float = 0.02):
+        self.rows, self.rate = in_rows(model), rate
+        self.model = from_rows(self.rows, model)  # changes with the rows
+        self.first, self.second = np.zeros_like(self.rows), np.zeros_like(self.rows)
+        self.always = np.arange(len(model.inputs), len(self.rows))
         self.steps = 0
         self.drawn = np.empty(0, np.float32)
 
-    def step(self, table: np.ndarray, blocks: tuple[np.ndarray, ...], rows: np.ndarray, slower: float) -> np.ndarray:
-        """Follow the gradient of some blocks, at ``slower`` times the rate.
+    def step(self, table: np.ndarray, blocks: tuple[np.ndarray, ...], at: np.ndarray, slower: float) -> np.ndarray:
+        """Follow the gradient of some stretches of blocks, at ``slower`` times the rate.
 
-        Returns, for each of their tokens, how likely it came from each of the token
-        distributions in ``table``; zeros where there is no token.
+        ``at`` has the numbers of each stretch's blocks.  Returns, for each of their
+        tokens, how likely it came from each of the token distributions in ``table``;
+        zeros where there is no token.
         """
-        w, n = self.weights, len(rows)
-        given, wanted, there, before = blocks
-        seen = np.concatenate([given[before[rows]], given[rows]], axis=1)
-        x = w["inputs"].take(seen, axis=0)
-        all_x, now = flat(x), flat(x[:, BLOCK:])
-        q, k, v = ((y @ w[name]).reshape(n, -1, y.shape[1]) for y, name in ((now, "query"), (all_x, "key"), (all_x, "value")))
-        # Attention and hidden values are bounded, so their exponentials don't overflow.
-        a = q @ turned(k) + w["places"]
-        a = np.exp(np.clip(a, -MOST_FIT, MOST_FIT, out=a) + CAUSAL)
-        a /= np.einsum("nij->ni", a)[..., None]
-        h = np.tanh(flat(a @ v) + now @ w["direct"])
-        g = np.exp(h @ w["output"])
-        every = np.ones((g.shape[1], 1), np.float32)
-        g *= there[rows].reshape(-1, 1) / (g @ every)
-        fit = table.take(wanted[rows].ravel(), axis=0) * g
-        fit /= np.maximum(fit @ every, 1e-30)
-
-        dz = (fit - g) / n
-        du = dz @ w["output"].T * (1 - h * h)
-        dh = du.reshape(n, BLOCK, -1)
-        da = dh @ turned(v)
-        ds = a * (da - np.einsum("nij,nij->ni", a, da)[..., None])
-        dq, dk, dv = flat(ds @ k), flat(turned(ds) @ q), flat(turned(a) @ dh)
-        dx = (dk @ w["key"].T + dv @ w["value"].T).reshape(x.shape)
-        dx[:, BLOCK:] += (dq @ w["query"].T + du @ w["direct"].T).reshape(n, BLOCK, -1)
+        given, wanted, there, begins = blocks
+        model, width = self.model, self.rows.shape[1]
+        seen = given[np.concatenate([at[:, :1] - 1, at], axis=1)].ravel()
+        inputs, matrices = model.inputs.take(seen, axis=0), projections(model)
+        projected = (inputs @ matrices).reshape(len(at), -1, 4 * width)
+        q, k, v, a, h = attend(projected, np.exp(model.places) * CAUSAL, begins[at])
+        g, root = chosen(h, model.output)
+        fit = table.take(wanted[at].ravel(), axis=0)
+        fit *= g
+        real = there[at].reshape(-1, 1)
+        g *= real / row_sums(g)
+        fit *= real / np.maximum(row_sums(fit), LEAST)
+
+        dz = (fit - g) / root
+        dz /= at.size
+        du = dz @ model.output.T
+        du *= 1 - h * h
+        dh = du.reshape(*at.shape, BLOCK, width)
+        ds = dh @ v.swapaxes(2, 3)
+        ds *= a
+        ds -= a * row_sums(ds)
+        # Gradients of the products; a block gets some from its own window and the next one.
+        gradient = np.zeros((len(at), at.shape[1] + 1, BLOCK, 4 * width), np.float32)
+        gradient[:, 1:, :, :width] = ds @ k
+        gradient[:, 1:, :, 3 * width :] = dh
+        for low, part in ((width, ds.swapaxes(2, 3) @ q), (2 * width, a.swapaxes(2, 3) @ dh)):
+            gradient[:, 1:, :, low : low + width] = part[:, :, BLOCK:]
+            gradient[:, :-1, :, low : low + width] += part[:, :, :BLOCK]
+        gradient = gradient.reshape(-1, 4 * width)
         # Sorted by id, the parts of each input vector's gradient are added up in runs.
-        order = np.argsort(seen, axis=None, kind="stable")
-        ids = seen.ravel()[order]
+        order = np.argsort(seen, kind="stable")
+        ids = seen[order]
         runs = np.flatnonzero(np.diff(ids, prepend=-1))
-        self.move(
-            {
-                "query": now.T @ dq,
-                "key": all_x.T @ dk,
-                "value": all_x.T @ dv,
-                "direct": now.T @ du,
-                "output": h.T @ dz,
-                "places": ds.sum(0),
-                "inputs": np.add.reduceat(flat(dx).take(order, axis=0), runs, axis=0),
-            },
-            ids[runs],
-            slower,
+        parts = (
+            np.add.reduceat((gradient @ matrices.T).take(order, axis=0), runs, axis=0),
+            *np.split(inputs.T @ gradient, 4, axis=1),
+            h.T @ dz,
+            ds.sum((0, 1)),
         )
+        self.move(np.concatenate([p.reshape(-1, width) for p in parts]), np.concatenate([ids[runs], self.always]), slower)
         return fit
 
-    def move(self, gradients: dict[str, np.ndarray], touched: np.ndarray, slower: float) -> None:
-        """Take a step; of the input vectors, only those ``touched`` have a gradient."""
+    def move(self, gradient: np.ndarray, at: np.ndarray, slower: float) -> None:
+        """Take a step with the rows of weights ``at``; the others have no gradient."""
         self.steps += 1
-        speed = self.rate * min(1, self.steps / 100) * slower
-        for name, gradient in gradients.items():
-            at = touched if name == "inputs" else slice(None)
-            first = self.first[name][at] = 0.9 * self.first[name][at] + 0.1 * gradient
-            second = self.second[name][at] = 0.99 * self.second[name][at] + 0.01 * gradient**2
-            self.weights[name][at] += speed * first / (np.sqrt(second) + 1e-6)
-        np.clip(self.weights["output"], -MOST_OUTPUT, MOST_OUTPUT, out=self.weights["output"])
+        speed = self.rate * min(1, self.steps / 50) * slower
+        first = self.first[at] = 0.9 * self.first.take(at, axis=0) + 0.1 * gradient
+        second = self.second[at] = 0.99 * self.second.take(at, axis=0) + 0.01 * gradient**2
+        self.rows[at] += speed * first / (np.sqrt(second) + 1e-6)
+        # Hidden values lie in -1 to 1, so this keeps the roots of what is chosen above zero.
+        most = min(MOST_OUTPUT, 0.95 * (1 << SQUARINGS) / self.rows.shape[1])
+        np.clip(self.model.output, -most, most, out=self.model.output)
 
     def read(
         self, texts: list[np.ndarray], table: np.ndarray, counted: np.ndarray, uses: np.ndarray, batch: int = 64
@@ -292,14 +315,12 @@ class Learner:
         blocks = windows(texts, ids)
         given, wanted, there, _ = blocks
         dice = np.random.default_rng(self.steps)
-        order = dice.permutation(np.arange(1, len(given)))
         cells = []
-        for low in range(0, len(order), batch):
-            rows = order[low : low + batch]
-            fit = self.step(table, blocks, rows, 1 / math.sqrt(max(1, self.steps / 100)))
-            at = dice.integers(NOISE)
-            fit *= self.noise(fit.size)[at : at + fit.size].reshape(fit.shape)
-            cells.append((wanted[rows].ravel() * choices + fit.argmax(1))[there[rows].ravel()])
+        for at in shuffled(len(given), batch, dice):
+            fit = self.step(table, blocks, at, 1 / math.sqrt(max(1, self.steps / 100)))
+            low = dice.integers(NOISE)
+            fit *= self.noise(fit.size)[low : low + fit.size].reshape(fit.shape)
+            cells.append((wanted[at].ravel() * choices + fit.argmax(1))[there[at].ravel()])
         np.add.at(counted.reshape(-1), np.concatenate(cells), 1.0)
         uses[: ids + 1] += np.bincount(given[there], minlength=ids + 1)
         uses[ids + 1 :] += there.sum()
@@ -312,6 +333,13 @@ class Learner:
         return self.drawn
 
 
+def shuffled(blocks: int, batch: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The numbers of all blocks but the first, in batches of stretches in random order."""
+    order = random.permutation(np.arange(1, blocks).reshape(-1, STRETCH))
+    for low in range(0, len(order), batch // STRETCH):
+        yield order[low : low + batch // STRETCH]
+
+
 def train_attention(
     texts: list[np.ndarray],
     usual: np.ndarray,
@@ -334,38 +362,38 @@ def train_attention(
     def normal(*shape):
         return (random.normal(0, 0.3, shape)).astype(np.float32)
 
-    weights = {
-        "inputs": normal(ids + 1, width),
-        "query": normal(width, width),
-        "key": normal(width, width),
-        "value": normal(width, width),
-        "direct": normal(width, width),
-        "output": normal(width, choices),
-        "places": np.zeros((BLOCK, 2 * BLOCK), np.float32),
-    }
+    model = AttentionModel(
+        inputs=normal(ids + 1, width),
+        query=normal(width, width),
+        key=normal(width, width),
+        value=normal(width, width),
+        direct=normal(width, width),
+        output=normal(width, choices),
+        places=np.zeros((BLOCK, 2 * BLOCK), np.float32),
+        choices=np.repeat(usual[:, None], choices, 1).astype(np.float32),
+    )
+    if not texts:
+        return model
     table = usual[:, None] * random.gamma(0.5, 2, (ids, choices))
     table = (table / table.sum(0)).astype(np.float32)
-    if not texts:
-        return AttentionModel(**weights, choices=np.repeat(usual[:, None], choices, 1).astype(np.float32))
     blocks = windows(texts, ids)
-    learner = Learner(weights, rate)
+    learner = Learner(model, rate)
     last = rounds * -(-(len(blocks[0]) - 1) // batch)
     for _ in range(rounds):
         counted = np.zeros((ids, choices), np.float32)
-        order = random.permutation(np.arange(1, len(blocks[0])))
-        for low in range(0, len(order), batch):
-            rows = order[low : low + batch]
-            fit = learner.step(table, blocks, rows, 1 - (learner.steps + 1) / (last + 1))
-            np.add.at(counted, blocks[1][rows].ravel(), fit)
+        for at in shuffled(len(blocks[0]), batch, random):
+            fit = learner.step(table, blocks, at, 1 - (learner.steps + 1) / (last + 1))
+            np.add.at(counted, blocks[1][at].ravel(), fit)
         table = counted + prior * usual[:, None]
         table = (table / table.sum(0)).astype(np.float32)
-    return AttentionModel(**weights, choices=table)
+    return learner.model._replace(choices=table)
 
 
 class Knowledge(NamedTuple):
     """What the training texts teach."""
 
     model: AttentionModel
+    ranks: dict[bytes, int]  # subwords and whole words that the model knows
     frequent: dict[bytes, int]  # words with a fixed share of all tokens or more
     tokens: int
     distinct: int
@@ -407,17 +435,10 @@ def subword_shares(counts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
         subwords = Subwords(ranks)
         totals = np.zeros(subwords.end + 1, np.int64)
         for batch in batches:
-            # The ids of all words of the batch, each as often as its word; the end
-            # that closes the list is none of them.
-            times = batch.column(1).to_numpy()
-            words = batch.column(0).to_pylist()
-            ends = np.fromiter((w == END for w in words), bool, len(words))
-            ids, starts = subwords.of([b"" if w == END else w for w in words])
-            sizes = np.diff(starts)
-            totals += np.bincount(
-                ids[:-1], np.repeat(np.where(ends, 0, times), sizes), minlength=len(totals)
-            ).astype(np.int64)
-            totals[subwords.end] += times[ends].sum()
+            # The ids of all words of the batch, each as often as its word.
+            ids, starts = subwords.of_all(batch.column(0).to_pylist())
+            times = np.repeat(batch.column(1).to_numpy(), np.diff(starts, append=len(ids)))
+            totals += np.bincount(ids, times, minlength=len(totals)).astype(np.int64)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"id": seen, "n": totals[seen]})
 
@@ -448,11 +469,10 @@ def chosen_tokens(
 
     def count(batches):
         ranks, arrays = shared.value
-        # Tasks may share the broadcast arrays, so each learns on copies.
-        own = AttentionModel(*map(np.copy, arrays))
-        subwords, learner = Subwords(ranks), Learner(dict(zip(own._fields[:-1], own, strict=False)))
+        before = AttentionModel(*arrays)
+        subwords, learner = Subwords(ranks), Learner(before)
         totals = np.zeros(shape)
-        counted, uses = np.zeros(own.choices.shape), totals[:, -1]
+        counted, uses = np.zeros(before.choices.shape), totals[:, -1]
         group, size = [], 0
         for batch in batches:
             for text in batch.column(0):
@@ -460,12 +480,12 @@ def chosen_tokens(
                 group.append(subwords.of(lower_words(text))[0])
                 size += len(text or "")
                 if size >= characters:
-                    learner.read(group, own.choices, counted, uses)
+                    learner.read(group, before.choices, counted, uses)
                     group, size = [], 0
         if group:
-            learner.read(group, own.choices, counted, uses)
+            learner.read(group, before.choices, counted, uses)
         totals[:ids, :choices] = counted
-        totals[:, choices:-1] = (in_rows(own) - in_rows(AttentionModel(*arrays))) * uses[:, None]
+        totals[:, choices:-1] = (learner.rows - in_rows(before)) * uses[:, None]
         lane = TaskContext.get().partitionId() % parts
         yield from packed(((part, totals[part::parts]) for part in range(parts)), lane)
 
@@ -504,11 +524,8 @@ def chosen_tokens(
         totals[at] = np.frombuffer(row["sums"], np.float32).reshape(-1, shape[1])
     shared.unpersist()
     changed = start + totals[:, choices:-1] / np.maximum(totals[:, -1:], 1)
-    low = 0
-    for weights in model[:-1]:
-        high = low + weights.size // start.shape[1]
-        weights[...] = changed[low:high].reshape(weights.shape)
-        low = high
+    for weights, learned in zip(model[:-1], from_rows(changed, model), strict=False):
+        weights[...] = learned
     return totals[:ids, :choices]
 
 
@@ -531,11 +548,13 @@ def learn(
     """
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= max(totals[0] * share, 2)).collect()
+    leading = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(100_000).collect()
     spare = F.greatest(F.length("text") - longest, F.lit(0)) + 1
     start = (1 + F.pmod(F.xxhash64("doc_id", "text"), spare)).cast("int")
     some = sampled(texts.where("text IS NOT NULL"), "doc_id", sample).select(
         "doc_id", F.substring("text", start, longest).alias("text")
     )
+    ranks = with_words(ranks, {bytes(r["word"]): r["n"] for r in leading})
     subwords = Subwords(ranks)
     rows = sorted(some.select("doc_id", "text").collect(), key=lambda r: (str(r[0]), r[1]))
     usual = subword_shares(counts, ranks)
@@ -544,7 +563,7 @@ def learn(
     table += 0.5 * table.sum(0) / max(table.sum(), 1) + prior * usual[:, None]
     model = model._replace(choices=(table / table.sum(0)).astype(np.float32))
     words = {bytes(r["word"]): r["n"] for r in frequent}
-    return Knowledge(model, words, totals[0], totals[1])
+    return Knowledge(model, ranks, words, totals[0], totals[1])
 
 
 PARTS = (
@@ -570,6 +589,7 @@ def score_texts(
     spark = docs.sparkSession
     counts = stored(word_counts(training))
     known = learn(training, counts, ranks, share=share)
+    ranks = known.ranks
     total, distinct = known.tokens, known.distinct
     # Broadcasts hold plain values, which executors can read without this module.
     shared = spark.sparkContext.broadcast((ranks, tuple(known.model), known.frequent))
@@ -580,37 +600,28 @@ def score_texts(
     def prepare():
         ranks, arrays, frequent = shared.value
         subwords, reader = Subwords(ranks), Reader(AttentionModel(*arrays))
-        base = {w: math.log10((n + 0.5) / floor) for w, n in frequent.items()}
+        shares = {w: (n + 0.5) / floor for w, n in frequent.items()}
 
         def of(texts):
-            ids, starts, words, ends = [], [], [], []
-            at = 0
+            words, firsts = [], []
             for text in texts:
-                own = lower_words(text)
-                own_ids, own_starts = subwords.of(own)
-                ids.append(own_ids)
-                starts.append(own_starts + at)
-                at += len(own_ids)
-                own.append(END)
-                words.append(own)
-                ends.append(len(own))
-            logs = np.add.reduceat(reader.log_chances(ids), np.concatenate(starts))
-            low = 0
-            for own, n in zip(words, ends, strict=True):
-                counted = np.fromiter(map(base.get, own, repeat(-math.inf)), float, n)
-                usual, own_logs = np.isfinite(counted), logs[low : low + n]
-                mixed = np.logaddexp(own_logs[usual] * LN10, counted[usual] * LN10) / LN10
-                rare: dict[bytes, list[float]] = {}
-                for i in np.flatnonzero(~usual).tolist():
-                    rare.setdefault(own[i], []).append(float(own_logs[i]))
-                low += n
-                yield (
-                    n,
-                    int(usual.sum()),
-                    float(counted[usual].sum()),
-                    float(mixed.sum() + n * math.log10(0.5)),
-                    list(rare.items()),
-                )
+                firsts.append(len(words))
+                words += lower_words(text)
+                words.append(END)
+            ids, starts = subwords.of_all(words)
+            logs = np.add.reduceat(reader.log_chances(np.split(ids, starts[firsts[1:]])), starts)
+            counted = np.fromiter(map(shares.get, words, repeat(0.0)), float, len(words))
+            usual = counted > 0
+            rare: list[dict[bytes, list[float]]] = [{} for _ in texts]
+            at = np.flatnonzero(~usual)
+            owners = np.searchsorted(firsts, at, side="right") - 1
+            for owner, i, log in zip(owners.tolist(), at.tolist(), logs[at].tolist(), strict=True):
+                rare[owner].setdefault(words[i], []).append(log)
+            mixed = np.where(usual, (np.exp(logs * LN10) + counted) / 2, 0.5)
+            counted[at] = 1  # adds nothing; so do the words themselves until they are joined
+            sums = (np.add.reduceat(x, firsts).tolist() for x in (usual.astype(int), np.log10(counted), np.log10(mixed)))
+            sizes = np.diff(firsts, append=len(words)).tolist()
+            return list(zip(sizes, *sums, (list(r.items()) for r in rare), strict=True))
 
         return of
 

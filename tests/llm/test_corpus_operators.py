@@ -230,6 +230,18 @@ def test_text_scores_use_the_counts_of_rare_words(spark, odd):
     assert some == pytest.approx(none, rel=1e-4)
 
 
+def test_frequent_words_are_read_whole():
+    ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    more = attention_lm.with_words(ranks, {b"harbourward": 90, b"pierwaved": 5, b"the": 99, b"\n": 99}, most=1)
+    words = [b"harbourward", b"pierwaved", "é☃\u3000x".encode(), b"harbourward", b"\n", b"the", b"\x1cq\x00"]
+    subwords = attention_lm.Subwords(more)
+    ids, starts = subwords.of_all(words)
+    names = {i: token for token, i in more.items()} | {subwords.end: b" \n"}
+    spelt = [b"".join(names[i] for i in part) for part in np.split(ids, starts[1:])]
+    assert spelt == [b" " + word for word in words]
+    assert len(more) == len(ranks) + 1 and starts[1] == 1 and starts[2] > 2
+
+
 def test_token_distributions_learn_from_texts_outside_the_sample(spark):
     ranks = attention_lm.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = [(i, CLEAN * (1 + i % 3)) for i in range(30)] + [(99, None)]
